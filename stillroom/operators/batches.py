@@ -1,0 +1,60 @@
+"""Row-by-row work in Python, carried by Arrow batches of bounded size and without a shuffle."""
+
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from stillroom.runtime import ship_package
+
+# Spark limits the batches it sends, not those that come back, and a tiny image may return as a large one.
+RETURNED_BATCH_BYTES = 4 << 20
+
+
+def map_rows(
+    df: DataFrame,
+    compute: Callable[[Iterator[tuple]], Iterable[tuple]],
+    reads: Sequence[str],
+    adds: StructType,
+    drops: Sequence[str] = (),
+) -> DataFrame:
+    """Add the columns ``adds``, replacing any of the same name.
+
+    ``compute`` receives an iterator over the ``reads`` values of the rows and yields one tuple for each.
+    """
+    ship_package(df.sparkSession)
+    kept = StructType([field for field in df.schema if field.name not in (*drops, *adds.names)])
+    kept_names, added_names = kept.names, adds.names
+    added_types = [to_arrow_type(field.dataType) for field in adds]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for results in _bounded(compute(zip(*(batch[name].to_pylist() for name in reads)))):
+                passed = [batch[name].slice(done, len(results)) for name in kept_names]
+                added = [pa.array(values, kind) for values, kind in zip(zip(*results), added_types)]
+                yield pa.record_batch(passed + added, names=kept_names + added_names)
+                done += len(results)
+
+    return df.mapInArrow(run, StructType(kept.fields + adds.fields))
+
+
+def timed(function: Callable, *arguments) -> tuple:
+    """The function's result and the milliseconds it took."""
+    started = time.perf_counter()
+    return function(*arguments), 1000 * (time.perf_counter() - started)
+
+
+def _bounded(results: Iterable[tuple]) -> Iterator[list[tuple]]:
+    group, weight = [], 0
+    for result in results:
+        group.append(result)
+        weight += sum(len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 0) for value in result)
+        if weight >= RETURNED_BATCH_BYTES:
+            yield group
+            group, weight = [], 0
+    if group:
+        yield group

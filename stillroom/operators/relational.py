@@ -1,0 +1,82 @@
+"""Grouping and joining that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stillroom.runtime import is_small, save, tuning
+
+# Bounds on what is broadcast and repeated for hot keys. A key outside the heaviest MAX_HOT_KEYS holds under
+# 1/MAX_HOT_KEYS of the rows and is joined unsliced.
+MAX_HOT_KEYS = 10_000
+MAX_SLICES = 10_000
+
+
+def derive(df: DataFrame, **expressions: str) -> DataFrame:
+    """Add or replace columns, given as SQL expressions."""
+    return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def summarize(df: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Group and aggregate, with keys and aggregates given as SQL expressions."""
+    return df.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
+
+
+def first_per_key(df: DataFrame, keys: str, order: str) -> DataFrame:
+    """Keep the first row of each key.
+
+    Spark applies the limit in every map task before the shuffle, so a hot key sends one row per task.
+    """
+    place = f"row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS _place"
+    return df.selectExpr("*", place).where("_place = 1").drop("_place")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    counted: DataFrame | None = None,
+    save_rows: bool = False,
+) -> DataFrame:
+    """Left or inner join to a table of any size, slicing hot keys over many tasks.
+
+    A hot key's rows are dealt into slices by the columns ``spread_by``, and its entry in ``table`` is
+    repeated for each slice. Other keys are not copied. Finding hot keys takes a pass of its own: where
+    ``rows`` is costly, give a cheaper stand-in with about the same keys as ``counted``, or set ``save_rows``.
+    """
+    keys, hot = list(keys), None
+    if not is_small(rows):
+        rows = save(rows) if save_rows else rows
+        hot = _hot_keys(rows if counted is None else counted, keys)
+    if hot is None:
+        return rows.join(table, keys, how)
+    sliced = derive(rows.join(hot, keys, "left"), _slice=f"pmod(xxhash64({spread_by}), coalesce(_slices, 1L))")
+    repeated = derive(table.join(hot, keys, "left"), _slice="explode(sequence(0L, coalesce(_slices, 1L) - 1))")
+    return sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
+
+
+def lookup_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join to an aggregate that should be small, such as one row per run.
+
+    The optimizer can't know its size, so it is checked here: if it fits it is broadcast and ``rows`` is
+    not shuffled, otherwise this is a sliced ``lookup``.
+    """
+    if is_small(rows):
+        return rows.join(summary, list(keys), how)
+    limit = tuning(rows.sparkSession, "stillroom.broadcastRows")
+    head = summary.limit(limit + 1).toArrow()
+    if head.num_rows > limit:
+        return lookup(rows, summary, keys, spread_by, how)
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), how)
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    per_slice = tuning(rows.sparkSession, "stillroom.rowsPerSlice")
+    slices = summarize(rows.dropna(subset=keys), keys, f"least(ceil(count(*) / {per_slice}), {MAX_SLICES}) AS _slices")
+    heaviest = slices.where("_slices > 1").orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(heaviest, slices.schema)) if heaviest.num_rows else None

@@ -1,0 +1,104 @@
+"""What jobs need from the cluster: shared scratch space, this package on the workers, and sizing."""
+
+import io
+import tempfile
+import uuid
+import weakref
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stillroom.sources import storage
+
+# Session settings with their defaults. They choose between plans and never change a result.
+TUNING = {
+    "stillroom.smallInputBytes": 16 << 20,
+    "stillroom.rowsPerSlice": 100_000,
+    "stillroom.broadcastRows": 100_000,
+    "stillroom.linksPerTask": 1_000_000,
+    "stillroom.listedPerTask": 100_000,
+}
+
+_contexts_with_package = weakref.WeakSet()
+
+
+def tuning(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the ``TUNING`` settings."""
+    return int(spark.conf.get(name, str(TUNING[name])))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="stillroom-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return storage.qualify(spark, folder)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other job uses."""
+    return storage.join(shared_folder(spark), f"stillroom-{label}-{uuid.uuid4().hex}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def save(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later steps can skip columns and know the true size."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def share_archive(spark: SparkSession, name: str, members: dict[str, bytes]) -> str:
+    """Write a zip archive to the shared folder and return its path."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for member, content in members.items():
+            archive.writestr(member, content)
+    path = storage.join(scratch_folder(spark, "code"), f"{uuid.uuid4().hex}-{name}")
+    storage.write_file(path, buffer.getvalue())
+    return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the Python workers, once per application."""
+    context = spark.sparkContext
+    if context in _contexts_with_package:
+        return
+    package = Path(__file__).parent
+    if package.is_dir():
+        sources = {path.relative_to(package.parent).as_posix(): path.read_bytes() for path in package.rglob("*.py")}
+        context.addPyFile(share_archive(spark, "stillroom.zip", sources))
+    _contexts_with_package.add(context)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate. It comes from file sizes and runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether one task could hold all of ``df``, so that skew can't hurt."""
+    return estimated_bytes(df) <= tuning(df.sparkSession, "stillroom.smallInputBytes")
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for work that is heavy per row: the shuffle width, at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to give every core a split. Larger inputs stay unshuffled."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if estimated_bytes(df) <= cores * tuning(spark, "stillroom.smallInputBytes") else df

@@ -1,0 +1,99 @@
+"""Single files on shared storage, for tasks and for job set-up alike."""
+
+import functools
+import os
+import posixpath
+import re
+import uuid
+
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+_URI = re.compile(r"([a-zA-Z][a-zA-Z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_RENAMING_SYSTEMS = ("local", "hdfs")
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below ``folder``."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The path as Spark understands it, so that tasks outside the JVM find the same place."""
+    if _URI.fullmatch(path):
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if default.startswith("file:"):
+        return os.path.abspath(path)
+    if not path.startswith("/"):
+        raise ValueError(f"Give an absolute path or a URI, not {path!r}")
+    return default.rstrip("/") + path
+
+
+def exists(path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(path)
+    return system.get_file_info(location).type != fs.FileType.NotFound
+
+
+def is_link(path: str) -> bool:
+    """Whether the path is a symbolic link. A walk that followed linked folders might never end."""
+    system, location = _locate(path)
+    return system.type_name == "local" and os.path.islink(location)
+
+
+def list_folder(path: str) -> list[fs.FileInfo]:
+    """The entries directly inside a folder; none if it doesn't exist."""
+    system, location = _locate(path)
+    return system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+
+
+def read_file(path: str) -> bytes | None:
+    """A file's bytes, or ``None`` if it is gone. Other failures raise, so that Spark retries the task."""
+    system, location = _locate(path)
+    try:
+        with system.open_input_stream(location, compression=None) as stream:
+            return stream.read()
+    except FileNotFoundError:
+        return None
+
+
+def write_file(path: str, content: bytes) -> None:
+    """Write a file so that its name never shows partial content.
+
+    An object store publishes an upload when it completes. Elsewhere the bytes go to a hidden name first.
+    """
+    system, location = _locate(path)
+    if system.type_name not in _RENAMING_SYSTEMS:
+        _put(system, location, content)
+        return
+    folder = posixpath.dirname(location)
+    system.create_dir(folder)
+    draft = posixpath.join(folder, f".{uuid.uuid4().hex}.part")
+    try:
+        _put(system, draft, content)
+        system.move(draft, location)
+    except OSError:
+        if system.get_file_info(draft).is_file:
+            system.delete_file(draft)
+        raise
+
+
+def _put(system: fs.FileSystem, location: str, content: bytes) -> None:
+    with system.open_output_stream(location, compression=None) as stream:
+        stream.write(content)
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """Split off the scheme and host. The rest is literal, so ``%``, ``#`` and ``?`` are ordinary characters."""
+    uri = _URI.fullmatch(path)
+    scheme, host, rest = uri.groups("") if uri else ("file", "", path)
+    system, base = _connect(scheme, host)
+    return system, base + rest
+
+
+@functools.cache
+def _connect(scheme: str, host: str) -> tuple[fs.FileSystem, str]:
+    system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/")
+    return system, base.rstrip("/")

@@ -1,0 +1,49 @@
+"""Reading deliveries and starting queries."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State on disk rather than on the heap, since it may hold a key for every row ever seen.
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def read_deliveries(spark: SparkSession, folder: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear in a folder, however old, at most about ``max_bytes`` per micro-batch."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
+
+
+def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Start a query. It copies the session's settings as it starts, so the defaults set here don't leak."""
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
+    try:
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def append_to_table(stream: DataFrame, path: str, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Append to a Parquet table. The sink's own log makes every row appear exactly once."""
+    return start(stream.writeStream.format("parquet").option("path", path), stream.sparkSession, checkpoint, interval)
+
+
+def for_each_delivery(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: str | None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Call ``handle`` with each micro-batch and its number. After a failure it gets the same batch again."""
+    return start(stream.writeStream.outputMode(mode).foreachBatch(handle), stream.sparkSession, checkpoint, interval)
