@@ -21,7 +21,7 @@ def caption_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The captioning stage as a model runs it: files are opened and batched, and named by their main colours."""
     rows, files = read_table(spark, sf_dir, "prep_manifests"), read_table(spark, sf_dir, "stored_files")
     captioned = caption_manifest(spark, rows, scratch_folder(spark, "captioned"), "colours", files)
-    return captioned.selectExpr(*_CAPTIONED, "error")
+    return captioned.selectExpr(*_CAPTIONED, "processed_path", "error")
 
 
 def ensemble_captions(spark: SparkSession, sf_dir: str) -> DataFrame:
