@@ -48,12 +48,11 @@ def number_object(json: str) -> str:
     )
 
 
-def last_wins(entries: str, key: str = "key", value: str = "value") -> str:
+def last_wins(pairs: str, key: str = "key") -> str:
     """A map from an array of pairs, in which a repeated key keeps its first place and its last value."""
-    last = f"element_at(filter(pairs, pair -> pair.{key} = wanted), -1).{value}"
-    return sql.let(
-        "pairs", entries, f"map_from_entries(transform(array_distinct(pairs.{key}), wanted -> struct(wanted, {last})))"
-    )
+    keys = f"array_distinct({pairs}.{key})"
+    last = f"element_at(filter({pairs}, pair -> pair.{key} = wanted), -1)"
+    return f"map_from_entries(if(size({keys}) < size({pairs}), transform({keys}, wanted -> {last}), {pairs}))"
 
 
 def object_fields(json: str, *fields: str) -> str:

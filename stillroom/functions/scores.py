@@ -1,6 +1,6 @@
 """Vector lengths, and the way from an image's cosines to its tags. All work within one row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from stillroom.functions import sql
 from stillroom.settings import ScoringRule
@@ -21,15 +21,8 @@ def l2_normalize(vector: str, norm: str) -> str:
 
 
 def softmax(cosines: str, scale: float) -> str:
-    """Probabilities from cosines. The greatest is subtracted first, so no scale overflows."""
-    weights = sql.let(
-        "best", f"array_max({cosines})", f"transform({cosines}, x -> exp({sql.double(scale)} * (x - best)))"
-    )
-    return sql.let(
-        "weights",
-        weights,
-        "aggregate(weights, 0D, (total, x) -> total + x, total -> transform(weights, x -> x / total))",
-    )
+    """Probabilities from cosines."""
+    return _with_probability(cosines, scale, lambda probability: f"transform({cosines}, x -> {probability('x')})")
 
 
 def best_position(cosines: str) -> str:
@@ -39,9 +32,13 @@ def best_position(cosines: str) -> str:
 
 def top_entries(cosines: str, rule: ScoringRule) -> str:
     """The (position, probability) pairs that pass the rule, best first, ties in vocabulary order."""
-    ranked = f"""sort_array(filter(
-        transform({softmax(cosines, rule.scale)}, (p, i) -> named_struct('negated', -p, 'position', i)),
-        entry -> -entry.negated >= {sql.double(rule.threshold)}))"""
+
+    def passing(probability: Callable[[str], str]) -> str:
+        own = probability(f"{cosines}[i - 1]")
+        places = f"filter(sequence(0, size({cosines})), i -> i > 0 AND {own} >= {sql.double(rule.threshold)})"
+        return f"transform({places}, i -> named_struct('negated', -{own}, 'position', i - 1))"
+
+    ranked = f"sort_array({_with_probability(cosines, rule.scale, passing)})"
     pair = "named_struct('position', entry.position, 'probability', -entry.negated)"
     return f"transform(slice({ranked}, 1, {rule.top_k}), entry -> {pair})"
 
@@ -54,3 +51,14 @@ def scored_tags(cosines: str, labels: str | Sequence[str], rule: ScoringRule) ->
     texts = labels if isinstance(labels, str) else sql.texts(labels)
     pair = f"named_struct('label', {texts}[kept.position], 'score', round(kept.probability, {SCORE_DECIMALS}))"
     return f"transform({top_entries(cosines, rule)}, kept -> {pair})"
+
+
+def _with_probability(cosines: str, scale: float, body: Callable[[Callable[[str], str]], str]) -> str:
+    """``body``, given a way to turn a cosine into its probability. Subtracting the greatest prevents overflow."""
+
+    def weight(cosine: str) -> str:
+        return f"exp({sql.double(scale)} * ({cosine} - best))"
+
+    result = body(lambda cosine: f"{weight(cosine)} / total")
+    summed = f"aggregate({cosines}, 0D, (total, x) -> total + {weight('x')}, total -> {result})"
+    return sql.let("best", f"array_max({cosines})", summed)

@@ -33,7 +33,7 @@ def to_colorspace(picture: np.ndarray, colorspace: str) -> np.ndarray:
     """``RGB`` swaps the channels, ``GRAY`` gives one luma channel, and any other name changes nothing."""
     if colorspace == "GRAY":
         return ((picture @ np.array([[114], [587], [299]], np.int32) + 500) // 1000).astype(np.uint8)
-    return picture[..., ::-1] if colorspace == "RGB" else picture
+    return np.stack([picture[..., 2], picture[..., 1], picture[..., 0]], axis=-1) if colorspace == "RGB" else picture
 
 
 def to_lab(picture: np.ndarray, srgb: bool) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from stillroom import schemas
 from stillroom.operators.relational import lookup, summarize
-from stillroom.runtime import save, ship_package, tuning
+from stillroom.runtime import save, save_if_large, ship_package, tuning
 
 _EDGES = schemas.columns(node=schemas.TEXT, root=schemas.TEXT)
 
@@ -17,14 +18,22 @@ _EDGES = schemas.columns(node=schemas.TEXT, root=schemas.TEXT)
 def connected_components(links: DataFrame) -> DataFrame:
     """From links (a, b) between texts to (node, root), where the root is the smallest text of the component.
 
-    Roots get no row of their own. The number of passes grows with the logarithm of the longest chain, and
-    no step gathers a node's neighbours in one task.
+    Roots get no row of their own. The number of passes grows with the logarithm of the longest chain,
+    finished components drop out on the way, and no step gathers a node's neighbours in one task.
     """
     ship_package(links.sparkSession)
-    edges = _contract(links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
-    while not _only_stars(edges):
-        edges = _contract(_small_star(save(_large_star(edges))))
-    return edges
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    finished = []
+    while True:
+        edges = save_if_large(edges.distinct())
+        tasks = edges.count() // tuning(edges.sparkSession, "stillroom.linksPerTask") + 1
+        # Each task first solves a bounded share by itself. Ranges keep small stars together and cut large ones.
+        stars = save(edges.repartitionByRange(tasks, "root", "node").mapInArrow(_local_stars, _EDGES))
+        if tasks == 1:
+            return functools.reduce(DataFrame.unionByName, finished, stars)
+        marked = save(lookup(stars, _unfinished_roots(stars), ["root"], "node"))
+        finished.append(marked.where("unfinished IS NULL").drop("unfinished"))
+        edges = _small_star(save(_large_star(marked.where("unfinished"))))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -40,20 +49,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that points somewhere has no other edge."""
+def _unfinished_roots(edges: DataFrame) -> DataFrame:
+    """The roots whose star isn't a whole component, because one of its nodes points somewhere and has other edges."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    return summarize(ends, ["node"], "bool_or(points) AND count(*) > 1 AS unsettled").where("unsettled").isEmpty()
-
-
-def _contract(edges: DataFrame) -> DataFrame:
-    """Let each task solve a bounded share of the edges, which spares most of the passes.
-
-    Edges with one root tend to stay together, but a root with very many is spread over all tasks.
-    """
-    edges = save(edges.distinct())
-    tasks = edges.count() // tuning(edges.sparkSession, "stillroom.linksPerTask") + 1
-    return save(edges.repartitionByRange(tasks, "root", "node").mapInArrow(_local_stars, _EDGES))
+    shared = summarize(ends, ["node"], "bool_or(points) AND count(*) > 1 AS unfinished").where("unfinished")
+    touched = lookup(edges, shared, ["node"], "root", "inner")
+    return touched.selectExpr("explode(array(node, root)) AS root", "unfinished").distinct()
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,23 +1,25 @@
 """Measuring and improving zero-shot tagging with the labels that people chose (``reviewed_label``)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from stillroom import schemas
 from stillroom.functions import scores, sql
 from stillroom.operators.relational import derive, summarize
-from stillroom.operators.vocabulary import Vocabulary, with_cosines
-from stillroom.runtime import checkpoint
+from stillroom.operators.vocabulary import Vocabulary, dot_products, usable_rows, with_cosines
+from stillroom.runtime import ship_package
+from stillroom.schemas import BOOLEAN, DOUBLE, LONG, TEXT, columns
 from stillroom.settings import ScoringRule
 from stillroom.sources.parquet import write_manifest
 
-_MODEL = schemas.columns(position=schemas.LONG, label=schemas.TEXT, centre=ArrayType(schemas.DOUBLE), scale=schemas.DOUBLE)
+_MODEL = columns(position=LONG, label=TEXT, centre=ArrayType(DOUBLE), scale=DOUBLE)
+_LOSS_SUMS = columns(scale=DOUBLE, examples=LONG, varies=BOOLEAN, loss=DOUBLE, slope=DOUBLE)
+_GRID_POINTS = 31
 
 
 class ScaleFit(NamedTuple):
@@ -82,37 +84,29 @@ def tune_thresholds(images: DataFrame, vocabulary: Vocabulary, rule: ScoringRule
 
 
 def fit_softmax_scale(
-    images: DataFrame, vocabulary: Vocabulary, lowest: float = 1.0, highest: float = 1000.0, precision: float = 1e-4
+    images: DataFrame, vocabulary: Vocabulary, lowest: float = 1.0, highest: float = 1000.0, precision: float = 3e-4
 ) -> ScaleFit:
     """Find the multiplier of the cosines under which the reviewed labels are most probable.
 
-    The loss is convex in the scale. One pass over a coarse grid brackets its minimum, and Newton steps that
-    stay inside the bracket finish the search. Each pass returns a few numbers.
+    The loss is convex in the scale, so its slope changes sign once. Each pass over the examples tries a whole
+    grid of scales and narrows the range to one step of it; three passes reach the default relative precision.
     """
     vocabulary = vocabulary.scorable()
-    target = f"cosines[int(array_position({sql.texts(vocabulary.labels)}, reviewed_label)) - 1]"
-    leads = sql.let("target", target, "sort_array(transform(cosines, x -> x - target), false)")
-    examples = checkpoint(_examples(images, vocabulary).selectExpr(f"{leads} AS leads"))
-
-    grid = np.geomspace(lowest, highest, 9).tolist()
-    tried = _losses(examples, [*grid, ScoringRule.scale])
-    if not tried:
-        return ScaleFit(0)
-    default = tried[ScoringRule.scale]
-    if default.constant:
-        return ScaleFit(default.examples, default.scale, default.loss, default.loss)
-    # A slope of zero at a great scale is a negative one that underflowed.
-    low = max((scale for scale in grid if tried[scale].slope <= 0), default=lowest)
-    high = min((scale for scale in grid if tried[scale].slope > 0), default=highest)
-    best = min(tried[high], tried[low], key=lambda trial: trial.loss)
-    while high - low > precision * low:
-        step = -best.slope / best.curvature if best.curvature > 0 else np.inf
-        if abs(step) < precision * best.scale:
-            break
-        scale = best.scale + step if low < best.scale + step < high else (low + high) / 2
-        best = _losses(examples, [scale])[scale]
-        low, high = (low, scale) if best.slope > 0 else (scale, high)
-    return ScaleFit(default.examples, best.scale, best.loss, default.loss)
+    examples = _reviewed(images, vocabulary.labels).selectExpr(
+        f"array_position({sql.texts(vocabulary.labels)}, reviewed_label) - 1 AS target", "embedding"
+    )
+    while True:
+        grid = np.geomspace(lowest, highest, _GRID_POINTS).tolist()
+        tried = _losses(examples, vocabulary, sorted({*grid, ScoringRule.scale}))
+        if not tried:
+            return ScaleFit(0)
+        default = tried[ScoringRule.scale]
+        # A slope of zero at a great scale is a negative one that underflowed.
+        lowest = max((scale for scale in grid if tried[scale].slope <= 0), default=lowest)
+        highest = min((scale for scale in grid if tried[scale].slope > 0), default=highest)
+        if highest - lowest <= precision * lowest:
+            best = min(tried[highest], tried[lowest], key=lambda trial: trial.loss) if default.varies else default
+            return ScaleFit(best.examples, best.scale, best.loss, default.loss)
 
 
 def train_classifier(examples: DataFrame, vocabulary: Vocabulary, path: str) -> None:
@@ -132,7 +126,7 @@ def train_classifier(examples: DataFrame, vocabulary: Vocabulary, path: str) ->
     centres = Vocabulary.of(labels, sums).where(sums.any(axis=1))
     if not centres and not measured.where("norm = 0").isEmpty():
         centres = Vocabulary.of(labels, sums)
-    scale = fit_softmax_scale(examples, centres, highest=ScoringRule.scale, precision=0.1).best_scale
+    scale = fit_softmax_scale(examples, centres, highest=ScoringRule.scale, precision=0.2).best_scale
     model = {"position": range(len(centres)), "label": centres.labels, "centre": centres.vectors.tolist()}
     model = pa.table(model | {"scale": [scale] * len(centres)}, to_arrow_schema(_MODEL))
     write_manifest(examples.sparkSession.createDataFrame(model, _MODEL).coalesce(1), path)
@@ -163,24 +157,32 @@ def _examples(images: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_cosines(reviewed.selectExpr("reviewed_label", "embedding"), cosines=vocabulary)
 
 
-def _losses(examples: DataFrame, scales: list[float]) -> dict:
-    """The mean loss and its first two derivatives at each scale.
+def _losses(examples: DataFrame, vocabulary: Vocabulary, scales: list[float]) -> dict[float, Row]:
+    """The mean loss and its slope at each scale, from one partial sum per Arrow batch."""
+    ship_package(examples.sparkSession)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            usable, units = usable_rows(batch["embedding"], vocabulary.width)
+            if not usable.any():
+                continue
+            cosines = dot_products(units, vocabulary.vectors)
+            leads = np.sort(cosines - np.take_along_axis(cosines, batch["target"].to_numpy()[usable, None], axis=1))
+            # Weights are relative to the leading label and leave it out, which keeps a loss near zero accurate.
+            top, rest, sums = leads[:, -1], leads[:, :-1], []
+            for scale in scales:
+                weights = np.exp(scale * (rest - top[:, None]))
+                total = weights.sum(axis=1)
+                loss, slope = scale * top + np.log1p(total), (top + (weights * rest).sum(axis=1)) / (1 + total)
+                sums.append((scale, len(leads), bool(leads.any()), loss.sum(), slope.sum()))
+            yield pa.record_batch(list(zip(*sums)), to_arrow_schema(_LOSS_SUMS))
 
-    ``leads`` holds each cosine minus the target's, greatest first. Weights are relative to the first and
-    exclude it, which keeps a loss near zero accurate.
-    """
-    weight = "exp(scale * (x - leads[0]))"
-    sums = f"""aggregate(slice(leads, 2, size(leads)), array(0D, leads[0], leads[0] * leads[0]),
-        (sums, x) -> array(sums[0] + {weight}, sums[1] + {weight} * x, sums[2] + {weight} * x * x))"""
-    trials = derive(examples, scale=f"explode(array({', '.join(map(sql.double, set(scales)))}))")
-    mean_lead = "sums[1] / (1 + sums[0])"
     results = summarize(
-        derive(trials, sums=sums),
+        examples.mapInArrow(add_up, _LOSS_SUMS),
         ["scale"],
-        "count(*) AS examples",
-        "bool_and(leads[0] = element_at(leads, -1)) AS constant",
-        "avg(scale * leads[0] + log1p(sums[0])) AS loss",
-        f"avg({mean_lead}) AS slope",
-        f"avg(sums[2] / (1 + sums[0]) - pow({mean_lead}, 2)) AS curvature",
+        "sum(examples) AS examples",
+        "bool_or(varies) AS varies",
+        "sum(loss) / sum(examples) AS loss",
+        "sum(slope) AS slope",
     )
     return {row.scale: row for row in results.collect()}

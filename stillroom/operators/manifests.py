@@ -78,7 +78,8 @@ def count_copies(kept: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def duplicate_groups(manifests: DataFrame) -> DataFrame:
     """Every row that ``drop_duplicate_images`` drops, with the file kept in its place and the size of its group."""
-    hashed = manifests.where("image_hash IS NOT NULL")
+    # Stating the filters that the join implies makes both uses of the files the same, so they share a shuffle.
+    hashed = manifests.where("image_hash IS NOT NULL AND run_id IS NOT NULL AND source_path IS NOT NULL")
     files = distinct_files(hashed, "image_hash", "image_id")
     keys = ["run_id", "image_hash"]
     groups = summarize(files, keys, "min(struct(source_path, image_id)) AS kept", "count(*) AS group_size")

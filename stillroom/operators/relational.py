@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.runtime import is_small, save, tuning
+from stillroom.runtime import is_small, tuning
 
 # Bounds on what is broadcast and repeated for hot keys. A key outside the heaviest MAX_HOT_KEYS holds under
 # 1/MAX_HOT_KEYS of the rows and is joined unsliced.
@@ -39,18 +39,15 @@ def lookup(
     spread_by: str,
     how: str = "left",
     counted: DataFrame | None = None,
-    save_rows: bool = False,
 ) -> DataFrame:
     """Left or inner join to a table of any size, slicing hot keys over many tasks.
 
     A hot key's rows are dealt into slices by the columns ``spread_by``, and its entry in ``table`` is
     repeated for each slice. Other keys are not copied. Finding hot keys takes a pass of its own: where
-    ``rows`` is costly, give a cheaper stand-in with about the same keys as ``counted``, or set ``save_rows``.
+    ``rows`` is costly, save it first or give a cheaper stand-in with about the same keys as ``counted``.
     """
-    keys, hot = list(keys), None
-    if not is_small(rows):
-        rows = save(rows) if save_rows else rows
-        hot = _hot_keys(rows if counted is None else counted, keys)
+    keys = list(keys)
+    hot = None if is_small(rows) else _hot_keys(rows if counted is None else counted, keys)
     if hot is None:
         return rows.join(table, keys, how)
     sliced = derive(rows.join(hot, keys, "left"), _slice=f"pmod(xxhash64({spread_by}), coalesce(_slices, 1L))")

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom import schemas
 from stillroom.functions import json_text, sql
-from stillroom.functions.runs import IS_OK
+from stillroom.functions.runs import IS_OK, utc_day
 from stillroom.functions.tags import NO_TAGS
 from stillroom.operators.history import latest_snapshot, repair_runs
 from stillroom.operators.relational import derive, first_per_key
 from stillroom.plans.publish import dataset_path
 from stillroom.sources import storage
-from stillroom.sources.parquet import merge_partitions, read_partitions, write_manifest, write_partitions
+from stillroom.sources.parquet import read_partitions, upsert, write_manifest, write_partitions
 from stillroom.sources.records import JSON_OPTIONS
 
-# Tables keyed by image are partitioned by this column. A large shard is still written by many tasks.
-SHARD = "string(pmod(xxhash64(image_hash), 8)) AS shard"
-
 SNAPSHOT_FIELDS = ("run_id", "source_path", "caption", "tags", "model_name")
 SNAPSHOT = schemas.columns(
     image_hash=schemas.TEXT, updated_at=schemas.TIME, **dict.fromkeys(SNAPSHOT_FIELDS, schemas.TEXT)
@@ -77,17 +74,18 @@ def upsert_snapshot(rows: DataFrame, path: str, time: str) -> None:
     """Merge ok rows into the stored table of the newest record per image, creating it if need be.
 
     A stored row gives way only to one whose ``time`` is strictly later, so merging twice changes nothing.
+    The table is partitioned by the day an image was added; days whose images aren't seen again aren't rewritten.
     """
     offers = latest_snapshot(rows.where(IS_OK), time)
-    offers = offers.selectExpr("image_hash", f"{time} AS updated_at", *SNAPSHOT_FIELDS, SHARD)
+    offers = offers.selectExpr("image_hash", f"{time} AS updated_at", *SNAPSHOT_FIELDS, f"{utc_day(time)} AS added_on")
 
     def merge(stored: DataFrame, offered: DataFrame) -> DataFrame:
         both = derive(stored, offered="false").unionByName(derive(offered, offered="true"))
         return first_per_key(both, "image_hash", "updated_at DESC, offered").drop("offered")
 
-    merge_partitions(offers, path, "shard", merge)
+    upsert(offers, path, "image_hash", "added_on", merge)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``upsert_snapshot`` maintains."""
-    return read_partitions(spark, path, SNAPSHOT, by=["shard"]).drop("shard")
+    return read_partitions(spark, path, SNAPSHOT, by=["added_on"]).drop("added_on")

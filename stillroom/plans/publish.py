@@ -48,7 +48,7 @@ def version_dataset(
     else:
         runs = partition_values(rows) if partition_folders(spark, dataset_path(root)) else None
     kept = publishable(rows)
-    write_partitions(kept, dataset_path(root))
+    write_partitions(kept, dataset_path(root), regroup=run_id is None)
     published = read_partitions(spark, dataset_path(root), kept.schema, runs)
     write_lineage(published, root, input_manifest or (manifest if isinstance(manifest, str) else None), settings)
     return published

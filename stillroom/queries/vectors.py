@@ -8,7 +8,7 @@ from stillroom.operators import clustering, inference, learning, search, zero_sh
 from stillroom.operators.relational import derive
 from stillroom.operators.vocabulary import Vocabulary, load_vocabularies
 from stillroom.queries.images import image_table
-from stillroom.runtime import scratch_folder, use_all_cores
+from stillroom.runtime import scratch_folder
 from stillroom.sources.tables import EMBEDDING_WIDTH, read_table
 
 
@@ -30,8 +30,18 @@ def embed_images_batched(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def embed_stored_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A colour-grid vector for every processed file; one that won't open gets none."""
-    files = use_all_cores(read_table(spark, sf_dir, "stored_files").selectExpr("path", "content"))
-    return inference.embed_files(files, models.colour_grid()).selectExpr("path", "embedding", "model_error AS error")
+    encoded = inference.embed_files(read_table(spark, sf_dir, "stored_files"), models.colour_grid())
+    return encoded.selectExpr("path", "embedding", "model_error AS error")
+
+
+def embed_with_clip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Unit vectors for the processed files and the label texts from CLIP, which the executors must have."""
+    encoders = models.clip()
+    files = inference.embed_files(read_table(spark, sf_dir, "stored_files"), encoders.image)
+    labels = inference.embed_texts(read_table(spark, sf_dir, "label_vectors"), encoders.text)
+    return files.selectExpr("'image' AS kind", "path AS vector_key", "embedding").union(
+        labels.selectExpr("'label'", "string(label_id)", "embedding")
+    )
 
 
 def normalize_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

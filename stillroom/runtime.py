@@ -1,10 +1,13 @@
 """What jobs need from the cluster: shared scratch space, this package on the workers, and sizing."""
 
+import contextlib
 import io
 import tempfile
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +16,15 @@ from stillroom.sources import storage
 
 # Session settings with their defaults. They choose between plans and never change a result.
 TUNING = {
-    "stillroom.smallInputBytes": 16 << 20,
-    "stillroom.rowsPerSlice": 100_000,
+    "stillroom.smallInputBytes": 32 << 20,
+    "stillroom.rowsPerSlice": 20_000,
     "stillroom.broadcastRows": 100_000,
     "stillroom.linksPerTask": 1_000_000,
     "stillroom.listedPerTask": 100_000,
 }
 
 _contexts_with_package = weakref.WeakSet()
+_saved_tables: ContextVar[list[str]] = ContextVar("saved_tables")
 
 
 def tuning(spark: SparkSession, name: str) -> int:
@@ -35,9 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="stillroom-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stillroom-"))
+        folder = context.getCheckpointDir()
     return storage.qualify(spark, folder)
 
 
@@ -46,19 +49,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.join(shared_folder(spark), f"stillroom-{label}-{uuid.uuid4().hex}")
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def save(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that later steps can skip columns and know the true size."""
+    """Compute ``df`` once into a table in the shared folder, where it outlives any executor."""
     path = scratch_folder(df.sparkSession, "table")
+    _saved_tables.get([]).append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def save_if_large(df: DataFrame) -> DataFrame:
+    """For a result that is used more than once. A small one is quicker to compute again than to write."""
+    return df if is_small(df) else save(df)
+
+
+@contextlib.contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables that ``save`` made inside the block. For jobs whose result no longer depends on them."""
+    token = _saved_tables.set([])
+    try:
+        yield
+    finally:
+        made = _saved_tables.get()
+        _saved_tables.reset(token)
+        for path in made:
+            storage.remove_folder(path)
+
+
 def share_archive(spark: SparkSession, name: str, members: dict[str, bytes]) -> str:
     """Write a zip archive to the shared folder and return its path."""
     buffer = io.BytesIO()
@@ -83,8 +99,9 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate. It comes from file sizes and runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The size of the files and other sources that ``df`` reads. Finding it runs no job."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
 
 
 def is_small(df: DataFrame) -> bool:

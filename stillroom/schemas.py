@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -25,7 +24,6 @@ TEXT = StringType()
 TIME = TimestampType()
 VECTOR = ArrayType(FloatType())
 TAG_LIST = ArrayType(TEXT)
-SCORE_MAP = MapType(TEXT, DOUBLE)
 
 
 def columns(*bases: StructType, **named: DataType) -> StructType:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from stillroom import schemas
 from stillroom.functions import sql
 from stillroom.operators.relational import derive
+from stillroom.runtime import save_if_large, temporary_tables
 from stillroom.sources import storage
 
 Partitions = Collection[str | None]
@@ -36,16 +37,19 @@ def write_partitions(
     path: str,
     by: Sequence[str] = ("run_id",),
     replace: str = "same",
+    regroup: bool = True,
     format: str = "parquet",
     **options: str,
 ) -> None:
     """Write a partitioned table in place of the ``"same"`` partitions, of ``"all"``, or of ``"nothing"``.
 
-    Rebalancing splits a large partition over many tasks and gives a small one a single file.
+    Regrouping is a shuffle that splits a large partition over many tasks and gives a small one a single file.
+    Rows of one partition that are already spread well don't need it.
     """
     mode, scope = _WRITE_MODES[replace]
     named = derive(rows, **{name: f"if(string({name}) = '', '{_EMPTY_FOLDER}', string({name}))" for name in by})
-    named.hint("rebalance", *by).write.save(path, format, mode, list(by), partitionOverwriteMode=scope, **options)
+    grouped = named.hint("rebalance", *by) if regroup else named
+    grouped.write.save(path, format, mode, list(by), partitionOverwriteMode=scope, **options)
 
 
 def read_partitions(
@@ -107,29 +111,31 @@ def complete_runs(spark: SparkSession, path: str, among: Partitions) -> set[str
     return {run for run in among if run in folders and storage.exists(storage.join(folders[run], _COMPLETE))}
 
 
-def merge_partitions(
-    changes: DataFrame, path: str, by: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the partitions that ``changes`` touches by ``merge(stored, changes)``, which must be idempotent.
+@temporary_tables()
+def upsert(changes: DataFrame, path: str, key: str, by: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Merge rows, one per key, into a partitioned table. ``merge(stored, changes)`` must be idempotent.
 
-    Swapping partitions isn't atomic, and the old rows exist nowhere else. The merged rows are therefore
-    saved first, and a swap that was interrupted is finished from that copy before the next merge starts.
+    A key stays in the partition where it was inserted, and only partitions that hold a changed key are
+    rewritten. Swapping them isn't atomic and their old rows exist nowhere else, so the merged rows are saved
+    first, and an interrupted swap is finished from that copy before the next merge starts.
     """
-    spark = changes.sparkSession
+    spark, schema = changes.sparkSession, changes.schema
     pending = storage.qualify(spark, path).rstrip("/") + ".pending"
     state = storage.join(pending, "_STATE")
 
     def finish_swap() -> None:
         if storage.read_file(state) == b"saved":
-            write_partitions(spark.read.schema(changes.schema).parquet(_unglobbed(pending)), path, [by])
+            write_partitions(spark.read.schema(schema).parquet(_unglobbed(pending)), path, [by])
             storage.write_file(state, b"swapped")
 
     finish_swap()
     if not partition_folders(spark, path, by):
         write_partitions(changes, path, [by])
         return
-    stored = read_partitions(spark, path, changes.schema, partition_values(changes, by), [by])
-    merge(stored, changes).write.parquet(pending, mode="overwrite")
+    homes = read_partitions(spark, path, schema, by=[by]).selectExpr(key, f"{by} AS _home")
+    placed = save_if_large(derive(changes.join(homes, key, "left"), **{by: f"coalesce(_home, {by})"}).drop("_home"))
+    touched = read_partitions(spark, path, schema, partition_values(placed, by), [by])
+    merge(touched, placed).write.parquet(pending, mode="overwrite")
     storage.write_file(state, b"saved")
     finish_swap()
 

@@ -1,5 +1,6 @@
 """Single files on shared storage, for tasks and for job set-up alike."""
 
+import contextlib
 import functools
 import os
 import posixpath
@@ -80,6 +81,13 @@ def write_file(path: str, content: bytes) -> None:
         raise
 
 
+def remove_folder(path: str) -> None:
+    """Remove a scratch folder that this process made, if it is there."""
+    system, location = _locate(path)
+    with contextlib.suppress(FileNotFoundError):
+        system.delete_dir(location)
+
+
 def _put(system: fs.FileSystem, location: str, content: bytes) -> None:
     with system.open_output_stream(location, compression=None) as stream:
         stream.write(content)

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# State on disk rather than on the heap, since it may hold a key for every row ever seen.
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# State goes to disk rather than the heap, since it may hold a key for every row ever seen. A commit uploads
+# only what changed, and a join keeps one store per partition instead of four.
 _STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -21,8 +24,9 @@ def read_deliveries(spark: SparkSession, folder: str, schema: StructType, max_by
 
 
 def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query. It copies the session's settings as it starts, so the defaults set here don't leak."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    """Start a query, with state on disk unless the session has chosen a store. The session is left as it was."""
+    defaults = {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_DEFAULTS
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _STATE_DEFAULTS[key])
     try:

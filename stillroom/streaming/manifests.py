@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stillroom import schemas
-from stillroom.functions.runs import IS_OK_IMAGE
+from stillroom.functions.runs import IS_OK_IMAGE, utc_day
 from stillroom.operators.manifests import count_copies
 from stillroom.operators.relational import derive, summarize
-from stillroom.plans.maintenance import SHARD, SNAPSHOT_FIELDS
+from stillroom.plans.maintenance import SNAPSHOT_FIELDS
 from stillroom.plans.publish import dataset_path, publishable, write_lineage
 from stillroom.sources import storage
-from stillroom.sources.parquet import merge_partitions, partition_values, read_partitions, write_partitions
+from stillroom.sources.parquet import partition_values, read_partitions, upsert, write_partitions
 from stillroom.streaming.core import for_each_delivery
 
 LIVE_SNAPSHOT = schemas.columns(
@@ -36,7 +36,7 @@ def stream_version_runs(
         write_partitions(batch, log, replace="nothing")
         received = read_partitions(spark, log, batch.schema, runs)
         kept = count_copies(publishable(received), received)
-        write_partitions(kept, dataset_path(root))
+        write_partitions(kept, dataset_path(root), regroup=len(runs) > 1)
         write_lineage(read_partitions(spark, dataset_path(root), kept.schema, runs), root, log + "/run_id={run_id}")
 
     return for_each_delivery(manifests, publish, checkpoint, interval)
@@ -50,16 +50,21 @@ def stream_latest_snapshot(
     The stored table is the only state. Merging takes minima and maxima, so a replay changes nothing.
     """
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        sightings = derive(batch.where(IS_OK_IMAGE), first_seen_at="written_at", last_seen_at="written_at")
-        merge_partitions(_newest(sightings), path, "shard", lambda stored, new: _newest(stored.unionByName(new)))
+    def update(batch: DataFrame, number: int) -> None:
+        sightings = derive(
+            batch.where(IS_OK_IMAGE),
+            first_seen_at="written_at",
+            last_seen_at="written_at",
+            added_on=utc_day("written_at"),
+        )
+        upsert(_newest(sightings), path, "image_hash", "added_on", lambda old, new: _newest(old.unionByName(new)))
 
-    return for_each_delivery(manifests, upsert, checkpoint, interval)
+    return for_each_delivery(manifests, update, checkpoint, interval)
 
 
 def read_live_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``stream_latest_snapshot`` maintains."""
-    return read_partitions(spark, path, LIVE_SNAPSHOT, by=["shard"]).drop("shard")
+    return read_partitions(spark, path, LIVE_SNAPSHOT, by=["added_on"]).drop("added_on")
 
 
 def _newest(sightings: DataFrame) -> DataFrame:
@@ -71,5 +76,5 @@ def _newest(sightings: DataFrame) -> DataFrame:
         "min(first_seen_at) AS first_seen_at",
         "max(last_seen_at) AS last_seen_at",
         *(f"{newest}.{field} AS {field}" for field in SNAPSHOT_FIELDS),
-        SHARD,
+        "min(added_on) AS added_on",
     )

@@ -59,7 +59,7 @@ def test_merged_tags_keep_the_first_of_repeats(spark):
 
 
 def test_fixed_tags_wrap_and_a_repeated_label_keeps_its_last_score(spark):
-    assert evaluate(spark, json_text.last_wins(tags.fixed_tags("ab"), "label", "score")) == [[("a", 0.74), ("b", 0.82)]]
+    assert evaluate(spark, json_text.last_wins(tags.fixed_tags("ab"), "label")) == [[("a", 0.74), ("b", 0.82)]]
 
 
 @pytest.mark.parametrize(("openings", "subjects"), [(captions.OPENINGS, captions.SUBJECTS), ("abcdefg", "0123456789X")])
