@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from stillroom.runtime import ship_package
+from stillroom.core.runtime import ship_package
 
 # Spark limits the batches it sends, not those that come back, and a tiny image may return as a large one.
 RETURNED_BATCH_BYTES = 4 << 20

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stillroom.runtime import is_small, tuning
+from stillroom.core.runtime import is_small, tuning
 
 # Bounds on what is broadcast and repeated for hot keys. A key outside the heaviest MAX_HOT_KEYS holds under
 # 1/MAX_HOT_KEYS of the rows and is joined unsliced.
@@ -50,11 +50,19 @@ def lookup(
     hot = None if is_small(rows) else _hot_keys(rows if counted is None else counted, keys)
     if hot is None:
         return rows.join(table, keys, how)
-    sliced = derive(rows.join(hot, keys, "left"), _slice=f"pmod(xxhash64({spread_by}), coalesce(_slices, 1L))")
+    # Rows with a null key match nothing, so they may go anywhere.
+    slices = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {MAX_SLICES}, coalesce(_slices, 1L))"
+    sliced = derive(rows.join(hot, keys, "left"), _slice=f"pmod(xxhash64({spread_by}), {slices})")
     repeated = derive(table.join(hot, keys, "left"), _slice="explode(sequence(0L, coalesce(_slices, 1L) - 1))")
     return sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
 
 
+def lookup_where(rows: DataFrame, condition: str, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left ``lookup`` for the rows that meet the condition. The others stay, with nulls."""
+    keyed = derive(rows, _key=f"if({condition}, {key}, NULL)")
+    return lookup(keyed, table.withColumnRenamed(key, "_key"), ["_key"], spread_by).drop("_key")
+
+
 def lookup_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -74,6 +82,6 @@ def lookup_summary(
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     per_slice = tuning(rows.sparkSession, "stillroom.rowsPerSlice")
-    slices = summarize(rows.dropna(subset=keys), keys, f"least(ceil(count(*) / {per_slice}), {MAX_SLICES}) AS _slices")
+    slices = summarize(rows, keys, f"least(ceil(count(*) / {per_slice}), {MAX_SLICES}) AS _slices")
     heaviest = slices.where("_slices > 1").orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(heaviest, slices.schema)) if heaviest.num_rows else None

@@ -1,6 +1,7 @@
 """What jobs need from the cluster: shared scratch space, this package on the workers, and sizing."""
 
 import contextlib
+import functools
 import io
 import tempfile
 import uuid
@@ -12,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stillroom.sources import storage
+from stillroom.core import storage
 
 # Session settings with their defaults. They choose between plans and never change a result.
 TUNING = {
@@ -24,7 +25,7 @@ TUNING = {
 }
 
 _contexts_with_package = weakref.WeakSet()
-_saved_tables: ContextVar[list[str]] = ContextVar("saved_tables")
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 def tuning(spark: SparkSession, name: str) -> int:
@@ -36,12 +37,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stillroom-"))
-        folder = context.getCheckpointDir()
-    return storage.qualify(spark, folder)
+    if not folder and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return storage.qualify(spark, folder) if folder else _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="stillroom-")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -49,10 +52,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.join(shared_folder(spark), f"stillroom-{label}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A scratch folder that the enclosing ``temporary_tables`` block, if there is one, removes."""
+    path = scratch_folder(spark, label)
+    _temporary_folders.get([]).append(path)
+    return path
+
+
 def save(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor."""
-    path = scratch_folder(df.sparkSession, "table")
-    _saved_tables.get([]).append(path)
+    path = temporary_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -64,13 +73,13 @@ def save_if_large(df: DataFrame) -> DataFrame:
 
 @contextlib.contextmanager
 def temporary_tables() -> Iterator[None]:
-    """Remove the tables that ``save`` made inside the block. For jobs whose result no longer depends on them."""
-    token = _saved_tables.set([])
+    """Remove the scratch tables made inside the block. For jobs whose result no longer depends on them."""
+    token = _temporary_folders.set([])
     try:
         yield
     finally:
-        made = _saved_tables.get()
-        _saved_tables.reset(token)
+        made = _temporary_folders.get()
+        _temporary_folders.reset(token)
         for path in made:
             storage.remove_folder(path)
 
@@ -87,11 +96,11 @@ def share_archive(spark: SparkSession, name: str, members: dict[str, bytes]) ->
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the Python workers, once per application."""
+    """Make this package importable on the workers, once. One that runs from an archive was shipped as such."""
     context = spark.sparkContext
     if context in _contexts_with_package:
         return
-    package = Path(__file__).parent
+    package = Path(__file__).parents[1]
     if package.is_dir():
         sources = {path.relative_to(package.parent).as_posix(): path.read_bytes() for path in package.rglob("*.py")}
         context.addPyFile(share_archive(spark, "stillroom.zip", sources))

@@ -22,11 +22,11 @@ def join(folder: str, *names: str) -> str:
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The path as Spark understands it, so that tasks outside the JVM find the same place."""
-    if _URI.fullmatch(path):
+    uri, default = _URI.fullmatch(path), spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if default.startswith("file:") and (uri is None or uri[1] == "file"):
+        return os.path.abspath(uri[3] if uri else path)
+    if uri:
         return path
-    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
-    if default.startswith("file:"):
-        return os.path.abspath(path)
     if not path.startswith("/"):
         raise ValueError(f"Give an absolute path or a URI, not {path!r}")
     return default.rstrip("/") + path
@@ -50,6 +50,13 @@ def list_folder(path: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(location, allow_not_found=True))
 
 
+def names_at(path: str) -> list[str]:
+    """The names inside a folder, or the name of the file, at this path."""
+    system, location = _locate(path)
+    found = system.get_file_info(location)
+    return [entry.base_name for entry in ([found] if found.is_file else list_folder(path))]
+
+
 def read_file(path: str) -> bytes | None:
     """A file's bytes, or ``None`` if it is gone. Other failures raise, so that Spark retries the task."""
     system, location = _locate(path)

@@ -1,5 +1,8 @@
 """Conversions between blue-green-red bytes, grey and 8-bit CIE Lab."""
 
+import functools
+from collections.abc import Callable
+
 import numpy as np
 
 # X, Y and Z from linear red, green and blue (sRGB primaries), and the D65 white point.
@@ -16,6 +19,7 @@ _WHITE = np.array([0.950456, 1.0, 1.088754])
 _LAB_FROM_ROOTS = np.array([[0, 116 * 2.55, 0], [500, -500, 0], [0, 200, -200]])
 _LAB_OFFSET = np.array([-16 * 2.55, 128, 128])
 _KNEE = 6 / 29
+_BAND_BYTES = 1 << 15
 
 _XYZ_FROM_BGR = _XYZ_FROM_RGB[:, ::-1] / _WHITE[:, None]
 _BGR_FROM_XYZ = np.linalg.inv(_XYZ_FROM_BGR)
@@ -36,6 +40,17 @@ def to_colorspace(picture: np.ndarray, colorspace: str) -> np.ndarray:
     return np.stack([picture[..., 2], picture[..., 1], picture[..., 0]], axis=-1) if colorspace == "RGB" else picture
 
 
+def _in_bands(convert: Callable[[np.ndarray, bool], np.ndarray]) -> Callable[[np.ndarray, bool], np.ndarray]:
+    """Convert a few rows at a time, since a whole photograph in doubles would take gigabytes."""
+
+    @functools.wraps(convert)
+    def banded(picture: np.ndarray, srgb: bool) -> np.ndarray:
+        return np.vstack([convert(band, srgb) for band in np.array_split(picture, picture.size // _BAND_BYTES + 1)])
+
+    return banded
+
+
+@_in_bands
 def to_lab(picture: np.ndarray, srgb: bool) -> np.ndarray:
     """Lab bytes of a picture whose bytes are sRGB-encoded or, if not, linear light."""
     xyz = (_SRGB_LIGHT if srgb else _LEVELS)[picture] @ _XYZ_FROM_BGR.T
@@ -43,6 +58,7 @@ def to_lab(picture: np.ndarray, srgb: bool) -> np.ndarray:
     return to_bytes(roots @ _LAB_FROM_ROOTS.T + _LAB_OFFSET)
 
 
+@_in_bands
 def from_lab(lab: np.ndarray, srgb: bool) -> np.ndarray:
     """The inverse of ``to_lab``."""
     roots = (lab - _LAB_OFFSET) @ _ROOTS_FROM_LAB.T

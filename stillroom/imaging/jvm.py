@@ -10,8 +10,8 @@ from importlib import resources
 
 from pyspark.sql import SparkSession
 
+from stillroom.core.runtime import share_archive
 from stillroom.functions import sql
-from stillroom.runtime import share_archive
 from stillroom.schemas import BINARY, BOOLEAN, DOUBLE, INT, columns
 
 DECODE = "stillroom_decode"

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stillroom import schemas
+from stillroom.core.relational import derive, summarize
+from stillroom.core.runtime import is_small, ship_package
 from stillroom.functions import scores, sql
-from stillroom.operators.relational import derive, summarize
 from stillroom.operators.vocabulary import Vocabulary, unit_rows, usable_rows, with_cosines
-from stillroom.runtime import is_small, ship_package
 
 _PARTIAL_SUMS = schemas.columns(element=schemas.LONG, total=schemas.DOUBLE)
 

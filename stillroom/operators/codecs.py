@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stillroom import schemas
+from stillroom.core.batches import map_rows, timed
+from stillroom.core.relational import derive
+from stillroom.core.runtime import ship_package
 from stillroom.functions import sql
 from stillroom.functions.runs import content_hash
 from stillroom.imaging import color, jvm, webp
-from stillroom.operators.batches import map_rows, timed
 from stillroom.operators.pixels import IMAGE, as_picture
-from stillroom.operators.relational import derive
-from stillroom.runtime import ship_package
 from stillroom.settings import check_output_format
 
 # Formats by their leading bytes. The PNG reader stops before the end chunk, so that is looked for here.

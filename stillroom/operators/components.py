@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stillroom import schemas
-from stillroom.operators.relational import lookup, summarize
-from stillroom.runtime import save, save_if_large, ship_package, tuning
+from stillroom.core.relational import lookup, summarize
+from stillroom.core.runtime import save, save_if_large, ship_package, tuning
 
 _EDGES = schemas.columns(node=schemas.TEXT, root=schemas.TEXT)
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from stillroom.core.relational import derive, first_per_key, lookup, lookup_summary, summarize
+from stillroom.core.runtime import save
 from stillroom.functions.runs import IS_OK, IS_OK_IMAGE
 from stillroom.operators.components import connected_components
 from stillroom.operators.manifests import distinct_files
-from stillroom.operators.relational import derive, first_per_key, lookup, lookup_summary, summarize
-from stillroom.runtime import save
 
 
 def distinct_rows(dataset: DataFrame, *columns: str) -> DataFrame:

@@ -5,19 +5,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
+from stillroom.core.relational import derive, summarize
+from stillroom.core.runtime import ship_package
 from stillroom.functions import scores, sql
-from stillroom.operators.relational import derive, summarize
 from stillroom.operators.vocabulary import Vocabulary, dot_products, usable_rows, with_cosines
-from stillroom.runtime import ship_package
-from stillroom.schemas import BOOLEAN, DOUBLE, LONG, TEXT, columns
+from stillroom.schemas import BOOLEAN, DOUBLE, LONG, columns
 from stillroom.settings import ScoringRule
-from stillroom.sources.parquet import write_manifest
 
-_MODEL = columns(position=LONG, label=TEXT, centre=ArrayType(DOUBLE), scale=DOUBLE)
 _LOSS_SUMS = columns(scale=DOUBLE, examples=LONG, varies=BOOLEAN, loss=DOUBLE, slope=DOUBLE)
 _GRID_POINTS = 31
 
@@ -109,8 +106,8 @@ def fit_softmax_scale(
             return ScaleFit(best.examples, best.scale, best.loss, default.loss)
 
 
-def train_classifier(examples: DataFrame, vocabulary: Vocabulary, path: str) -> None:
-    """Learn each label's mean direction from reviewed embeddings, calibrate the confidence, and save both.
+def train_classifier(examples: DataFrame, vocabulary: Vocabulary) -> tuple[Vocabulary, ScoringRule]:
+    """Learn each label's mean direction from reviewed embeddings, and a scale that calibrates the confidence.
 
     The model has the form of a vocabulary and a scale, so it can stand in wherever zero-shot labels are used.
     """
@@ -127,16 +124,7 @@ def train_classifier(examples: DataFrame, vocabulary: Vocabulary, path: str) ->
     if not centres and not measured.where("norm = 0").isEmpty():
         centres = Vocabulary.of(labels, sums)
     scale = fit_softmax_scale(examples, centres, highest=ScoringRule.scale, precision=0.2).best_scale
-    model = {"position": range(len(centres)), "label": centres.labels, "centre": centres.vectors.tolist()}
-    model = pa.table(model | {"scale": [scale] * len(centres)}, to_arrow_schema(_MODEL))
-    write_manifest(examples.sparkSession.createDataFrame(model, _MODEL).coalesce(1), path)
-
-
-def load_classifier(spark: SparkSession, path: str, width: int) -> tuple[Vocabulary, ScoringRule]:
-    """A saved model, as the vocabulary and rule that ``top_labels`` and ``tag_images`` take."""
-    rows = sorted(spark.read.schema(_MODEL).parquet(path).collect())
-    centres = Vocabulary.of([row.label for row in rows], np.reshape([row.centre for row in rows], (-1, width)))
-    return centres, ScoringRule(scale=rows[0].scale) if rows else ScoringRule()
+    return centres, ScoringRule(scale=scale) if scale else ScoringRule()
 
 
 def classify(images: DataFrame, centres: Vocabulary, rule: ScoringRule) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stillroom import schemas
+from stillroom.core.relational import derive, first_per_key, lookup, lookup_where, summarize
 from stillroom.functions import json_text, sql
 from stillroom.functions.runs import IS_OK
-from stillroom.operators.relational import derive, first_per_key, lookup, summarize
 
+_BY_FILE = "source_path, run_id"
 _LATEST_OUTPUT = "finished_at DESC, output_id DESC"
 
 
@@ -55,11 +56,14 @@ def tags_from_json(manifest: DataFrame) -> DataFrame:
     return derive(manifest, tags=json_text.string_array("tags"), tag_scores=json_text.number_object("tag_scores"))
 
 
-def drop_duplicate_images(manifests: DataFrame, within_runs: bool = True) -> DataFrame:
-    """Keep the row with the smallest source path for each ``image_hash``, and every file without a hash."""
+def drop_duplicate_images(manifests: DataFrame, within_runs: bool = True, newest_by: str | None = None) -> DataFrame:
+    """Keep one row for each ``image_hash``, and every file without a hash.
+
+    The row with the latest ``newest_by``, if given, is kept; then the smallest source path, then run id.
+    """
     run = "run_id" if within_runs else "if(image_hash IS NULL, run_id, NULL)"
     keys = f"image_hash, {run}, if(image_hash IS NULL, source_path, NULL)"
-    return first_per_key(manifests, keys, "source_path" if within_runs else "source_path, run_id")
+    return first_per_key(manifests, keys, f"{newest_by} DESC, {_BY_FILE}" if newest_by else _BY_FILE)
 
 
 def mark_first_copies(manifests: DataFrame) -> DataFrame:
@@ -118,8 +122,8 @@ def check_manifests(manifests: DataFrame) -> DataFrame:
 
 def merge_outputs(captions: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per image with its latest caption output and latest tag output; ``sides`` says which exist."""
-    captions = _latest(captions, "caption", "model_backend", "model_name", "true AS _captioned")
-    tags = _latest(tags, "tags", "tag_scores", "tagging_backend", "true AS _tagged")
+    captions = latest_outputs(captions, "caption", "model_backend", "model_name", "true AS _captioned")
+    tags = latest_outputs(tags, "tags", "tag_scores", "tagging_backend", "true AS _tagged")
     sides = "CASE WHEN _captioned AND _tagged THEN 'both' WHEN _captioned THEN 'caption_only' ELSE 'tags_only' END"
     return captions.join(tags, "image_id", "full").selectExpr(
         "image_id", f"{sides} AS sides", "* EXCEPT (image_id, _captioned, _tagged)"
@@ -128,12 +132,11 @@ def merge_outputs(captions: DataFrame, tags: DataFrame) -> DataFrame:
 
 def attach_outputs(manifests: DataFrame, captions: DataFrame, tags: DataFrame) -> DataFrame:
     """Give each ok row the latest outputs for its ``image_id``. A row without a tag output gets empty tags."""
-    wanted = f"{IS_OK} AND image_id IS NOT NULL"
-    matched = lookup(manifests.where(wanted), merge_outputs(captions, tags), ["image_id"], "source_path")
-    rows = manifests.where(f"NOT ({wanted})").unionByName(matched, allowMissingColumns=True)
+    rows = lookup_where(manifests, IS_OK, merge_outputs(captions, tags), "image_id", "source_path")
     tagged = "sides IN ('both', 'tags_only')"
     return derive(rows, tags=f"if({tagged}, tags, '[]')", tag_scores=f"if({tagged}, tag_scores, '{{}}')").drop("sides")
 
 
-def _latest(outputs: DataFrame, *columns: str) -> DataFrame:
+def latest_outputs(outputs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each image's latest worker output."""
     return first_per_key(outputs, "image_id", _LATEST_OUTPUT).selectExpr("image_id", *columns)

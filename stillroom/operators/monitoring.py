@@ -4,10 +4,10 @@ import math
 
 from pyspark.sql import DataFrame
 
+from stillroom.core.relational import summarize
 from stillroom.functions import sql
 from stillroom.functions.runs import IS_OK, STATUS_COUNTS
 from stillroom.operators.manifests import distinct_files
-from stillroom.operators.relational import summarize
 
 
 def run_stats(manifests: DataFrame, raw_folder: str) -> DataFrame:

@@ -15,10 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from stillroom import schemas
+from stillroom.core.batches import map_rows
+from stillroom.core.relational import derive, summarize
 from stillroom.functions import sql
 from stillroom.imaging import color, filters
-from stillroom.operators.batches import map_rows
-from stillroom.operators.relational import derive, summarize
 from stillroom.settings import PixelSettings
 
 Step = Callable[[np.ndarray], np.ndarray]

@@ -1,82 +1,31 @@
-"""Text search over image embeddings: exactly by a full scan, or from an inverted-file index."""
+"""Text search over image embeddings."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stillroom import schemas
+from stillroom.core.runtime import ship_package
 from stillroom.functions import sql
-from stillroom.operators.clustering import move_centres, nearest_centre
-from stillroom.operators.relational import summarize
 from stillroom.operators.vocabulary import Vocabulary, dot_products, usable_rows
-from stillroom.runtime import ship_package
-from stillroom.sources import storage
-from stillroom.sources.parquet import read_partitions, write_manifest, write_partitions
-
-MAX_CELLS = 2048
 
 _CANDIDATES = schemas.columns(position=schemas.LONG, image_hash=schemas.TEXT, similarity=schemas.DOUBLE)
-_ENTRIES = schemas.columns(image_hash=schemas.TEXT, embedding=schemas.VECTOR, cell=schemas.LONG)
-_CELLS = schemas.columns(cell=schemas.LONG, images=schemas.LONG, centre=schemas.VECTOR)
 _PROMPTS_AT_ONCE = 256
 
 
-def search_images(images: DataFrame, prompts: Vocabulary, matches: int = 10) -> DataFrame:
-    """The images with the greatest cosine for each prompt, ties by ``image_hash``."""
-    return _best_matches(images.selectExpr("image_hash", "embedding"), prompts.scorable(), matches)
-
-
-def build_index(images: DataFrame, path: str, width: int, passes: int = 2) -> None:
-    """Cluster the embeddings and store each cluster as a partition, so that a search reads only a few."""
-    spark = images.sparkSession
-    ship_package(spark)
-    vectors = images.where(f"size(embedding) = {width}").selectExpr("image_hash", "embedding")
-    cell_count = min(math.isqrt(images.count()) // 4 + 1, MAX_CELLS)
-    seeds = vectors.orderBy("image_hash").limit(cell_count).toArrow()["embedding"].combine_chunks()
-    centres = np.unique(np.vstack([usable_rows(seeds, width)[1], np.eye(1, width)]), axis=0)
-    centres = move_centres(vectors, centres, passes)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            usable, units = usable_rows(batch["embedding"], width)
-            yield batch.filter(usable).append_column("cell", pa.array(nearest_centre(units, centres)))
-
-    write_partitions(vectors.mapInArrow(assign, _ENTRIES), storage.join(path, "entries"), ["cell"], replace="all")
-    sizes = summarize(_entries(spark, path), ["cell"], "count(*) AS images").toArrow()
-    cells = sizes.append_column("centre", pa.array(centres[sizes["cell"].to_numpy()].tolist(), pa.list_(pa.float32())))
-    write_manifest(spark.createDataFrame(cells, _CELLS).coalesce(1), storage.join(path, "cells"))
-
-
-def search_index(
-    spark: SparkSession, path: str, prompts: Vocabulary, matches: int = 10, share: float = 0.2, at_least: int = 500
+def search_images(
+    images: DataFrame, prompts: Vocabulary, matches: int = 10, opened: np.ndarray | None = None
 ) -> DataFrame:
-    """Like ``search_images``, but each prompt looks only into the cells whose centres are closest to it.
+    """The images with the greatest cosine for each usable prompt, ties by ``image_hash``.
 
-    It opens ``share`` of the cells, and more until they hold ``at_least`` images. Similarities are exact.
+    Each Arrow batch passes on only its own best matches, which must include any overall best, so the ranking
+    sorts a tiny part of the scores. If the images have a ``cell``, ``opened[prompt, cell]`` may say which
+    cells each prompt looks into.
     """
-    prompts = prompts.scorable()
-    cells = spark.read.schema(_CELLS).parquet(storage.join(path, "cells")).toArrow()
-    numbers, sizes = cells["cell"].to_numpy(), cells["images"].to_numpy()
-    closest = np.argsort(-prompts.vectors @ usable_rows(cells["centre"].combine_chunks(), prompts.width)[1].T, axis=1)
-    seen_before = sizes[closest].cumsum(axis=1) - sizes[closest]
-    needed = (np.arange(len(cells)) < share * len(cells)) | (seen_before < max(at_least, matches))
-    opened = np.zeros((len(prompts), numbers.max(initial=0) + 1), bool)
-    np.put_along_axis(opened, numbers[closest], needed, axis=1)
-    entries = _entries(spark, path, {str(cell) for cell in np.flatnonzero(opened.any(axis=0))})
-    return _best_matches(entries, prompts, matches, opened)
-
-
-def _entries(spark: SparkSession, path: str, cells: set[str] | None = None) -> DataFrame:
-    stored = read_partitions(spark, storage.join(path, "entries"), _ENTRIES, cells, ["cell"])
-    return stored.selectExpr("image_hash", "embedding", "bigint(cell) AS cell")
-
-
-def _best_matches(images: DataFrame, prompts: Vocabulary, matches: int, opened: np.ndarray | None = None) -> DataFrame:
-    """Each Arrow batch passes on only its own best matches, so the ranking sorts a tiny part of the scores."""
     ship_package(images.sparkSession)
+    prompts = prompts.scorable()
 
     def parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         if opened is None:
@@ -88,14 +37,7 @@ def _best_matches(images: DataFrame, prompts: Vocabulary, matches: int, opened:
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, positions in parts(batch.sort_by("image_hash")):
-                usable, units = usable_rows(rows["embedding"], prompts.width)
-                hashes = rows["image_hash"].filter(usable)
-                for start in range(0, len(positions) if len(units) else 0, _PROMPTS_AT_ONCE):
-                    asking = positions[start : start + _PROMPTS_AT_ONCE]
-                    cosines = dot_products(prompts.vectors[asking], units)
-                    prompt, image = np.nonzero(_leaders(cosines, matches))
-                    columns = [asking[prompt], hashes.take(image), cosines[prompt, image]]
-                    yield pa.record_batch(columns, names=_CANDIDATES.names)
+                yield from _best_in_batch(rows, prompts, positions, matches)
 
     ranked = images.mapInArrow(shortlist, _CANDIDATES).selectExpr(
         f"{sql.integers(prompts.ids)}[int(position)] AS label_id",
@@ -107,9 +49,19 @@ def _best_matches(images: DataFrame, prompts: Vocabulary, matches: int, opened:
     return ranked.where(f"match_rank <= {matches}")
 
 
-def _leaders(cosines: np.ndarray, matches: int) -> np.ndarray:
-    """Marks the greatest values of each row, taking the leftmost of those that tie for the last place."""
-    matches = min(matches, cosines.shape[1])
-    last = np.partition(cosines, -matches, axis=1)[:, [-matches]]
-    ahead, tied = cosines > last, cosines == last
-    return ahead | tied & (tied.cumsum(axis=1) <= matches - ahead.sum(axis=1, keepdims=True))
+def _best_in_batch(
+    rows: pa.RecordBatch, prompts: Vocabulary, positions: np.ndarray, matches: int
+) -> Iterator[pa.RecordBatch]:
+    """Of images that tie for the last place, the earlier rows are taken."""
+    usable, units = usable_rows(rows["embedding"], prompts.width)
+    hashes, matches = rows["image_hash"].filter(usable), min(matches, len(units))
+    if not matches:
+        return
+    for start in range(0, len(positions), _PROMPTS_AT_ONCE):
+        asking = positions[start : start + _PROMPTS_AT_ONCE]
+        cosines = dot_products(prompts.vectors[asking], units)
+        last = np.partition(cosines, -matches, axis=1)[:, [-matches]]
+        ahead, tied = cosines > last, cosines == last
+        places_left = matches - ahead.sum(axis=1, keepdims=True)
+        prompt, image = np.nonzero(ahead | (tied & (tied.cumsum(axis=1) <= places_left)))
+        yield pa.record_batch([asking[prompt], hashes.take(image), cosines[prompt, image]], names=_CANDIDATES.names)

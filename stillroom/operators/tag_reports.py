@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame
 
+from stillroom.core.relational import derive, first_per_key, summarize
+from stillroom.core.runtime import save
 from stillroom.functions import json_text, sql
 from stillroom.functions.runs import IS_OK, IS_OK_IMAGE
 from stillroom.operators.components import connected_components
 from stillroom.operators.history import distinct_rows, latest_snapshot
 from stillroom.operators.manifests import tags_from_json
-from stillroom.operators.relational import derive, first_per_key, summarize
-from stillroom.runtime import save
 from stillroom.settings import ScoringRule
 
 
 def filter_by_tags(dataset: DataFrame, tag: str, more_than: int) -> DataFrame:
     """The published ok rows that carry exactly this tag, or have more than so many tags."""
-    described = f"named_struct('parsed', list, 'tag_count', size(list), 'has_tag', array_contains(list, {sql.text(tag)}))"
+    has_tag = f"array_contains(list, {sql.text(tag)})"
+    described = f"named_struct('parsed', list, 'tag_count', size(list), 'has_tag', {has_tag})"
     # A generator keeps the optimizer from parsing the text again for each part of the filter.
     rows = dataset.where(IS_OK).selectExpr(
         "*", f"inline(transform(array({json_text.string_array('tags')}), list -> {described}))"

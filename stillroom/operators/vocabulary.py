@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stillroom import schemas
+from stillroom.core.relational import derive
+from stillroom.core.runtime import ship_package
 from stillroom.functions import sql
-from stillroom.operators.relational import derive
-from stillroom.runtime import ship_package
 
 MAX_ENTRIES = 50_000
 

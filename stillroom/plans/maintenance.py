@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom import schemas
+from stillroom.core import storage
+from stillroom.core.relational import derive, first_per_key
 from stillroom.functions import json_text, sql
 from stillroom.functions.runs import IS_OK, utc_day
 from stillroom.functions.tags import NO_TAGS
 from stillroom.operators.history import latest_snapshot, repair_runs
-from stillroom.operators.relational import derive, first_per_key
 from stillroom.plans.publish import dataset_path
-from stillroom.sources import storage
 from stillroom.sources.parquet import read_partitions, upsert, write_manifest, write_partitions
 from stillroom.sources.records import JSON_OPTIONS
 

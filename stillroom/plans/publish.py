@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stillroom import schemas
+from stillroom.core import storage
 from stillroom.functions import sql
 from stillroom.operators.lineage import lineage_records, summarize_runs
 from stillroom.operators.manifests import drop_duplicate_images, enforce_schema, stamp_run
-from stillroom.sources import storage
-from stillroom.sources.parquet import partition_folders, partition_values, read_manifest, read_partitions, write_partitions
+from stillroom.sources.parquet import (
+    partition_folders,
+    partition_values,
+    read_manifest,
+    read_partitions,
+    write_partitions,
+)
 from stillroom.sources.records import read_record_files, read_records, write_records
 
 

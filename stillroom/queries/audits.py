@@ -18,6 +18,13 @@ def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return manifests.duplicate_groups(read_table(spark, sf_dir, "tagged_manifests"))
 
 
+def dedup_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The waiting runs as one collection: the newest row of each image, and every row that has no hash."""
+    rows = read_table(spark, sf_dir, "tagged_manifests")
+    kept = manifests.drop_duplicate_images(rows, within_runs=False, newest_by="written_at")
+    return kept.selectExpr("run_id", "source_path", "image_hash", "written_at", "status", "caption", "tags")
+
+
 def run_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where errors come from: counts by run and source collection, with subtotals."""
     return monitoring.run_stats(read_table(spark, sf_dir, "tagged_manifests"), RAW_FOLDER)

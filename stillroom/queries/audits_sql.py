@@ -32,6 +32,12 @@ WINDOW copies AS (PARTITION BY run_id, image_hash ORDER BY source_path)
 QUALIFY source_path != kept_path
 """
 
+DEDUP_LATEST = f"""
+SELECT run_id, source_path, image_hash, written_at, status, caption, tags FROM {_WAITING}
+QUALIFY image_hash IS NULL
+     OR row_number() OVER (PARTITION BY image_hash ORDER BY written_at DESC, source_path, run_id) = 1
+"""
+
 RUN_STATS = f"""
 SELECT ['run_collection', 'run', 'collection', 'all'][grouping(run_id, collection) + 1] AS grain, run_id, collection,
        count(*) AS total_images, count(*) FILTER ({IS_OK}) AS ok_count, count(*) FILTER (NOT {IS_OK}) AS error_count,
@@ -80,7 +86,8 @@ WITH seen AS (
     QUALIFY row_number() OVER (PARTITION BY image_hash, versioned_at ORDER BY source_path) = 1),
 numbered AS (
     SELECT *, (sum(changed::INT) OVER (PARTITION BY image_hash ORDER BY versioned_at))::INT AS period_no
-    FROM (SELECT *, caption IS DISTINCT FROM lag(caption) OVER (PARTITION BY image_hash ORDER BY versioned_at) AS changed
+    FROM (SELECT *,
+                 caption IS DISTINCT FROM lag(caption) OVER (PARTITION BY image_hash ORDER BY versioned_at) AS changed
           FROM seen))
 SELECT image_hash, period_no, caption, arg_min(model_name, versioned_at) AS model_name, min(versioned_at) AS valid_from,
        lead(min(versioned_at)) OVER (PARTITION BY image_hash ORDER BY period_no) AS valid_to, count(*) AS observations
@@ -89,10 +96,12 @@ FROM numbered GROUP BY image_hash, period_no, caption
 
 IMAGE_IDENTITY_GROUPS = f"""
 WITH RECURSIVE links AS (
-    SELECT DISTINCT source_path, image_hash FROM (SELECT * FROM dataset_rows UNION ALL BY NAME SELECT * FROM tagged_manifests)
+    SELECT DISTINCT source_path, image_hash
+    FROM (SELECT * FROM dataset_rows UNION ALL BY NAME SELECT * FROM tagged_manifests)
     WHERE {IS_OK} AND image_hash IS NOT NULL),
-edges AS (SELECT unnest(['p' || source_path, 'h' || image_hash]) AS a, unnest(['h' || image_hash, 'p' || source_path]) AS b
-          FROM links),
+edges AS (
+    SELECT unnest(['p' || source_path, 'h' || image_hash]) AS a, unnest(['h' || image_hash, 'p' || source_path]) AS b
+    FROM links),
 reach (node, origin) AS (
     SELECT 'h' || image_hash, min(source_path) FROM links GROUP BY image_hash
     UNION SELECT b, origin FROM reach JOIN edges ON a = node),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillroom.core.runtime import scratch_folder
 from stillroom.operators import captioning, manifests, monitoring
 from stillroom.plans.stages import caption_manifest
-from stillroom.runtime import scratch_folder
 from stillroom.sources.parquet import write_manifest
 from stillroom.sources.tables import read_table
 

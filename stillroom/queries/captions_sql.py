@@ -24,7 +24,8 @@ QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY length(offer) DESC, mo
 
 MERGE_MANIFESTS = f"""
 SELECT image_id,
-       CASE WHEN t.output_id IS NULL THEN 'caption_only' WHEN c.output_id IS NULL THEN 'tags_only' ELSE 'both' END AS sides,
+       CASE WHEN t.output_id IS NULL THEN 'caption_only' WHEN c.output_id IS NULL THEN 'tags_only'
+            ELSE 'both' END AS sides,
        caption, model_backend, model_name, tags, tag_scores, tagging_backend
 FROM {LATEST_CAPTIONS} c FULL JOIN {LATEST_TAGS} t USING (image_id)
 """

@@ -10,7 +10,8 @@ def strict_json(text: str, kind: str) -> str:
     """The text as JSON if it is of that kind. DuckDB alone would let trailing commas and NaN through."""
     without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
     lenient = rf"regexp_matches({without_strings}, '(?i),\s*[\]}}]|nan|inf')"
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = '{kind}' AND NOT {lenient} THEN try_cast({text} AS JSON) END"
+    parsed = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = '{kind}' AND NOT {lenient} THEN {parsed} END"
 
 
 def json_field(record: str, field: str, kind: str = "VARCHAR") -> str:
@@ -87,14 +88,16 @@ def cosines(vocabulary: str) -> str:
 
 def probabilities(pairs: str) -> str:
     """Image and label pairs with their softmax probability and its place within the image."""
-    return f"""(SELECT *, exp(100 * similarity) / sum(exp(100 * similarity)) OVER (PARTITION BY image_hash) AS probability,
+    return f"""(SELECT *,
+                       exp(100 * similarity) / sum(exp(100 * similarity)) OVER (PARTITION BY image_hash) AS probability,
                        row_number() OVER (PARTITION BY image_hash ORDER BY similarity DESC, label_id) AS place
                 FROM {pairs})"""
 
 
 def confident(pairs: str) -> str:
     """The pairs that become tags."""
-    return f"(SELECT *, round(probability, 4) AS score FROM {probabilities(pairs)} WHERE place <= 5 AND probability >= 0.15)"
+    return f"""(SELECT *, round(probability, 4) AS score FROM {probabilities(pairs)}
+                WHERE place <= 5 AND probability >= 0.15)"""
 
 
 def tagged(manifests: str, semantic: str = confident(cosines("base"))) -> str:
@@ -104,7 +107,8 @@ def tagged(manifests: str, semantic: str = confident(cosines("base"))) -> str:
         SELECT m.*, coalesce(s.labels, []) AS labels, coalesce(s.scores, []) AS scores,
                CASE WHEN {IS_OK} THEN {without_repeats(tags)} ELSE [] END AS tags
         FROM {manifests} m LEFT JOIN (
-            SELECT image_hash, list(label ORDER BY first_place) AS labels, list(last_score ORDER BY first_place) AS scores
+            SELECT image_hash, list(label ORDER BY first_place) AS labels,
+                   list(last_score ORDER BY first_place) AS scores
             FROM (SELECT image_hash, label, min(place) AS first_place, arg_max(score, place) AS last_score
                   FROM {semantic} GROUP BY ALL)
             GROUP BY ALL) s ON m.image_hash IS NOT DISTINCT FROM s.image_hash AND {IS_OK})"""

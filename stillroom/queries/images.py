@@ -4,6 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillroom.core import storage
+from stillroom.core.runtime import scratch_folder, use_all_cores
 from stillroom.functions import paths
 from stillroom.functions.runs import content_hash
 from stillroom.imaging.color import to_colorspace
@@ -11,9 +13,7 @@ from stillroom.operators import codecs, pixels
 from stillroom.operators.inventory import image_files
 from stillroom.operators.pixels import IMAGE
 from stillroom.plans import stages
-from stillroom.runtime import scratch_folder, use_all_cores
 from stillroom.settings import PixelSettings, RunSettings
-from stillroom.sources import storage
 from stillroom.sources.files import read_contents, write_files
 from stillroom.sources.parquet import write_manifest
 from stillroom.sources.records import read_records, write_records
@@ -151,7 +151,8 @@ def write_png_files(spark: SparkSession, sf_dir: str) -> DataFrame:
         "*", "bigint(length(content)) AS file_size_bytes", f"{content_hash('content')} AS image_hash"
     )
     to_rgb = partial(to_colorspace, colorspace="RGB")
-    return pixels.transform_images(codecs.decode_images(stored), [to_rgb], ("width", "height", "pixel_sha256")).selectExpr(
+    described = pixels.transform_images(codecs.decode_images(stored), [to_rgb], ("width", "height", "pixel_sha256"))
+    return described.selectExpr(
         "source_path",
         "written",
         "width",

@@ -3,7 +3,8 @@
 _SOUND = "width > 0 AND height > 0 AND octet_length(pixels) = 3::HUGEINT * width * height"
 
 BYTES = f"""(
-    SELECT source_path, width, height, i, i // (3 * width) AS y, i // 3 % width AS x, i % 3 AS c, ('0x' || digits)::INT AS v
+    SELECT source_path, width, height, i, i // (3 * width) AS y, i // 3 % width AS x, i % 3 AS c,
+           ('0x' || digits)::INT AS v
     FROM (SELECT source_path, width, height, unnest(range(octet_length(pixels))) AS i,
                  unnest(regexp_extract_all(hex(pixels), '..')) AS digits
           FROM decoded_images WHERE {_SOUND}))"""

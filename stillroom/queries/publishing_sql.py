@@ -68,7 +68,8 @@ QUALIFY versioned_at = max(versioned_at) OVER (PARTITION BY coalesce(d.run_id, o
 """
 
 MIGRATE_TAG_COLUMNS = f"""
-SELECT source_path, versioned_at, run_id, parsed AS tags, list_transform(scores, lambda pair: pair.label) AS score_labels,
+SELECT source_path, versioned_at, run_id, parsed AS tags,
+       list_transform(scores, lambda pair: pair.label) AS score_labels,
        list_transform(scores, lambda pair: pair.score) AS score_values, parsed IS NULL OR scores IS NULL AS damaged
 FROM (SELECT DISTINCT *, {TAG_LIST} AS parsed, list_sort({SCORE_LIST}) AS scores FROM dataset_rows)
 """
@@ -76,7 +77,7 @@ FROM (SELECT DISTINCT *, {TAG_LIST} AS parsed, list_sort({SCORE_LIST}) AS scores
 EXPORT_JSON_SIDECAR = f"""
 SELECT DISTINCT source_path, versioned_at, run_id, image_id, processed_path, caption, coalesce({TAG_LIST}, []) AS tags,
        model_backend, model_name, pipeline_version, image_hash, processed_width AS width, processed_height AS height,
-       file_size_bytes, CASE WHEN isfinite(processing_duration_ms) THEN processing_duration_ms END AS processing_duration_ms
+       file_size_bytes, if(isfinite(processing_duration_ms), processing_duration_ms, NULL) AS processing_duration_ms
 FROM dataset_rows
 """
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stillroom.core.runtime import scratch_folder
+from stillroom.models import COLOUR_NAMES
 from stillroom.operators import tag_reports, tagging
 from stillroom.operators.manifests import drop_duplicate_images, tags_from_json, where_ok
 from stillroom.plans.stages import tag_manifest
 from stillroom.queries.vectors import embeddings, vocabularies
-from stillroom.runtime import scratch_folder
 from stillroom.sources.tables import read_table
 
 _TAGGED = ("run_id", "source_path", "tags", "map_values(tag_scores) AS scores")
@@ -27,6 +28,19 @@ def tag_manifests_mock(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tags_from_json(tagged).selectExpr(*_TAGGED, "tagging_backend")
 
 
+def tag_images(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tagging stage from the files themselves, with encoders for colour names that need no weights."""
+    rows, files = read_table(spark, sf_dir, "prep_manifests"), read_table(spark, sf_dir, "stored_files")
+    tagged = tag_manifest(spark, rows, scratch_folder(spark, "tagged"), "colours", COLOUR_NAMES, files=files)
+    return tags_from_json(tagged).selectExpr(*_TAGGED, "error")
+
+
+def merge_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tagging worker's labels for each ok image, completed with its shape and resolution tags."""
+    rows, outputs = read_table(spark, sf_dir, "prep_manifests"), read_table(spark, sf_dir, "tag_outputs")
+    return tagging.complete_worker_tags(rows, outputs)
+
+
 def structural_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shape and resolution tags from the original size, beside those from the processed size."""
     return tagging.compare_structural_tags(read_table(spark, sf_dir, "prep_manifests"))

@@ -1,6 +1,7 @@
 """The results of ``queries.tags`` in DuckDB's SQL."""
 
-from stillroom.queries.common_sql import IS_OK, SCORE_LIST, TAG_LIST, structural, tagged
+from stillroom.queries.captions_sql import LATEST_TAGS
+from stillroom.queries.common_sql import IS_OK, SCORE_LIST, TAG_LIST, structural, tagged, without_repeats
 
 _FIXED = """(
     SELECT image_hash, place, [0.9, 0.82, 0.74][place]::DOUBLE AS score, texts[(place - 1) % len(texts) + 1] AS label
@@ -31,6 +32,12 @@ TAG_MANIFESTS_MOCK = f"""
 SELECT run_id, source_path, tags, scores, 'mock' AS tagging_backend FROM {tagged("prep_manifests", _FIXED)}
 """
 
+MERGE_TAGS = f"""
+SELECT run_id, source_path, image_id, {without_repeats("listed")} AS tags
+FROM (SELECT m.*, coalesce({TAG_LIST}, []) || {structural("processed_width", "processed_height")} AS listed
+      FROM prep_manifests m LEFT JOIN {LATEST_TAGS} USING (image_id) WHERE {IS_OK})
+"""
+
 STRUCTURAL_TAGS = f"""
 SELECT run_id, source_path, {structural("original_width", "original_height")} AS original_tags,
        {structural("processed_width", "processed_height")} AS processed_tags, original_tags != processed_tags AS differs

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom import models
+from stillroom.core.relational import derive
+from stillroom.core.runtime import scratch_folder
 from stillroom.functions import sql
 from stillroom.operators import clustering, inference, learning, search, zero_shot
-from stillroom.operators.relational import derive
 from stillroom.operators.vocabulary import Vocabulary, load_vocabularies
+from stillroom.plans.classifier import load_classifier, save_classifier
+from stillroom.plans.search_index import build_index, search_index
 from stillroom.queries.images import image_table
-from stillroom.runtime import scratch_folder
 from stillroom.sources.tables import EMBEDDING_WIDTH, read_table
 
 
@@ -59,7 +61,8 @@ def label_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def top_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each image's confident labels in rank order, one row per label."""
     tagged = zero_shot.top_labels(embeddings(spark, sf_dir), *vocabularies(spark, sf_dir, "base"))
-    return tagged.selectExpr("image_hash", "posexplode(scored)").selectExpr("image_hash", "pos + 1 AS label_rank", "col.*")
+    ranked = tagged.selectExpr("image_hash", "posexplode(scored) AS (position, pair)")
+    return ranked.selectExpr("image_hash", "position + 1 AS label_rank", "pair.label", "pair.score")
 
 
 def hierarchical_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,8 +88,8 @@ def search_images(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_search_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same search, answered from a saved index that later prompts can use too."""
     index = scratch_folder(spark, "index")
-    search.build_index(embeddings(spark, sf_dir), index, EMBEDDING_WIDTH)
-    return search.search_index(spark, index, *vocabularies(spark, sf_dir, "search")).drop("prompt")
+    build_index(embeddings(spark, sf_dir), index, EMBEDDING_WIDTH)
+    return search_index(spark, index, *vocabularies(spark, sf_dir, "search")).drop("prompt")
 
 
 def refine_label_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -122,6 +125,6 @@ def train_tag_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
                       THEN if(right(image_hash, 1) IN ('0', '1', '2', '3'), 'holdout', 'train')
                       ELSE 'unreviewed' END"""
     images = derive(read_table(spark, sf_dir, "image_vectors"), subset=subset)
-    learning.train_classifier(images.where("subset = 'train'"), labels, path)
-    model = learning.load_classifier(spark, path, EMBEDDING_WIDTH)
+    save_classifier(spark, path, *learning.train_classifier(images.where("subset = 'train'"), labels))
+    model = load_classifier(spark, path, EMBEDDING_WIDTH)
     return learning.classify(images.selectExpr("image_hash", "subset", "embedding"), *model)

@@ -30,7 +30,9 @@ FROM (SELECT kind, vector_key, CASE WHEN {USABLE} THEN embedding::DOUBLE[] END A
             UNION ALL SELECT 'label', label_id::VARCHAR, embedding FROM label_vectors))
 """
 
-LABEL_PROBABILITIES = f"SELECT image_hash, label_id, label, similarity, probability FROM {probabilities(cosines('base'))}"
+LABEL_PROBABILITIES = f"""
+SELECT image_hash, label_id, label, similarity, probability FROM {probabilities(cosines("base"))}
+"""
 
 TOP_LABELS = f"SELECT image_hash, place::INT AS label_rank, label, score FROM {confident(cosines('base'))}"
 
@@ -71,7 +73,8 @@ FROM {cosines("search")} QUALIFY match_rank <= 10
 """
 
 TAGGING_ACCURACY = f"""
-SELECT *, correct_count / nullif(tagged_count, 0) AS tag_precision, correct_count / nullif(reviewed_count, 0) AS tag_recall
+SELECT *, correct_count / nullif(tagged_count, 0) AS tag_precision,
+       correct_count / nullif(reviewed_count, 0) AS tag_recall
 FROM (SELECT l.label, {_REVIEWED_COUNT} AS reviewed_count, count(DISTINCT image_hash) AS tagged_count,
              count(DISTINCT image_hash) FILTER (reviewed_label = l.label) AS correct_count
       FROM (SELECT DISTINCT label FROM {labels("base")}) l

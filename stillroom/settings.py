@@ -2,7 +2,8 @@
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, is_dataclass
+from functools import partial
 
 OUTPUT_EXTENSIONS = {"JPEG": "jpg", "PNG": "png", "WEBP": "webp"}
 
@@ -99,9 +100,11 @@ class RunSettings:
     scoring: ScoringRule = ScoringRule()
 
     def to_json(self) -> str:
-        """The settings as JSON text. Models appear by name, not by code."""
+        """The settings as JSON text. Models appear by their names and options, not their code."""
 
-        def describe(part):
-            return {field.name: getattr(part, field.name) for field in fields(part) if field.name != "load"}
+        def describe(part: object) -> dict | list | None:
+            if is_dataclass(part):
+                return {field.name: getattr(part, field.name) for field in fields(part)}
+            return [part.args, part.keywords] if isinstance(part, partial) else None
 
         return json.dumps(self, default=describe)

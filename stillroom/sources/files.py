@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stillroom import schemas
+from stillroom.core import storage
+from stillroom.core.batches import map_rows
+from stillroom.core.runtime import ship_package, task_count, temporary_folder, tuning
 from stillroom.functions import sql
 from stillroom.functions.paths import is_image_file
-from stillroom.operators.batches import map_rows
-from stillroom.runtime import scratch_folder, ship_package, task_count, tuning
-from stillroom.sources import storage
 
 BYTES_PER_TASK = 64 << 20
 
@@ -31,7 +31,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     next pass deals those out again, so one huge subtree is still listed by many tasks.
     """
     ship_package(spark)
-    budget, listing = tuning(spark, "stillroom.listedPerTask"), scratch_folder(spark, "listing")
+    budget, listing = tuning(spark, "stillroom.listedPerTask"), temporary_folder(spark, "listing")
     folders = spark.range(1, numPartitions=1).selectExpr(f"{sql.text(storage.qualify(spark, root))} AS path")
     for depth in count():
         entries = storage.join(listing, f"pass={depth}")

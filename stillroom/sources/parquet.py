@@ -1,5 +1,6 @@
 """Parquet tables, whole or partitioned. By default a write can be repeated without doubling rows."""
 
+import re
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
@@ -7,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stillroom import schemas
+from stillroom.core import storage
+from stillroom.core.relational import derive
+from stillroom.core.runtime import save_if_large, temporary_tables
 from stillroom.functions import sql
-from stillroom.operators.relational import derive
-from stillroom.runtime import save_if_large, temporary_tables
-from stillroom.sources import storage
 
 Partitions = Collection[str | None]
 
@@ -18,6 +19,7 @@ Partitions = Collection[str | None]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_FOLDER = "__EMPTY_TEXT__"
 _COMPLETE = "_COMPLETE"
+_TABLE_FILE = re.compile(r".*\.(parquet|crc)|_(SUCCESS|temporary|metadata|common_metadata|started.*|committed.*)")
 _WRITE_MODES = {"same": ("overwrite", "dynamic"), "all": ("overwrite", "static"), "nothing": ("append", "static")}
 
 
@@ -27,9 +29,17 @@ def read_manifest(spark: SparkSession, manifest: str | DataFrame) -> DataFrame:
 
 
 def write_manifest(manifest: DataFrame, path: str) -> DataFrame:
-    """Save a manifest in place of an earlier one and return the saved copy."""
+    """Save a table in place of an earlier one and return the saved copy.
+
+    Spark would clear whatever is at the path, so this raises ``FileExistsError`` if that isn't a Parquet table.
+    """
+    spark = manifest.sparkSession
+    path = storage.qualify(spark, path)
+    for name in storage.names_at(path):
+        if not _TABLE_FILE.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name!r}, which isn't part of a table")
     manifest.write.parquet(path, mode="overwrite")
-    return manifest.sparkSession.read.schema(manifest.schema).parquet(_unglobbed(path))
+    return spark.read.schema(manifest.schema).parquet(_unglobbed(path))
 
 
 def write_partitions(
@@ -46,7 +56,7 @@ def write_partitions(
     Regrouping is a shuffle that splits a large partition over many tasks and gives a small one a single file.
     Rows of one partition that are already spread well don't need it.
     """
-    mode, scope = _WRITE_MODES[replace]
+    path, (mode, scope) = storage.qualify(rows.sparkSession, path), _WRITE_MODES[replace]
     named = derive(rows, **{name: f"if(string({name}) = '', '{_EMPTY_FOLDER}', string({name}))" for name in by})
     grouped = named.hint("rebalance", *by) if regroup else named
     grouped.write.save(path, format, mode, list(by), partitionOverwriteMode=scope, **options)
@@ -66,6 +76,7 @@ def read_partitions(
     Other partitions aren't even listed. Partition values stay text, so run ``007`` is not run ``7``.
     Without a schema, the other columns are taken from the files, of which there must be some.
     """
+    path = storage.qualify(spark, path)
     stored = partition_folders(spark, path, by[0])
     folders = [_unglobbed(folder) for value, folder in stored.items() if only is None or value in only]
     if schema is None:
@@ -112,7 +123,9 @@ def complete_runs(spark: SparkSession, path: str, among: Partitions) -> set[str
 
 
 @temporary_tables()
-def upsert(changes: DataFrame, path: str, key: str, by: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+def upsert(
+    changes: DataFrame, path: str, key: str, by: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
     """Merge rows, one per key, into a partitioned table. ``merge(stored, changes)`` must be idempotent.
 
     A key stays in the partition where it was inserted, and only partitions that hold a changed key are

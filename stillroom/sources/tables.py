@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom import schemas
-from stillroom.sources import storage
+from stillroom.core import storage
 
 EMBEDDING_WIDTH = 64
 

@@ -1,6 +1,7 @@
 """Reading deliveries and starting queries."""
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,23 +24,31 @@ def read_deliveries(spark: SparkSession, folder: str, schema: StructType, max_by
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
 
 
-def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query, with state on disk unless the session has chosen a store. The session is left as it was."""
-    defaults = {} if spark.conf.get(_STATE_PROVIDER, None) else _STATE_DEFAULTS
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+@contextlib.contextmanager
+def large_state(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Queries started in this block keep their state on disk, unless the session has chosen a store.
+
+    A query's first start fixes its number of state ``partitions``, by default the session's shuffle width.
+    """
+    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_DEFAULTS)
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def append_to_table(stream: DataFrame, path: str, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Append to a Parquet table. The sink's own log makes every row appear exactly once."""
-    return start(stream.writeStream.format("parquet").option("path", path), stream.sparkSession, checkpoint, interval)
+    return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, interval)
 
 
 def for_each_delivery(
@@ -50,4 +59,9 @@ def for_each_delivery(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its number. After a failure it gets the same batch again."""
-    return start(stream.writeStream.outputMode(mode).foreachBatch(handle), stream.sparkSession, checkpoint, interval)
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, interval)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stillroom import schemas
+from stillroom.core import storage
+from stillroom.core.runtime import temporary_tables, use_all_cores
 from stillroom.operators.inventory import image_files
 from stillroom.plans.curate import curate_files
-from stillroom.runtime import use_all_cores
 from stillroom.settings import RunSettings
-from stillroom.sources import storage
 from stillroom.sources.files import deal_out, list_files, read_contents
-from stillroom.streaming.core import for_each_delivery, read_deliveries
+from stillroom.streaming.deliveries import for_each_delivery, read_deliveries
 
 
 def ingest_new_images(
@@ -36,6 +36,7 @@ def ingest_new_images(
     return for_each_delivery(files, curate, checkpoint, interval)
 
 
+@temporary_tables()
 def ingest_folder(
     spark: SparkSession,
     raw_folder: str,

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stillroom import schemas
+from stillroom.core import storage
+from stillroom.core.relational import derive, summarize
 from stillroom.functions.runs import IS_OK_IMAGE, utc_day
 from stillroom.operators.manifests import count_copies
-from stillroom.operators.relational import derive, summarize
 from stillroom.plans.maintenance import SNAPSHOT_FIELDS
 from stillroom.plans.publish import dataset_path, publishable, write_lineage
-from stillroom.sources import storage
 from stillroom.sources.parquet import partition_values, read_partitions, upsert, write_partitions
-from stillroom.streaming.core import for_each_delivery
+from stillroom.streaming.deliveries import for_each_delivery
 
 LIVE_SNAPSHOT = schemas.columns(
     image_hash=schemas.TEXT,

@@ -9,17 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from stillroom.operators.relational import summarize
+from stillroom.core.relational import summarize
 from stillroom.operators.vocabulary import Vocabulary
 from stillroom.operators.zero_shot import top_labels
 from stillroom.schemas import BOOLEAN, DOUBLE, LONG, TAG_LIST, TEXT, TIME, columns
 from stillroom.settings import ScoringRule
-from stillroom.streaming.core import append_to_table, for_each_delivery
+from stillroom.sources.parquet import write_manifest
+from stillroom.streaming.deliveries import append_to_table, for_each_delivery, large_state
 
 # The tables that these jobs write.
 TAGGED_VECTORS = columns(image_hash=TEXT, encoded_at=TIME, usable=BOOLEAN, tags=TAG_LIST, scores=ArrayType(DOUBLE))
 OUTPUT_PAIRS = columns(
-    caption_output_id=LONG, tag_output_id=LONG, image_id=TEXT, caption=TEXT, model_backend=TEXT, tags=TEXT, ready_at=TIME
+    caption_output_id=LONG,
+    tag_output_id=LONG,
+    image_id=TEXT,
+    caption=TEXT,
+    model_backend=TEXT,
+    tags=TEXT,
+    ready_at=TIME,
 )
 THROUGHPUT = columns(model_backend=TEXT, hour_start=TIME, output_count=LONG, failed_count=LONG, max_batch_ms=LONG)
 
@@ -47,6 +54,7 @@ def stream_merge_outputs(
     checkpoint: str,
     within_minutes: int = 60,
     lateness: str | None = None,
+    state_partitions: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append every caption and tag output of one image that finished within the limit of each other.
@@ -76,11 +84,17 @@ def stream_merge_outputs(
             "greatest(c.finished_at, t.finished_at) AS ready_at",
         )
     )
-    return append_to_table(pairs, path, checkpoint, interval)
+    with large_state(captions.sparkSession, state_partitions):
+        return append_to_table(pairs, path, checkpoint, interval)
 
 
 def stream_caption_throughput(
-    captions: DataFrame, path: str, checkpoint: str, lateness: str | None = None, interval: str | None = None
+    captions: DataFrame,
+    path: str,
+    checkpoint: str,
+    lateness: str | None = None,
+    state_partitions: int | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of outputs, failures and the slowest batch for each backend and UTC hour."""
     outputs = captions.selectExpr("output_id", "finished_at", "model_backend", "batch_ms", "caption IS NULL AS failed")
@@ -93,9 +107,10 @@ def stream_caption_throughput(
     ).selectExpr("model_backend", "hour.start AS hour_start", "* EXCEPT (model_backend, hour)")
 
     def replace(table: DataFrame, number: int) -> None:
-        table.write.parquet(path, mode="overwrite")
+        write_manifest(table.hint("rebalance"), path)
 
-    return for_each_delivery(hours, replace, checkpoint, interval, mode="complete")
+    with large_state(captions.sparkSession, state_partitions):
+        return for_each_delivery(hours, replace, checkpoint, interval, mode="complete")
 
 
 def _once_each(outputs: DataFrame, lateness: str | None) -> DataFrame:

@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -19,8 +20,8 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
+def spark(tmp_path_factory):
+    builder = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
@@ -30,8 +31,10 @@ def spark():
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's zone, so use one with an awkward offset.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
     )
+    # Started elsewhere, the workers find the package only if it is shipped to them, as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

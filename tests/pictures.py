@@ -23,7 +23,7 @@ def image_table(spark, pictures: list[np.ndarray]):
     """The pictures under the keys 0, 1, ..., followed by rows that hold no sound image."""
     rows = [(picture.shape[1], picture.shape[0], picture.tobytes()) for picture in pictures]
     rows += [(None, None, None), (-1, -1, b"abc"), (2, 2, b"short"), (0, 0, b"")]
-    columns = pa.table(list(zip(*((str(i), *row) for i, row in enumerate(rows)))), ["source_path", "width", "height", "pixels"])
+    columns = pa.table([map(str, range(len(rows))), *zip(*rows)], ["source_path", "width", "height", "pixels"])
     return spark.createDataFrame(columns, "source_path string, width int, height int, pixels binary")
 
 

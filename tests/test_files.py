@@ -3,9 +3,9 @@
 import pytest
 from pyspark.errors import PythonException
 
-from stillroom.operators.inventory import require_images, scan_images
-from stillroom.sources import storage
-from stillroom.sources.files import list_files, read_image_files, write_files
+from stillroom.core import storage
+from stillroom.plans.stages import require_images, scan_folder
+from stillroom.sources.files import list_files, write_files
 from tests.helpers import keyed
 from tests.pictures import file_table
 
@@ -25,18 +25,18 @@ def test_a_tree_is_listed_whole_over_several_passes(spark, tmp_path, as_if_large
 def test_scanning_a_tree_keeps_hidden_and_empty_images(spark, tmp_path):
     for size, name in enumerate(IMAGES + OTHERS):
         storage.write_file(str(tmp_path / name), bytes(size))
-    rows = keyed(scan_images(read_image_files(spark, f"file://{tmp_path}/")), "path")
+    rows = keyed(scan_folder(spark, f"file://{tmp_path}/"), "path")
     assert {path: row["size_bytes"] for path, row in rows.items()} == {
-        f"file://{tmp_path}/{name}": size for size, name in enumerate(IMAGES)
+        f"{tmp_path}/{name}": size for size, name in enumerate(IMAGES)
     }
-    first = rows[f"file://{tmp_path}/a.JPG"]
+    first = rows[f"{tmp_path}/a.JPG"]
     assert first["modified_at"].timestamp() == pytest.approx((tmp_path / "a.JPG").stat().st_mtime, abs=1e-3)
 
 
 def test_the_input_gate_names_a_folder_without_images(spark, tmp_path):
     folder = str(tmp_path / "unplugged")
     with pytest.raises(FileNotFoundError, match="unplugged"):
-        require_images(list_files(spark, folder), folder)
+        require_images(spark, folder)
 
 
 def test_writing_twice_leaves_the_same_files(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Pluggable models. The pretrained presets run against stand-ins for their libraries."""
 
+import importlib.util
 import sys
 import time
 from unittest.mock import MagicMock
@@ -10,13 +11,15 @@ from pyspark.errors import PythonException
 
 from stillroom import models
 from stillroom.operators.captioning import caption_images
+from stillroom.operators.codecs import decode_images
 from stillroom.operators.inference import embed_images
 from stillroom.operators.tagging import tag_images
 from stillroom.plans.stages import caption_manifest, tag_manifest
-from stillroom.queries import captions, vectors
+from stillroom.queries import captions, publishing, tags, vectors
 from stillroom.settings import BatchModel, DualEncoder
+from stillroom.sources.tables import read_table
 from tests.helpers import keyed, rows_of, table_rows
-from tests.pictures import image_table, png_of, scene
+from tests.pictures import image_table, picture_of, png_of, scene
 
 RED, BLUE = (np.full((4, 4, 3), bgr, np.uint8) for bgr in [(0, 0, 250), (250, 0, 0)])
 
@@ -164,3 +167,32 @@ def test_captioning_and_embedding_the_stored_files_agree_on_what_opens(spark, sm
     assert opens and len(rows) == len(table_rows(small_tables, "prep_manifests"))
     for row in rows:
         assert (row["caption"] is not None) == (row["status"] == "ok" and row["processed_path"] in opens)
+
+
+def test_tagging_the_stored_files_by_colour(spark, small_tables):
+    rows = {(row["run_id"], row["source_path"]): row for row in rows_of(tags.tag_images(spark, small_tables))}
+    files = keyed(decode_images(read_table(spark, small_tables, "stored_files")), "path")
+    for source in table_rows(small_tables, "prep_manifests"):
+        row, file = rows.pop((source["run_id"], source["source_path"])), files.get(source["processed_path"])
+        if source["status"] == "ok" and file and file["pixels"]:
+            corner = (picture_of(file).mean(axis=(0, 1)) > 127.5) @ [1, 2, 4]
+            assert row["tags"][0] == models.COLOUR_NAMES[corner] and min(row["scores"]) >= 0.15
+        else:
+            assert row["scores"] == []
+    assert not rows
+
+
+@pytest.mark.skipif(importlib.util.find_spec("torch") is not None, reason="would download the weights")
+@pytest.mark.parametrize(
+    "query",
+    [
+        captions.caption_blip,
+        captions.caption_blip2,
+        captions.caption_git,
+        vectors.embed_with_clip,
+        publishing.curate_with_models,
+    ],
+)
+def test_pretrained_jobs_fail_without_their_libraries_instead_of_falling_back(spark, small_tables, query):
+    with pytest.raises(PythonException, match="No module named 'torch'"):
+        query(spark, small_tables).collect()

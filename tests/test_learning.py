@@ -6,6 +6,8 @@ import pytest
 
 from stillroom.operators import learning, search
 from stillroom.operators.vocabulary import Vocabulary
+from stillroom.plans.classifier import load_classifier, save_classifier
+from stillroom.plans.search_index import build_index, search_index
 from stillroom.queries import vectors
 from tests.helpers import keyed, rows_of, table_rows
 
@@ -105,8 +107,8 @@ def test_the_classifier_beats_guessing_on_held_out_images(spark, tables):
 @pytest.mark.parametrize(("embedding", "label", "predicted"), [([1.0, 0.0], None, None), ([0.0, 0.0], "b", "a")])
 def test_training_on_next_to_nothing(spark, tmp_path, embedding, label, predicted):
     images = examples(spark, [embedding, [1.0]], [label, "a"])
-    learning.train_classifier(images, Vocabulary.of("ab", np.eye(2)), str(tmp_path))
-    (row,) = learning.classify(images, *learning.load_classifier(spark, str(tmp_path), 2)).collect()
+    save_classifier(spark, str(tmp_path), *learning.train_classifier(images, Vocabulary.of("ab", np.eye(2))))
+    (row,) = learning.classify(images, *load_classifier(spark, str(tmp_path), 2)).collect()
     assert row.predicted_label == predicted and (row.confidence is None) == (predicted is None)
 
 
@@ -117,8 +119,9 @@ def test_the_index_finds_nearly_all_of_the_best_matches(spark, folder):
         for prompt, similarity in zip(prompts, cosines(directions, units))
     }
     rows = rows_of(vectors.approx_search_images(spark, folder))
-    assert sorted((row["label_id"], row["match_rank"]) for row in rows) == [(i, n + 1) for i in truth for n in range(10)]
-    assert [row["similarity"] for row in rows] == pytest.approx([truth[row["label_id"]][row["image_hash"]] for row in rows])
+    assert sorted((row["label_id"], row["match_rank"]) for row in rows) == [(i, n) for i in truth for n in range(1, 11)]
+    for row in rows:
+        assert row["similarity"] == pytest.approx(truth[row["label_id"]][row["image_hash"]])
     hits = [row["similarity"] >= sorted(truth[row["label_id"]].values())[-10] - 1e-12 for row in rows]
     assert np.mean(hits) >= 0.95
 
@@ -126,7 +129,7 @@ def test_the_index_finds_nearly_all_of_the_best_matches(spark, folder):
 def test_a_search_reads_only_some_cells_and_is_exact_when_it_reads_all(spark, tables, tmp_path):
     images, (prompts,) = vectors.embeddings(spark, tables), vectors.vocabularies(spark, tables, "search")
     one = prompts.where(np.arange(len(prompts)) == 0)
-    search.build_index(images, str(tmp_path), 64)
-    everything = search.search_index(spark, str(tmp_path), one, share=1)
+    build_index(images, str(tmp_path), 64)
+    everything = search_index(spark, str(tmp_path), one, share=1)
     assert sorted(everything.collect()) == sorted(search.search_images(images, one).collect())
-    assert len(search.search_index(spark, str(tmp_path), one, at_least=10).inputFiles()) < len(everything.inputFiles())
+    assert len(search_index(spark, str(tmp_path), one, at_least=10).inputFiles()) < len(everything.inputFiles())

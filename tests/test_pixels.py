@@ -1,5 +1,7 @@
 """The pixel jobs against slow, obvious versions, on awkward shapes and on the sample table."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -30,7 +32,7 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     [
         (pixels.denoise_images, slow_denoise, [scene(35, 34)]),
         (pixels.equalize_images, slow_equalize, [scene(32, 24), scene(136, 150, noise=0)]),
-        (lambda table: pixels.resize_images(table, (70, 5)), lambda picture: slow_resize(picture, 70, 5), [scene(3, 200)]),
+        (partial(pixels.resize_images, size=(70, 5)), partial(slow_resize, width=70, height=5), [scene(3, 200)]),
     ],
     ids=["denoise", "equalize", "resize"],
 )
@@ -40,7 +42,9 @@ def test_a_filter_matches_its_slow_version(spark, job, slow, extra):
         assert distance(result, slow(picture)).mean() < 0.05
 
 
-@pytest.mark.parametrize(("query", "slow"), [(images.denoise_images, slow_denoise), (images.equalize_images, slow_equalize)])
+@pytest.mark.parametrize(
+    ("query", "slow"), [(images.denoise_images, slow_denoise), (images.equalize_images, slow_equalize)]
+)
 def test_filtering_the_sample_table(spark, small_tables, query, slow):
     rows = keyed(query(spark, small_tables))
     for source in table_rows(small_tables, "decoded_images"):
@@ -102,4 +106,5 @@ def test_equal_bytes_in_another_shape_are_not_taken_for_a_repeat(spark):
 def test_large_results_come_back_in_order_over_several_batches(spark):
     pictures = [np.full((2, 2, 3), shade, np.uint8) for shade in range(20)]
     resized = results(spark, lambda table: pixels.resize_images(table.coalesce(1)), pictures)
-    assert [(picture.shape, np.unique(picture).tolist()) for picture in resized] == [((512, 512, 3), [i]) for i in range(20)]
+    for shade, picture in enumerate(resized):
+        assert np.array_equal(picture, np.full((512, 512, 3), shade))

@@ -19,7 +19,8 @@ from tests.odd_tables import RUN_IDS
 
 
 def manifest(spark, *rows: tuple):
-    return spark.createDataFrame(rows, "run_id string, source_path string, image_hash string, status string").coalesce(1)
+    schema = "run_id string, source_path string, image_hash string, status string"
+    return spark.createDataFrame(rows, schema).coalesce(1)
 
 
 def test_publishing_a_manifest_file_as_a_run(spark, tmp_path):
@@ -65,6 +66,13 @@ def test_one_backend_of_one_run_is_read_without_touching_the_rest(spark, small_t
     assert "model_backend" in plan_of(rows).split("PartitionFilters: ")[1].split("PushedFilters")[0]
 
 
+def test_a_manifest_never_replaces_a_folder_of_other_files(spark, tmp_path):
+    (tmp_path / "holiday.jpg").write_bytes(b"precious")
+    with pytest.raises(FileExistsError, match="holiday.jpg"):
+        parquet.write_manifest(manifest(spark), str(tmp_path))
+    assert (tmp_path / "holiday.jpg").exists()
+
+
 def test_appending_is_possible_on_request(spark, tmp_path):
     rows = manifest(spark, ("r", "a", "h", "ok"))
     for _ in range(2):
@@ -76,7 +84,8 @@ def test_lineage_fingerprints_the_settings_of_the_runs_request(spark, small_tabl
     expected = {}
     for request in sorted(table_rows(small_tables, "run_requests"), key=lambda row: row["request_id"], reverse=True):
         text = request["settings"] and json.dumps(json.loads(request["settings"]), sort_keys=True)
-        expected[request["request_id"].translate({58: "_", 43: "_"})[:64]] = text and hashlib.md5(text.encode()).hexdigest()
+        run_id = request["request_id"].replace(":", "_").replace("+", "_")[:64]
+        expected[run_id] = text and hashlib.md5(text.encode()).hexdigest()
     records = rows_of(publishing.record_lineage(spark, small_tables))
     assert [record["config_hash"] for record in records] == [expected.get(record["run_id"]) for record in records]
     assert all(datetime.now(UTC) - record["recorded_at"] < timedelta(minutes=5) for record in records)
@@ -111,7 +120,8 @@ def test_sidecar_files_are_plain_json_with_all_fields(spark, small_tables, tmp_p
     assert lines
     for record in map(json.loads, lines):
         assert list(record) == schemas.SIDECAR.names and record["run_id"] == "007" and isinstance(record["tags"], list)
-        assert record["timestamp"] == datetime.fromisoformat(record["timestamp"]).astimezone(UTC).isoformat("T", "microseconds")
+        instant = datetime.fromisoformat(record["timestamp"]).astimezone(UTC)
+        assert record["timestamp"] == instant.isoformat(timespec="microseconds")
 
 
 def test_a_merge_that_stops_while_swapping_partitions_loses_nothing(spark, tmp_path, monkeypatch):
@@ -132,5 +142,6 @@ def test_a_merge_that_stops_while_swapping_partitions_loses_nothing(spark, tmp_p
         patch.setattr(parquet, "write_partitions", stop_halfway)
         maintenance.upsert_snapshot(sightings(30, 99, 2), table, "seen")
     maintenance.upsert_snapshot(sightings(30, 99, 2), table, "seen")
-    captions = {int(key): row["caption"] for key, row in keyed(maintenance.read_snapshot(spark, table), "image_hash").items()}
+    stored = keyed(maintenance.read_snapshot(spark, table), "image_hash")
+    captions = {int(key): row["caption"] for key, row in stored.items()}
     assert captions == {i: "at 1" if i < 30 else "at 2" for i in range(99)}

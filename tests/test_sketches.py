@@ -34,7 +34,8 @@ def test_duration_percentiles(spark, folder):
     estimates = keyed(audits.approx_duration_percentiles(spark, folder), "run_id")
     assert set(estimates) == {run for run, _ in files}
     for run, estimate in estimates.items():
-        times = [row["processing_duration_ms"] for row in files.values() if (row["run_id"], row["status"]) == (run, "ok")]
+        rows = [row for row in files.values() if (row["run_id"], row["status"]) == (run, "ok")]
+        times = [row["processing_duration_ms"] for row in rows]
         times = [ms for ms in times if ms is not None and math.isfinite(ms) and ms >= 0]
         assert (estimate["timed_images"], estimate["max_ms"]) == (len(times), max(times, default=None))
         for percent in (50, 95, 99):
@@ -45,9 +46,11 @@ def test_duration_percentiles(spark, folder):
 
 
 def test_frequent_captions(spark, folder):
-    used = [row for row in table_rows(folder, "tagged_manifests") if row["status"] == "ok" and row["caption"] is not None]
+    rows = table_rows(folder, "tagged_manifests")
+    used = [row for row in rows if row["status"] == "ok" and row["caption"] is not None]
     totals, counts = Counter(row["model_name"] for row in used), Counter((r["model_name"], r["caption"]) for r in used)
-    found = {(row["model_name"], row["caption"]): row for row in rows_of(captions.approx_frequent_captions(spark, folder))}
+    report = rows_of(captions.approx_frequent_captions(spark, folder))
+    found = {(row["model_name"], row["caption"]): row for row in report}
     assert {key for key, count in counts.items() if count >= 0.01 * totals[key[0]]} <= set(found)
     for key, row in found.items():
         assert row["model_rows"] == totals[key[0]]
@@ -55,7 +58,8 @@ def test_frequent_captions(spark, folder):
 
 
 def test_frequent_captions_among_more_than_the_sketch_holds(spark):
-    caption = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 3 = 0 THEN 'é\U0001f600' WHEN id % 300 = 1 THEN 'rare' ELSE string(id) END"
+    caption = """CASE WHEN id % 100 = 0 THEN '' WHEN id % 3 = 0 THEN 'é\U0001f600'
+                      WHEN id % 300 = 1 THEN 'rare' ELSE string(id) END"""
     rows = spark.range(300_000).selectExpr("'ok' AS status", "'m' AS model_name", f"{caption} AS caption")
     found = {row.caption: row.estimated_count for row in monitoring.approx_frequent_captions(rows).collect()}
     assert found == pytest.approx({"": 3000, "é\U0001f600": 99_000}, abs=300)

@@ -14,7 +14,7 @@ from stillroom.operators.vocabulary import Vocabulary
 from stillroom.plans import curate, publish
 from stillroom.settings import PixelSettings, RunSettings
 from stillroom.streaming import ingest, manifests, workers
-from stillroom.streaming.core import read_deliveries
+from stillroom.streaming.deliveries import read_deliveries
 from tests.helpers import keyed, rows_of
 from tests.pictures import png_of, scene
 
@@ -84,21 +84,25 @@ def test_a_late_row_moves_the_first_sighting_but_not_the_newest(spark, tmp_path,
     manifests.stream_latest_snapshot(inbox.stream(), *paths).awaitTermination()
     rows = keyed(manifests.read_live_snapshot(spark, paths[0]), "image_hash")
     assert set(rows) == {"g", "h"}
-    assert [rows["h"][name] for name in ("first_seen_at", "last_seen_at", "caption")] == [NOON - 900 * HOUR, NOON + 5 * HOUR, None]
+    assert (rows["h"]["first_seen_at"], rows["h"]["last_seen_at"]) == (NOON - 900 * HOUR, NOON + 5 * HOUR)
+    assert rows["h"]["caption"] is None
 
 
 def test_vectors_are_tagged_exactly_once(spark, tmp_path, paths):
     inbox, labels = Inbox(spark, tmp_path / "in", schemas.IMAGE_VECTORS), Vocabulary.of("xy", [[1, 0], [0, 1]])
     for image, embedding in (("a", [0, 2]), ("b", [1])):
-        workers.stream_tag_vectors(inbox.deliver({"image_hash": image, "embedding": embedding}), labels, *paths).awaitTermination()
+        stream = inbox.deliver({"image_hash": image, "embedding": embedding})
+        workers.stream_tag_vectors(stream, labels, *paths).awaitTermination()
     forget_last_commit(paths[1])
     workers.stream_tag_vectors(inbox.stream(), labels, *paths).awaitTermination()
-    assert sorted(spark.read.parquet(paths[0]).drop("encoded_at").collect()) == [("a", True, ["y"], [1.0]), ("b", False, [], [])]
+    rows = spark.read.parquet(paths[0]).drop("encoded_at").collect()
+    assert sorted(rows) == [("a", True, ["y"], [1.0]), ("b", False, [], [])]
 
 
 @pytest.mark.parametrize("lateness", [None, "90 days"])
 def test_outputs_pair_up_within_the_limit_whichever_comes_first(spark, tmp_path, paths, lateness):
-    captions, tags = Inbox(spark, tmp_path / "c", schemas.CAPTION_OUTPUTS), Inbox(spark, tmp_path / "t", schemas.TAG_OUTPUTS)
+    captions = Inbox(spark, tmp_path / "captions", schemas.CAPTION_OUTPUTS)
+    tags = Inbox(spark, tmp_path / "tags", schemas.TAG_OUTPUTS)
     long_ago = NOON - 500 * HOUR
     deliveries = [
         ([output(1, NOON)], [output(1, NOON - HOUR), output(2, NOON - HOUR - TICK), output(5, long_ago, "j")]),
