@@ -22,6 +22,7 @@ TUNING = {
     "stillroom.broadcastRows": 100_000,
     "stillroom.linksPerTask": 1_000_000,
     "stillroom.listedPerTask": 100_000,
+    "stillroom.bytesPerTask": 32 << 20,
 }
 
 _contexts_with_package = weakref.WeakSet()

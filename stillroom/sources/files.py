@@ -1,7 +1,7 @@
 """Folder trees as tables of (path, modified_at, length, content), and tables back to files.
 
 Spark's ``binaryFile`` source gathers the whole listing on one machine, skips hidden and empty files, and
-can't write. Here the executors list, read and write, so the number of files has no limit.
+can't write. Here the executors list, read and write, and none holds more than one folder's entries.
 """
 
 from collections.abc import Iterator
@@ -19,8 +19,6 @@ from stillroom.core.runtime import ship_package, task_count, temporary_folder, t
 from stillroom.functions import sql
 from stillroom.functions.paths import is_image_file
 
-BYTES_PER_TASK = 64 << 20
-
 _ENTRIES = schemas.columns(schemas.FILE_LISTING, unvisited=schemas.BOOLEAN)
 
 
@@ -54,8 +52,9 @@ def read_contents(files: DataFrame, path: str = "path") -> DataFrame:
 
 def deal_out(listing: DataFrame) -> DataFrame:
     """Spread a listing so that each task gets a similar, bounded number of bytes to read."""
-    total_bytes = listing.selectExpr("coalesce(sum(length), 0)").first()[0]
-    return listing.repartition(max(listing.sparkSession.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK))
+    spark = listing.sparkSession
+    tasks = listing.selectExpr("coalesce(sum(length), 0)").first()[0] // tuning(spark, "stillroom.bytesPerTask")
+    return listing.repartition(max(spark.sparkContext.defaultParallelism, tasks))
 
 
 def read_image_files(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from stillroom import schemas
 from stillroom.core import storage
 from stillroom.core.relational import derive
-from stillroom.core.runtime import save_if_large, temporary_tables
+from stillroom.core.runtime import save, save_if_large, temporary_tables
 from stillroom.functions import sql
 
 Partitions = Collection[str | None]
@@ -28,16 +28,19 @@ def read_manifest(spark: SparkSession, manifest: str | DataFrame) -> DataFrame:
     return spark.read.parquet(manifest) if isinstance(manifest, str) else manifest
 
 
+@temporary_tables()
 def write_manifest(manifest: DataFrame, path: str) -> DataFrame:
-    """Save a table in place of an earlier one and return the saved copy.
+    """Save a table in place of an earlier one, which it may be derived from, and return the saved copy.
 
     Spark would clear whatever is at the path, so this raises ``FileExistsError`` if that isn't a Parquet table.
     """
     spark = manifest.sparkSession
     path = storage.qualify(spark, path)
-    for name in storage.names_at(path):
-        if not _TABLE_FILE.fullmatch(name):
-            raise FileExistsError(f"{path} holds {name!r}, which isn't part of a table")
+    earlier = storage.names_at(path)
+    if foreign := [name for name in earlier if not _TABLE_FILE.fullmatch(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which isn't part of a table")
+    if earlier and set(earlier) & {unquote(source.rpartition("/")[2]) for source in manifest.inputFiles()}:
+        manifest = save(manifest)
     manifest.write.parquet(path, mode="overwrite")
     return spark.read.schema(manifest.schema).parquet(_unglobbed(path))
 

@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# State goes to disk rather than the heap, since it may hold a key for every row ever seen. A commit uploads
-# only what changed, and a join keeps one store per partition instead of four.
+# State goes to disk rather than the heap, since it may hold a key for every row ever seen. A commit uploads only
+# what changed, a write doesn't look up its key just to count rows, and a join keeps one store instead of four.
 _STATE_DEFAULTS = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from stillroom.core.relational import summarize
+from stillroom.core.relational import derive, summarize
 from stillroom.operators.vocabulary import Vocabulary
 from stillroom.operators.zero_shot import top_labels
 from stillroom.schemas import BOOLEAN, DOUBLE, LONG, TAG_LIST, TEXT, TIME, columns
@@ -30,6 +30,7 @@ OUTPUT_PAIRS = columns(
 )
 THROUGHPUT = columns(model_backend=TEXT, hour_start=TIME, output_count=LONG, failed_count=LONG, max_batch_ms=LONG)
 
+_LIMITS_PER_SLOT = 8
 _OUTPUT = ("output_id", "image_id", "finished_at")
 
 
@@ -59,15 +60,17 @@ def stream_merge_outputs(
 ) -> StreamingQuery:
     """Append every caption and tag output of one image that finished within the limit of each other.
 
-    The join key includes a time slot twice as long as the limit. A caption's range touches exactly two
-    slots, so an image with very many outputs is spread over time instead of being compared with itself.
+    The join key includes a time slot a few times as long as the limit, and a caption is filed under each slot
+    that its range touches. An image with very many outputs is thus spread out, not compared with itself.
     """
     limit = within_minutes * 60
-    slot = f"floor((unix_seconds(finished_at) + {{}}) / {2 * limit})"
-    captions = _once_each(captions.selectExpr(*_OUTPUT, "caption", "model_backend"), lateness).selectExpr(
-        "*", f"explode(array({slot.format(-limit)}, {slot.format(limit)})) AS slot"
-    )
-    tags = _once_each(tags.selectExpr(*_OUTPUT, "tags"), lateness).selectExpr("*", f"{slot.format(0)} AS slot")
+
+    def slot(offset: int) -> str:
+        return f"floor((unix_seconds(finished_at) + {offset}) / {_LIMITS_PER_SLOT * max(limit, 1)})"
+
+    captions = _once_each(captions.selectExpr(*_OUTPUT, "caption", "model_backend"), lateness)
+    captions = derive(captions, slot=f"explode(sequence({slot(-limit)}, {slot(limit)}))")
+    tags = derive(_once_each(tags.selectExpr(*_OUTPUT, "tags"), lateness), slot=slot(0))
     close = f"""c.image_id = t.image_id AND c.slot = t.slot
         AND t.finished_at >= c.finished_at - INTERVAL {limit} SECONDS
         AND t.finished_at <= c.finished_at + INTERVAL {limit} SECONDS"""
