@@ -13,7 +13,7 @@ MAX_HOT_KEYS = 10_000
 MAX_SLICES = 10_000
 
 
-def derive(df: DataFrame, **expressions: str) -> DataFrame:
+def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions."""
     return df.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 

@@ -38,6 +38,12 @@ def exists(path: str) -> bool:
     return system.get_file_info(location).type != fs.FileType.NotFound
 
 
+def is_file(path: str) -> bool:
+    """Whether a file is there."""
+    system, location = _locate(path)
+    return system.get_file_info(location).is_file
+
+
 def is_link(path: str) -> bool:
     """Whether the path is a symbolic link. A walk that followed linked folders might never end."""
     system, location = _locate(path)
@@ -50,13 +56,6 @@ def list_folder(path: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(location, allow_not_found=True))
 
 
-def names_at(path: str) -> list[str]:
-    """The names inside a folder, or the name of the file, at this path."""
-    system, location = _locate(path)
-    found = system.get_file_info(location)
-    return [entry.base_name for entry in ([found] if found.is_file else list_folder(path))]
-
-
 def read_file(path: str) -> bytes | None:
     """A file's bytes, or ``None`` if it is gone. Other failures raise, so that Spark retries the task."""
     system, location = _locate(path)

@@ -73,11 +73,12 @@ def mark_first_copies(manifests: DataFrame) -> DataFrame:
     return manifests.join(firsts, ["image_hash", "source_path"], "left").fillna(False, ["first_copy"])
 
 
-def count_copies(kept: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Add to de-duplicated rows the number of their run's files that have their hash; 1 without a hash."""
-    identity = "struct(run_id, image_hash, if(image_hash IS NULL, source_path, NULL) AS path)"
-    counts = summarize(manifests, [f"{identity} AS _identity"], "count(DISTINCT source_path) AS copies")
-    return derive(kept, _identity=identity).join(counts, "_identity").drop("_identity")
+def count_copies(manifests: DataFrame) -> DataFrame:
+    """Like ``drop_duplicate_images`` within runs, but each row also says how many ``copies`` it stands for."""
+    keyed = derive(manifests, _image="coalesce('hash ' || image_hash, 'path ' || source_path)")
+    # Choosing and counting use the same keys, so the join between them needs no shuffle.
+    counts = summarize(keyed, ["_image", "run_id"], "count(DISTINCT source_path) AS copies")
+    return first_per_key(keyed, "_image, run_id", _BY_FILE).join(counts, ["_image", "run_id"], "left").drop("_image")
 
 
 def duplicate_groups(manifests: DataFrame) -> DataFrame:

@@ -91,8 +91,9 @@ def transform_images(
 
 def cleaning_steps(settings: PixelSettings) -> list[Step]:
     """The steps that the settings switch on. Channel order is left alone: files always hold true colours."""
+    denoise = filters.denoise_with_opencv if settings.denoise_with_opencv else filters.denoise
     steps = [
-        (settings.denoise_strength, partial(filters.denoise, strength=settings.denoise_strength)),
+        (settings.denoise_strength, partial(denoise, strength=settings.denoise_strength)),
         (settings.sharpen_kernel, partial(filters.sharpen, kernel=settings.sharpen_kernel)),
         (settings.equalize_clip, partial(filters.equalize, clip=settings.equalize_clip, grid=settings.equalize_grid)),
         (settings.target_size, partial(filters.resize, size=settings.target_size)),

@@ -61,12 +61,14 @@ def version_dataset(
 
 
 def publishable(manifests: DataFrame) -> DataFrame:
-    """Manifest rows as the dataset stores them: typed, stamped, and without duplicate images within a run.
+    """Manifest rows as the dataset stores them: typed, stamped, and without duplicate images within a run."""
+    return drop_duplicate_images(with_dataset_types(manifests))
 
-    Optional columns that the dataset knows also get its types, so that all runs read back as one table.
-    """
-    known = [field for field in schemas.DATASET if field in schemas.REQUIRED.fields or field.name in manifests.columns]
-    return drop_duplicate_images(enforce_schema(manifests, StructType(known)))
+
+def with_dataset_types(manifests: DataFrame) -> DataFrame:
+    """``enforce_schema``, also for the optional columns that the dataset knows, so that all runs read as one table."""
+    present = {*schemas.REQUIRED.names, *manifests.columns}
+    return enforce_schema(manifests, StructType([field for field in schemas.DATASET if field.name in present]))
 
 
 def write_lineage(

@@ -17,26 +17,24 @@ def caption_manifests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return caption_manifest(spark, rows, path, "mock").selectExpr(*_CAPTIONED)
 
 
-def caption_images(spark: SparkSession, sf_dir: str, backend: str = "colours") -> DataFrame:
-    """The captioning stage with a model that opens the files; by default one that only names their colours."""
-    rows, files = read_table(spark, sf_dir, "prep_manifests"), read_table(spark, sf_dir, "stored_files")
-    captioned = caption_manifest(spark, rows, scratch_folder(spark, "captioned"), backend, files)
-    return captioned.selectExpr(*_CAPTIONED, "processed_path", "error")
+def caption_images(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The captioning stage with a model that opens the files but needs no weights: it names their colours."""
+    return _caption_stored_files(spark, sf_dir, "colours")
 
 
 def caption_blip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The captioning stage with the default pretrained model, which the executors must have."""
-    return caption_images(spark, sf_dir, "blip")
+    return _caption_stored_files(spark, sf_dir, "blip")
 
 
 def caption_blip2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The captioning stage with the large pretrained model, for executors with GPUs."""
-    return caption_images(spark, sf_dir, "blip2")
+    return _caption_stored_files(spark, sf_dir, "blip2")
 
 
 def caption_git(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The captioning stage with the small pretrained model, which the executors must have."""
-    return caption_images(spark, sf_dir, "git")
+    return _caption_stored_files(spark, sf_dir, "git")
 
 
 def ensemble_captions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,3 +56,9 @@ def stage_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_frequent_captions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's stock captions, a sign of placeholder pictures or a failing model."""
     return monitoring.approx_frequent_captions(read_table(spark, sf_dir, "tagged_manifests"))
+
+
+def _caption_stored_files(spark: SparkSession, sf_dir: str, backend: str) -> DataFrame:
+    rows, files = read_table(spark, sf_dir, "prep_manifests"), read_table(spark, sf_dir, "stored_files")
+    captioned = caption_manifest(spark, rows, scratch_folder(spark, "captioned"), backend, files)
+    return captioned.selectExpr(*_CAPTIONED, "processed_path", "error")

@@ -119,7 +119,7 @@ def fit_softmax_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def train_tag_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every image's label from a model trained on reviewed ones. A quarter of those is held out to judge it."""
+    """Every image's label from a model trained on reviewed ones. A quarter of those is held out for testing."""
     (labels,), path = vocabularies(spark, sf_dir, "base"), scratch_folder(spark, "classifier")
     subset = f"""CASE WHEN array_contains({sql.texts(labels.labels)}, reviewed_label)
                       THEN if(right(image_hash, 1) IN ('0', '1', '2', '3'), 'holdout', 'train')

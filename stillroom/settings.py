@@ -47,6 +47,7 @@ class PixelSettings:
     colorspace: str = "RGB"
     output_format: str = "JPEG"
     quality: int = 90
+    denoise_with_opencv: bool = False
 
     def __post_init__(self):
         check_output_format(self.output_format, self.quality)

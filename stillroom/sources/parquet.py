@@ -1,5 +1,6 @@
 """Parquet tables, whole or partitioned. By default a write can be repeated without doubling rows."""
 
+import posixpath
 import re
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
@@ -19,7 +20,7 @@ Partitions = Collection[str | None]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_FOLDER = "__EMPTY_TEXT__"
 _COMPLETE = "_COMPLETE"
-_TABLE_FILE = re.compile(r".*\.(parquet|crc)|_(SUCCESS|temporary|metadata|common_metadata|started.*|committed.*)")
+_TABLE_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary).*")
 _WRITE_MODES = {"same": ("overwrite", "dynamic"), "all": ("overwrite", "static"), "nothing": ("append", "static")}
 
 
@@ -36,10 +37,11 @@ def write_manifest(manifest: DataFrame, path: str) -> DataFrame:
     """
     spark = manifest.sparkSession
     path = storage.qualify(spark, path)
-    earlier = storage.names_at(path)
-    if foreign := [name for name in earlier if not _TABLE_FILE.fullmatch(name)]:
+    single_file = path.endswith(".parquet") and storage.is_file(path)
+    earlier = {posixpath.basename(path)} if single_file else {entry.base_name for entry in storage.list_folder(path)}
+    if not single_file and (foreign := [name for name in earlier if not _TABLE_FILE.fullmatch(name)]):
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which isn't part of a table")
-    if earlier and set(earlier) & {unquote(source.rpartition("/")[2]) for source in manifest.inputFiles()}:
+    if earlier and earlier & {unquote(posixpath.basename(source)) for source in manifest.inputFiles()}:
         manifest = save(manifest)
     manifest.write.parquet(path, mode="overwrite")
     return spark.read.schema(manifest.schema).parquet(_unglobbed(path))

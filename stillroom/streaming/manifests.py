@@ -9,7 +9,7 @@ from stillroom.core.relational import derive, summarize
 from stillroom.functions.runs import IS_OK_IMAGE, utc_day
 from stillroom.operators.manifests import count_copies
 from stillroom.plans.maintenance import SNAPSHOT_FIELDS
-from stillroom.plans.publish import dataset_path, publishable, write_lineage
+from stillroom.plans.publish import dataset_path, with_dataset_types, write_lineage
 from stillroom.sources.parquet import partition_values, read_partitions, upsert, write_partitions
 from stillroom.streaming.deliveries import for_each_delivery
 
@@ -35,7 +35,7 @@ def stream_version_runs(
         spark, runs = batch.sparkSession, partition_values(batch)
         write_partitions(batch, log, replace="nothing")
         received = read_partitions(spark, log, batch.schema, runs)
-        kept = count_copies(publishable(received), received)
+        kept = count_copies(with_dataset_types(received))
         write_partitions(kept, dataset_path(root), regroup=len(runs) > 1)
         write_lineage(read_partitions(spark, dataset_path(root), kept.schema, runs), root, log + "/run_id={run_id}")
 

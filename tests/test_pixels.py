@@ -1,6 +1,8 @@
 """The pixel jobs against slow, obvious versions, on awkward shapes and on the sample table."""
 
+import sys
 from functools import partial
+from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from stillroom.imaging import filters
 from stillroom.operators import pixels
 from stillroom.queries import images
+from stillroom.settings import PixelSettings
 from tests.helpers import keyed, table_rows
 from tests.pictures import SHAPES, image_table, picture_of, scene, slow_denoise, slow_equalize, slow_resize
 
@@ -80,6 +83,14 @@ def test_denoising_brings_a_picture_closer_to_the_clean_one():
     assert distance(filters.denoise(noisy), clean).mean() < 0.6 * distance(noisy, clean).mean()
 
 
+def test_the_native_denoiser_is_used_only_on_request(monkeypatch):
+    monkeypatch.setitem(sys.modules, "cv2", stand_in := MagicMock())
+    for requested in (False, True):
+        pixels.cleaning_steps(PixelSettings(denoise_strength=4, denoise_with_opencv=requested))[0](FLAT)
+    (call,) = stand_in.fastNlMeansDenoisingColored.call_args_list
+    assert call.kwargs == {"h": 4, "hColor": 4, "templateWindowSize": 7, "searchWindowSize": 21}
+
+
 @pytest.mark.parametrize("kernel", [3, 5, 9])
 def test_sharpening_raises_sharpness_and_commutes_with_mirroring(kernel):
     picture = scene(20, 30)

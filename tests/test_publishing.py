@@ -51,7 +51,7 @@ def test_publishing_a_manifest_file_as_a_run(spark, tmp_path):
 
 
 def test_any_run_id_survives_and_the_audits_accept_the_result(spark, tmp_path):
-    root, runs = str(tmp_path), [*RUN_IDS, "..", "~x", "a b"]
+    root, runs = str(tmp_path), [*RUN_IDS, "..", "~x", "a b:c", "資" * 64]
     publish.version_dataset(spark, manifest(spark, *((run, "a", "h", "ok") for run in runs)), root)
     records = read_record_files(spark, publish.lineage_path(root))
     assert recorded_runs(spark, publish.lineage_path(root)) == set(runs)
