@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from stillroom.core.relational import derive, summarize
 from stillroom.core.runtime import ship_package
 from stillroom.functions import scores, sql
-from stillroom.operators.vocabulary import Vocabulary, dot_products, usable_rows, with_cosines
+from stillroom.operators.vocabulary import Vocabulary, dot_products, in_slices, usable_rows, with_cosines
 from stillroom.schemas import BOOLEAN, DOUBLE, LONG, columns
 from stillroom.settings import ScoringRule
 
@@ -150,7 +150,7 @@ def _losses(examples: DataFrame, vocabulary: Vocabulary, scales: list[float]) ->
     ship_package(examples.sparkSession)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, len(vocabulary)):
             usable, units = usable_rows(batch["embedding"], vocabulary.width)
             if not usable.any():
                 continue

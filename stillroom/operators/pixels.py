@@ -151,10 +151,10 @@ def normalize_pixels(
     return transform_images(images, standardize, ("width", "height", "tensor"))
 
 
-def image_sharpness(images: DataFrame) -> DataFrame:
-    """Replace the image by its ``laplacian_variance``, a ``quality_score`` from 0 to 1 and a ``blurry`` flag."""
+def image_sharpness(images: DataFrame, keep_image: bool = False) -> DataFrame:
+    """Each image's ``laplacian_variance``, a ``quality_score`` from 0 to 1 and a ``blurry`` flag."""
     return derive(
-        transform_images(images, [], ["laplacian_variance"]),
+        transform_images(images, [], [*(IMAGE if keep_image else ()), "laplacian_variance"]),
         quality_score=f"if(laplacian_variance > {FULL_QUALITY_AT}, 1D, laplacian_variance / {FULL_QUALITY_AT})",
         blurry=f"laplacian_variance < {BLURRY_BELOW}",
     )

@@ -4,8 +4,9 @@ A vocabulary is configuration: it doesn't grow with the collection, its size is
 and it travels with the tasks. Images are therefore scored where they lie, without a join or a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,12 @@ from stillroom.core.relational import derive
 from stillroom.core.runtime import ship_package
 from stillroom.functions import sql
 
+Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
+
 MAX_ENTRIES = 50_000
 
+_SCORES_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
@@ -89,6 +94,12 @@ def dot_products(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.einsum("ij,kj->ik", rows, others)
 
 
+def in_slices(batches: Iterator[Rows], labels: int) -> Iterator[Rows]:
+    """Cut batches so that their scores against this many labels take a few megabytes at most."""
+    step = _SCORES_AT_ONCE // max(labels, 1) + 1
+    return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
+
+
 def with_cosines(images: DataFrame, keep_unusable: bool = False, **vocabularies: Vocabulary) -> DataFrame:
     """Replace ``embedding`` by one array of cosines per vocabulary, in columns named after the keywords.
 
@@ -98,10 +109,11 @@ def with_cosines(images: DataFrame, keep_unusable: bool = False, **vocabularies:
     ship_package(images.sparkSession)
     matrix = np.vstack([vocabulary.vectors for vocabulary in vocabularies.values()])
 
-    def cosines(embeddings: pa.Array) -> pa.Array:
-        usable, units = usable_rows(embeddings, matrix.shape[1])
-        offsets = pa.array(np.append(0, usable.cumsum()) * len(matrix), pa.int32())
-        return pa.ListArray.from_arrays(offsets, dot_products(units, matrix).ravel(), mask=pa.array(~usable))
+    def cosines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for embeddings in in_slices(batches, len(matrix)):
+            usable, units = usable_rows(embeddings, matrix.shape[1])
+            offsets = pa.array(np.append(0, usable.cumsum()) * len(matrix), pa.int32())
+            yield pa.ListArray.from_arrays(offsets, dot_products(units, matrix).ravel(), mask=pa.array(~usable))
 
     # Without this mark the optimizer copies the call into every filter on its result.
     once = F.arrow_udf(cosines, ArrayType(schemas.DOUBLE)).asNondeterministic()

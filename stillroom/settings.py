@@ -37,7 +37,12 @@ def check_output_format(output_format: str, quality: int) -> None:
 
 @dataclass(frozen=True)
 class PixelSettings:
-    """The preprocessing steps in the order they run. ``None`` switches a step off."""
+    """The preprocessing steps in the order they run. ``None`` switches a step off.
+
+    With ``plain_names`` a file is named by its stem alone, so sources with equal stems overwrite each other.
+    With ``score_sharpness`` the manifest gets each source's ``quality_score``, blurry ones are tagged so, and
+    the run's lineage gets the average.
+    """
 
     denoise_strength: float | None = 10.0
     sharpen_kernel: int | None = 3
@@ -47,6 +52,8 @@ class PixelSettings:
     colorspace: str = "RGB"
     output_format: str = "JPEG"
     quality: int = 90
+    plain_names: bool = False
+    score_sharpness: bool = False
     denoise_with_opencv: bool = False
 
     def __post_init__(self):

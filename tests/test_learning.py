@@ -6,6 +6,7 @@ import pytest
 
 from stillroom.operators import learning, search
 from stillroom.operators.vocabulary import Vocabulary
+from stillroom.operators.zero_shot import top_labels
 from stillroom.plans.classifier import load_classifier, save_classifier
 from stillroom.plans.search_index import build_index, search_index
 from stillroom.queries import vectors
@@ -133,3 +134,11 @@ def test_a_search_reads_only_some_cells_and_is_exact_when_it_reads_all(spark, ta
     everything = search_index(spark, str(tmp_path), one, share=1)
     assert sorted(everything.collect()) == sorted(search.search_images(images, one).collect())
     assert len(search_index(spark, str(tmp_path), one, at_least=10).inputFiles()) < len(everything.inputFiles())
+
+
+def test_a_large_vocabulary_is_scored_in_slices(spark):
+    directions = np.random.default_rng(0).normal(size=(3000, 32))
+    labels = Vocabulary.of([f"label {i}" for i in range(3000)], directions)
+    images = examples(spark, directions[:800].tolist(), list(labels.labels[:800])).coalesce(1)
+    rows = top_labels(images, labels).collect()
+    assert [row.scored[0].label for row in rows] == [row.reviewed_label for row in rows] and len(rows) == 800
