@@ -1,5 +1,6 @@
 """Grouping and joining that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,8 @@ from pyspark.sql import functions as F
 
 from stillroom.core.runtime import is_small, tuning
 
-# Bounds on what is broadcast and repeated for hot keys. A key outside the heaviest MAX_HOT_KEYS holds under
-# 1/MAX_HOT_KEYS of the rows and is joined unsliced.
-MAX_HOT_KEYS = 10_000
+# A key outside the heaviest MAX_HOT_KEYS holds about 1/MAX_HOT_KEYS of the rows at most and is joined unsliced.
+MAX_HOT_KEYS = 1000
 MAX_SLICES = 10_000
 
 
@@ -47,14 +47,13 @@ def lookup(
     ``rows`` is costly, save it first or give a cheaper stand-in with about the same keys as ``counted``.
     """
     keys = list(keys)
-    hot = None if is_small(rows) else _hot_keys(rows if counted is None else counted, keys)
-    if hot is None:
+    slices = None if is_small(rows) else _slices_per_key(rows if counted is None else counted, keys)
+    if slices is None:
         return rows.join(table, keys, how)
-    # Rows with a null key match nothing, so they may go anywhere.
-    slices = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, {MAX_SLICES}, coalesce(_slices, 1L))"
-    sliced = derive(rows.join(hot, keys, "left"), _slice=f"pmod(xxhash64({spread_by}), {slices})")
-    repeated = derive(table.join(hot, keys, "left"), _slice="explode(sequence(0L, coalesce(_slices, 1L) - 1))")
-    return sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how).drop("_slice")
+    # The slice is never null. Saying so keeps the optimizer from pushing a test for that down to the scan.
+    sliced = derive(rows, _slice=f"coalesce(pmod(hash({spread_by}), {slices}), 0)")
+    repeated = derive(table, _slice=f"explode(sequence(0, {slices} - 1))")
+    return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
 def lookup_where(rows: DataFrame, condition: str, table: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -66,9 +65,9 @@ def lookup_where(rows: DataFrame, condition: str, table: DataFrame, key: str, sp
 def lookup_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
-    """Join to an aggregate that should be small, such as one row per run.
+    """Join to a table that should be small, such as one row per run.
 
-    The optimizer can't know its size, so it is checked here: if it fits it is broadcast and ``rows`` is
+    The optimizer may not know its size, so it is checked here: if it fits it is broadcast and ``rows`` is
     not shuffled, otherwise this is a sliced ``lookup``.
     """
     if is_small(rows):
@@ -80,8 +79,15 @@ def lookup_summary(
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), how)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def _slices_per_key(rows: DataFrame, keys: list[str]) -> str | None:
+    """An expression for the number of slices of a row's key, or ``None`` if no key is hot.
+
+    A frequent-items sketch finds them in one pass without shuffling the keys. Null counts as a key like any
+    other. A wrong estimate can only make the join less even, since both sides use the same expression.
+    """
+    digest = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+    heaviest = rows.selectExpr(f"approx_top_k({digest}, {MAX_HOT_KEYS}, {8 * MAX_HOT_KEYS})").collect()[0][0]
     per_slice = tuning(rows.sparkSession, "stillroom.rowsPerSlice")
-    slices = summarize(rows, keys, f"least(ceil(count(*) / {per_slice}), {MAX_SLICES}) AS _slices")
-    heaviest = slices.where("_slices > 1").orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(heaviest, slices.schema)) if heaviest.num_rows else None
+    hot = {f"{key}L": min(math.ceil(count / per_slice), MAX_SLICES) for key, count in heaviest if count > per_slice}
+    entries = ", ".join(f"{key}, {slices}" for key, slices in hot.items())
+    return f"if({digest} IN ({', '.join(hot)}), map({entries})[{digest}], 1)" if hot else None

@@ -17,7 +17,7 @@ from stillroom.core import storage
 
 # Session settings with their defaults. They choose between plans and never change a result.
 TUNING = {
-    "stillroom.smallInputBytes": 32 << 20,
+    "stillroom.smallInputBytes": 8 << 20,
     "stillroom.rowsPerSlice": 20_000,
     "stillroom.broadcastRows": 100_000,
     "stillroom.linksPerTask": 1_000_000,
@@ -128,4 +128,4 @@ def use_all_cores(df: DataFrame) -> DataFrame:
     """Deal out an input that is too small to give every core a split. Larger inputs stay unshuffled."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if estimated_bytes(df) <= cores * tuning(spark, "stillroom.smallInputBytes") else df
+    return df.repartition(cores) if estimated_bytes(df) <= cores * tuning(spark, "stillroom.bytesPerTask") else df

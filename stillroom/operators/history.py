@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stillroom.core.relational import derive, first_per_key, lookup, lookup_summary, summarize
-from stillroom.core.runtime import save
+from stillroom.core.runtime import save, save_if_large
 from stillroom.functions.runs import IS_OK, IS_OK_IMAGE
 from stillroom.operators.components import connected_components
 from stillroom.operators.manifests import distinct_files
@@ -110,9 +110,9 @@ def identity_groups(rows: DataFrame) -> DataFrame:
     anchored = save(lookup(links, anchors, ["image_hash"], "source_path", "inner").drop("image_hash"))
     roots = connected_components(anchored.toDF("a", "b")).toDF("source_path", "root")
     paths = summarize(anchored, ["source_path"], "count_if(source_path = anchor) AS hashes")
-    members = derive(paths.join(roots, "source_path", "left"), group_path="coalesce(root, source_path)")
+    members = save_if_large(derive(paths.join(roots, "source_path", "left"), group_path="coalesce(root, source_path)"))
     groups = summarize(members, ["group_path"], "count(*) AS path_count", "sum(hashes) AS hash_count")
-    sized = lookup(members, groups, ["group_path"], "source_path", counted=roots.selectExpr("root AS group_path"))
+    sized = lookup(members, groups, ["group_path"], "source_path")
     return sized.selectExpr("source_path", "group_path", "path_count", "hash_count")
 
 

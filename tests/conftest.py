@@ -14,6 +14,7 @@ AS_IF_LARGE = {
     "stillroom.broadcastRows": "20",
     "stillroom.linksPerTask": "60",
     "stillroom.listedPerTask": "3",
+    "stillroom.bytesPerTask": "1000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
