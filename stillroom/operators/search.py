@@ -6,45 +6,41 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stillroom import schemas
 from stillroom.core.runtime import ship_package
 from stillroom.functions import sql
 from stillroom.operators.vocabulary import Vocabulary, dot_products, usable_rows
+from stillroom.schemas import DOUBLE, LONG, TEXT, columns
 
-_CANDIDATES = schemas.columns(position=schemas.LONG, image_hash=schemas.TEXT, similarity=schemas.DOUBLE)
+_CANDIDATES = columns(position=LONG, cell=LONG, image_hash=TEXT, similarity=DOUBLE)
 _PROMPTS_AT_ONCE = 256
 
 
-def search_images(
-    images: DataFrame, prompts: Vocabulary, matches: int = 10, opened: np.ndarray | None = None
-) -> DataFrame:
-    """The images with the greatest cosine for each usable prompt, ties by ``image_hash``.
+def search_images(images: DataFrame, prompts: Vocabulary, matches: int = 10) -> DataFrame:
+    """The images with the greatest cosine for each usable prompt, ties by ``image_hash``."""
+    prompts, one_cell = prompts.scorable(), images.selectExpr("image_hash", "embedding", "0L AS cell")
+    return search_cells(one_cell, prompts, np.ones((len(prompts), 1), bool), matches).drop("position", "cell")
+
+
+def search_cells(images: DataFrame, prompts: Vocabulary, opened: np.ndarray, matches: int) -> DataFrame:
+    """Like ``search_images``, but a prompt sees only the cells for which ``opened[position, cell]`` is true.
 
     Each Arrow batch passes on only its own best matches, which must include any overall best, so the ranking
-    sorts a tiny part of the scores. If the images have a ``cell``, ``opened[prompt, cell]`` may say which
-    cells each prompt looks into.
+    sorts a tiny part of the scores.
     """
     ship_package(images.sparkSession)
-    prompts = prompts.scorable()
-
-    def parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        if opened is None:
-            yield batch, np.arange(len(prompts))
-        else:
-            cells = batch["cell"].to_numpy()
-            yield from ((batch.filter(cells == cell), np.flatnonzero(opened[:, cell])) for cell in np.unique(cells))
 
     def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, positions in parts(batch.sort_by("image_hash")):
-                yield from _best_in_batch(rows, prompts, positions, matches)
+            cells = batch["cell"].to_numpy()
+            for cell in np.unique(cells):
+                rows = batch.filter(cells == cell).sort_by("image_hash")
+                yield from _best_in_batch(rows, prompts, np.flatnonzero(opened[:, cell]), matches)
 
     ranked = images.mapInArrow(shortlist, _CANDIDATES).selectExpr(
         f"{sql.integers(prompts.ids)}[int(position)] AS label_id",
         f"{sql.texts(prompts.labels)}[int(position)] AS prompt",
         "row_number() OVER (PARTITION BY position ORDER BY similarity DESC, image_hash) AS match_rank",
-        "image_hash",
-        "similarity",
+        "*",
     )
     return ranked.where(f"match_rank <= {matches}")
 
@@ -54,7 +50,7 @@ def _best_in_batch(
 ) -> Iterator[pa.RecordBatch]:
     """Of images that tie for the last place, the earlier rows are taken."""
     usable, units = usable_rows(rows["embedding"], prompts.width)
-    hashes, matches = rows["image_hash"].filter(usable), min(matches, len(units))
+    keys, matches = rows.select(["cell", "image_hash"]).filter(usable), min(matches, len(units))
     if not matches:
         return
     for start in range(0, len(positions), _PROMPTS_AT_ONCE):
@@ -64,4 +60,5 @@ def _best_in_batch(
         ahead, tied = cosines > last, cosines == last
         places_left = matches - ahead.sum(axis=1, keepdims=True)
         prompt, image = np.nonzero(ahead | (tied & (tied.cumsum(axis=1) <= places_left)))
-        yield pa.record_batch([asking[prompt], hashes.take(image), cosines[prompt, image]], names=_CANDIDATES.names)
+        values = [asking[prompt], *keys.take(image).columns, cosines[prompt, image]]
+        yield pa.record_batch(values, names=_CANDIDATES.names)

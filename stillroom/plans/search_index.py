@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stillroom import schemas
 from stillroom.core import storage
 from stillroom.core.relational import summarize
+from stillroom.core.runtime import save
 from stillroom.operators.clustering import move_centres, nearest_centre
-from stillroom.operators.search import search_images
+from stillroom.operators.search import search_cells
 from stillroom.operators.vocabulary import Vocabulary, usable_rows
 from stillroom.sources.parquet import read_partitions, write_manifest, write_partitions
 
 MAX_CELLS = 2048
 
+_FAR_MATCHES_ALLOWED = 0.1
 _ENTRIES = schemas.columns(image_hash=schemas.TEXT, embedding=schemas.VECTOR, cell=schemas.LONG)
 _CELLS = schemas.columns(cell=schemas.LONG, images=schemas.LONG, centre=schemas.VECTOR)
 # Floats rarely repeat, so building a dictionary of them only costs time.
@@ -51,20 +53,28 @@ def search_index(
 ) -> DataFrame:
     """Like ``search_images``, but each prompt looks only into the cells whose centres are closest to it.
 
-    It opens ``share`` of the cells, and more until they hold ``at_least`` images. Similarities are exact, and
-    with a share of 1 so is the result.
+    It opens ``share`` of the cells, and more until they hold ``at_least`` images. If many matches then come
+    from the farther half of those, more must lie beyond, and twice as many cells are opened. Embeddings that
+    don't cluster thus cost time rather than recall. Similarities are exact.
     """
     prompts = prompts.scorable()
     cells = spark.read.schema(_CELLS).parquet(storage.join(path, "cells")).toArrow()
     numbers, sizes = cells["cell"].to_numpy(), cells["images"].to_numpy()
     _, centres = usable_rows(cells["centre"].combine_chunks(), prompts.width)
     closest = np.argsort(-prompts.vectors @ centres.T, axis=1)
-    seen_before = sizes[closest].cumsum(axis=1) - sizes[closest]
-    needed = (np.arange(len(cells)) < share * len(cells)) | (seen_before < max(at_least, matches))
-    opened = np.zeros((len(prompts), numbers.max(initial=0) + 1), bool)
-    np.put_along_axis(opened, numbers[closest], needed, axis=1)
-    entries = _entries(spark, path, {str(cell) for cell in np.flatnonzero(opened.any(axis=0))})
-    return search_images(entries, prompts, matches, opened)
+    ranks = np.full((len(prompts), numbers.max(initial=0) + 1), np.inf)
+    np.put_along_axis(ranks, numbers[closest], np.arange(len(cells)), axis=1)
+    enough = (sizes[closest].cumsum(axis=1) < max(at_least, matches)).sum(axis=1) + 1
+    depths = np.maximum(enough, share * len(cells))
+    while True:
+        opened = ranks < depths[:, None]
+        entries = _entries(spark, path, {str(cell) for cell in np.flatnonzero(opened.any(axis=0))})
+        found = save(search_cells(entries, prompts, opened, matches))
+        positions, homes = (column.to_numpy() for column in found.select("position", "cell").toArrow().columns)
+        far = (depths[positions] < len(cells)) & (ranks[positions, homes] >= depths[positions] / 2)
+        if far.sum() <= _FAR_MATCHES_ALLOWED * len(far):
+            return found.drop("position", "cell")
+        depths = 2 * depths
 
 
 def _entries(spark: SparkSession, path: str, cells: set[str] | None = None) -> DataFrame:

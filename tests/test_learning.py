@@ -131,9 +131,26 @@ def test_a_search_reads_only_some_cells_and_is_exact_when_it_reads_all(spark, ta
     images, (prompts,) = vectors.embeddings(spark, tables), vectors.vocabularies(spark, tables, "search")
     one = prompts.where(np.arange(len(prompts)) == 0)
     build_index(images, str(tmp_path), 64)
-    everything = search_index(spark, str(tmp_path), one, share=1)
-    assert sorted(everything.collect()) == sorted(search.search_images(images, one).collect())
-    assert len(search_index(spark, str(tmp_path), one, at_least=10).inputFiles()) < len(everything.inputFiles())
+    exact = sorted(search.search_images(images, one).collect())
+    assert sorted(search_index(spark, str(tmp_path), one, share=1).collect()) == exact
+    cells = spark.read.parquet(str(tmp_path / "cells")).collect()
+    farthest = min(cells, key=lambda row: one.vectors[0] @ row.centre).cell
+    for part in (tmp_path / "entries" / f"cell={farthest}").glob("part-*"):
+        part.write_bytes(b"damaged on purpose, so that reading it would fail")
+    assert search_index(spark, str(tmp_path), one, at_least=10).count() == 10
+
+
+def test_the_index_keeps_its_recall_on_embeddings_without_clusters(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    noise = rng.normal(size=(8000, 64)).astype(np.float32)
+    images = spark.createDataFrame(pa.table({"image_hash": map(str, range(8000)), "embedding": list(noise)}))
+    prompts = Vocabulary.of(["prompt"] * 30, rng.normal(size=(30, 64)))
+    build_index(images, str(tmp_path), 64)
+    exact, found = (
+        set(result.select("label_id", "image_hash").collect())
+        for result in (search.search_images(images, prompts), search_index(spark, str(tmp_path), prompts))
+    )
+    assert len(exact & found) >= 0.88 * len(exact)
 
 
 def test_a_large_vocabulary_is_scored_in_slices(spark):
