@@ -72,7 +72,7 @@ def lookup_summary(
     """
     if is_small(rows):
         return rows.join(summary, list(keys), how)
-    limit = tuning(rows.sparkSession, "stillroom.broadcastRows")
+    limit = tuning(rows.sparkSession, "broadcastRows")
     head = summary.limit(limit + 1).toArrow()
     if head.num_rows > limit:
         return lookup(rows, summary, keys, spread_by, how)
@@ -87,7 +87,7 @@ def _slices_per_key(rows: DataFrame, keys: list[str]) -> str | None:
     """
     digest = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
     heaviest = rows.selectExpr(f"approx_top_k({digest}, {MAX_HOT_KEYS}, {8 * MAX_HOT_KEYS})").collect()[0][0]
-    per_slice = tuning(rows.sparkSession, "stillroom.rowsPerSlice")
+    per_slice = tuning(rows.sparkSession, "rowsPerSlice")
     hot = {f"{key}L": min(math.ceil(count / per_slice), MAX_SLICES) for key, count in heaviest if count > per_slice}
     entries = ", ".join(f"{key}, {slices}" for key, slices in hot.items())
     return f"if({digest} IN ({', '.join(hot)}), map({entries})[{digest}], 1)" if hot else None

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.core import storage
 
-# Session settings with their defaults. They choose between plans and never change a result.
+# The session settings spark.stillroom.<name>, with their defaults. They choose between plans and never change a result.
 TUNING = {
-    "stillroom.smallInputBytes": 8 << 20,
-    "stillroom.rowsPerSlice": 20_000,
-    "stillroom.broadcastRows": 100_000,
-    "stillroom.linksPerTask": 1_000_000,
-    "stillroom.listedPerTask": 100_000,
-    "stillroom.bytesPerTask": 32 << 20,
+    "smallInputBytes": 8 << 20,
+    "rowsPerSlice": 20_000,
+    "broadcastRows": 100_000,
+    "linksPerTask": 100_000,
+    "listedPerTask": 100_000,
+    "bytesPerTask": 32 << 20,
 }
 
 _contexts_with_package = weakref.WeakSet()
@@ -31,7 +31,7 @@ _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 def tuning(spark: SparkSession, name: str) -> int:
     """The session's value for one of the ``TUNING`` settings."""
-    return int(spark.conf.get(name, str(TUNING[name])))
+    return int(spark.conf.get(f"spark.stillroom.{name}", str(TUNING[name])))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -116,7 +116,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def is_small(df: DataFrame) -> bool:
     """Whether one task could hold all of ``df``, so that skew can't hurt."""
-    return estimated_bytes(df) <= tuning(df.sparkSession, "stillroom.smallInputBytes")
+    return estimated_bytes(df) <= tuning(df.sparkSession, "smallInputBytes")
 
 
 def task_count(spark: SparkSession) -> int:
@@ -128,4 +128,4 @@ def use_all_cores(df: DataFrame) -> DataFrame:
     """Deal out an input that is too small to give every core a split. Larger inputs stay unshuffled."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if estimated_bytes(df) <= cores * tuning(spark, "stillroom.bytesPerTask") else df
+    return df.repartition(cores) if estimated_bytes(df) <= cores * tuning(spark, "bytesPerTask") else df

@@ -44,6 +44,12 @@ def is_file(path: str) -> bool:
     return system.get_file_info(location).is_file
 
 
+def modified_ns(path: str) -> int | None:
+    """When a file was last written, by the storage's own clock, or ``None`` if it isn't there."""
+    system, location = _locate(path)
+    return system.get_file_info(location).mtime_ns
+
+
 def is_link(path: str) -> bool:
     """Whether the path is a symbolic link. A walk that followed linked folders might never end."""
     system, location = _locate(path)

@@ -4,6 +4,7 @@ import ctypes
 import ctypes.util
 import functools
 import heapq
+import logging
 import struct
 
 import numpy as np
@@ -107,6 +108,7 @@ def can_decode() -> bool:
 def _libwebp() -> ctypes.CDLL | None:
     name = ctypes.util.find_library("webp")
     if name is None:
+        logging.getLogger(__name__).warning("libwebp is not installed, so WEBP files count as unreadable")
         return None
     library = ctypes.CDLL(name)
     library.WebPDecodeBGRInto.restype = ctypes.c_void_p

@@ -39,7 +39,9 @@ def decode_images(files: DataFrame, timed_as: str | None = None) -> DataFrame:
     ship_package(files.sparkSession)
     from_webp = F.arrow_udf(_decode_webp, jvm.DECODED)(F.expr(f"if({_IS_WEBP}, content, NULL)"))
     decoded = files.withColumn("_image", F.coalesce(F.expr(f"{jvm.DECODE}(content, {_JDK_FORMAT})"), from_webp))
-    fields = {name: f"_image.{name}" for name in (*IMAGE, "lossless")} | ({timed_as: "_image.ms"} if timed_as else {})
+    fields = {name: f"_image.{name}" for name in (*IMAGE, "lossless")}
+    if timed_as:
+        fields[timed_as] = "_image.ms"
     return derive(decoded, **fields).drop("content", "_image")
 
 
@@ -64,9 +66,9 @@ def encode_images(
         encoded = derive(checked, _file=f"{jvm.ENCODE}(pixels, width, height, _space, '{output_format}', {level})")
         encoded = derive(encoded, content="_file.content", _ms="_file.ms")
     described = {"file_size_bytes": "bigint(length(content))", "image_hash": content_hash("content")}
-    return derive(encoded, **described, **({timed_as: "_ms"} if timed_as else {})).drop(
-        "pixels", "_space", "_file", "_ms"
-    )
+    if timed_as:
+        described[timed_as] = "_ms"
+    return derive(encoded, **described).drop("pixels", "_space", "_file", "_ms")
 
 
 def _decode_webp(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     finished = []
     while True:
         edges = save_if_large(edges.distinct())
-        tasks = edges.count() // tuning(edges.sparkSession, "stillroom.linksPerTask") + 1
+        tasks = edges.count() // tuning(edges.sparkSession, "linksPerTask") + 1
         # Each task first solves a bounded share by itself. Ranges keep small stars together and cut large ones.
         stars = save(edges.repartitionByRange(tasks, "root", "node").mapInArrow(_local_stars, _EDGES))
         if tasks == 1:

@@ -55,22 +55,16 @@ def tune_thresholds(images: DataFrame, vocabulary: Vocabulary, rule: ScoringRule
     Examples are first reduced to a histogram per label, so trying all 99 thresholds costs nothing more.
     """
     vocabulary = vocabulary.scorable()
-    texts = sql.texts(vocabulary.labels)
-    # The greatest percentage that the probability reaches, decided by the same comparison as in tagging.
-    nearest = "int(entry.probability * 100 + 0.5)"
-    reached = f"{nearest} - int(entry.probability < {nearest} / 100)"
-    candidates = scores.top_entries("cosines", ScoringRule(rule.top_k, 0.01, rule.scale))
-    events = _examples(images, vocabulary).selectExpr(f"""inline(array_append(
-        transform({candidates}, entry -> named_struct(
-            'label', {texts}[entry.position], 'scored', entry.position, 'reached', {reached},
-            'correct', {texts}[entry.position] = reviewed_label)),
-        named_struct('label', reviewed_label, 'scored', -1, 'reached', 0, 'correct', true)))""")
-    histogram = summarize(events, events.columns, "count(*) AS examples")
-    trials = images.sparkSession.sql(f"SELECT posexplode({texts}) AS (position, label)")
-    trials = derive(trials.join(histogram, "label", "left"), pct="explode(sequence(1, 99))")
-    positives, tagged = "sum(if(scored = -1, examples, 0))", "scored = position AND reached >= pct"
-    f1 = f"try_divide(2 * sum(if({tagged} AND correct, examples, 0)), {positives} + sum(if({tagged}, examples, 0)))"
-    curves = summarize(trials, ["label", "position", "pct"], f"{positives} AS positives", f"coalesce({f1}, 0D) AS f1")
+    entries = images.sparkSession.sql(f"SELECT posexplode({sql.texts(vocabulary.labels)}) AS (position, label)")
+    histogram = _score_histogram(_examples(images, vocabulary), vocabulary, rule)
+    passes = "scored = position AND reached >= pct"
+    curves = summarize(
+        derive(entries.join(histogram, "label", "left"), pct="explode(sequence(1, 99))"),
+        ["label", "position", "pct"],
+        "sum(if(scored = -1, examples, 0)) AS positives",
+        f"sum(if({passes}, examples, 0)) AS tagged",
+        f"sum(if({passes} AND correct, examples, 0)) AS hits",
+    ).selectExpr("*", "2 * hits / greatest(positives + tagged, 1) AS f1")
     return summarize(
         curves,
         [f"{sql.integers(vocabulary.ids)}[position] AS label_id", "label", "positives"],
@@ -122,6 +116,7 @@ def train_classifier(examples: DataFrame, vocabulary: Vocabulary) -> tuple[Vocab
     sums = np.bincount(totals["element"], totals["total"], len(labels) * width).reshape(-1, width)
     centres = Vocabulary.of(labels, sums).where(sums.any(axis=1))
     if not centres and not measured.where("norm = 0").isEmpty():
+        # There were examples, but none had a direction, so all labels are equally likely.
         centres = Vocabulary.of(labels, sums)
     scale = fit_softmax_scale(examples, centres, highest=ScoringRule.scale, precision=0.2).best_scale
     return centres, ScoringRule(scale=scale) if scale else ScoringRule()
@@ -145,6 +140,23 @@ def _examples(images: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_cosines(reviewed.selectExpr("reviewed_label", "embedding"), cosines=vocabulary)
 
 
+def _score_histogram(examples: DataFrame, vocabulary: Vocabulary, rule: ScoringRule) -> DataFrame:
+    """Counts by the position of a ``scored`` entry, the percentage it ``reached`` and whether it was ``correct``.
+
+    Each example is also counted once under its reviewed label at position -1, which gives the positives.
+    """
+    label = f"{sql.texts(vocabulary.labels)}[entry.position]"
+    # Multiplying by 100 may cross a whole number, so the last step uses the same comparison as tagging.
+    nearest = "int(entry.probability * 100 + 0.5)"
+    reached = f"{nearest} - int(entry.probability < {nearest} / 100)"
+    candidates = scores.top_entries("cosines", ScoringRule(rule.top_k, 0.01, rule.scale))
+    events = examples.selectExpr(f"""inline(array_append(
+        transform({candidates}, entry -> named_struct(
+            'label', {label}, 'scored', entry.position, 'reached', {reached}, 'correct', {label} = reviewed_label)),
+        named_struct('label', reviewed_label, 'scored', -1, 'reached', 0, 'correct', true)))""")
+    return summarize(events, events.columns, "count(*) AS examples")
+
+
 def _losses(examples: DataFrame, vocabulary: Vocabulary, scales: list[float]) -> dict[float, Row]:
     """The mean loss and its slope at each scale, from one partial sum per Arrow batch."""
     ship_package(examples.sparkSession)

@@ -29,7 +29,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     next pass deals those out again, so one huge subtree is still listed by many tasks.
     """
     ship_package(spark)
-    budget, listing = tuning(spark, "stillroom.listedPerTask"), temporary_folder(spark, "listing")
+    budget, listing = tuning(spark, "listedPerTask"), temporary_folder(spark, "listing")
     folders = spark.range(1, numPartitions=1).selectExpr(f"{sql.text(storage.qualify(spark, root))} AS path")
     for depth in count():
         entries = storage.join(listing, f"pass={depth}")
@@ -53,7 +53,7 @@ def read_contents(files: DataFrame, path: str = "path") -> DataFrame:
 def deal_out(listing: DataFrame) -> DataFrame:
     """Spread a listing so that each task gets a similar, bounded number of bytes to read."""
     spark = listing.sparkSession
-    tasks = listing.selectExpr("coalesce(sum(length), 0)").first()[0] // tuning(spark, "stillroom.bytesPerTask")
+    tasks = listing.selectExpr("coalesce(sum(length), 0)").first()[0] // tuning(spark, "bytesPerTask")
     return listing.repartition(max(spark.sparkContext.defaultParallelism, tasks))
 
 

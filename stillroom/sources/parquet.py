@@ -121,10 +121,10 @@ def mark_complete(spark: SparkSession, path: str, runs: Partitions) -> None:
             storage.write_file(storage.join(folder, _COMPLETE), b"")
 
 
-def complete_runs(spark: SparkSession, path: str, among: Partitions) -> set[str | None]:
-    """Those of the given runs that ``mark_complete`` has marked."""
-    folders = partition_folders(spark, path)
-    return {run for run in among if run in folders and storage.exists(storage.join(folders[run], _COMPLETE))}
+def completion_times(spark: SparkSession, path: str, runs: Partitions) -> dict[str | None, int | None]:
+    """When ``mark_complete`` marked each of these runs; ``None`` if it hasn't."""
+    marks = {run: storage.join(folder, _COMPLETE) for run, folder in partition_folders(spark, path).items()}
+    return {run: storage.modified_ns(marks[run]) if run in marks else None for run in runs}
 
 
 @temporary_tables()

@@ -9,12 +9,12 @@ from tests import odd_tables as odd
 
 # Makes tiny tables take the plans meant for huge ones: sliced joins, several passes, no broadcast.
 AS_IF_LARGE = {
-    "stillroom.smallInputBytes": "0",
-    "stillroom.rowsPerSlice": "4",
-    "stillroom.broadcastRows": "20",
-    "stillroom.linksPerTask": "60",
-    "stillroom.listedPerTask": "3",
-    "stillroom.bytesPerTask": "1000",
+    "spark.stillroom.smallInputBytes": "0",
+    "spark.stillroom.rowsPerSlice": "4",
+    "spark.stillroom.broadcastRows": "20",
+    "spark.stillroom.linksPerTask": "60",
+    "spark.stillroom.listedPerTask": "3",
+    "spark.stillroom.bytesPerTask": "1000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }

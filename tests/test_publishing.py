@@ -54,7 +54,7 @@ def test_any_run_id_survives_and_the_audits_accept_the_result(spark, tmp_path):
     root, runs = str(tmp_path), [*RUN_IDS, "..", "~x", "a b:c", "資" * 64]
     publish.version_dataset(spark, manifest(spark, *((run, "a", "h", "ok") for run in runs)), root)
     records = read_record_files(spark, publish.lineage_path(root))
-    assert recorded_runs(spark, publish.lineage_path(root)) == set(runs)
+    assert set(recorded_runs(spark, publish.lineage_path(root))) == set(runs)
     assert sorted(row.run_id for row in lineage.compare_runs(records).collect()) == sorted(runs)
     assert lineage.reconcile_lineage(publish.read_version(spark, root), records).collect() == []
     assert [publish.read_version(spark, root, run).first().run_id for run in runs] == runs
