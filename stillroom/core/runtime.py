@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 from pathlib import Path
 
@@ -20,11 +20,13 @@ TUNING = {
     "smallInputBytes": 8 << 20,
     "rowsPerSlice": 20_000,
     "broadcastRows": 100_000,
-    "linksPerTask": 100_000,
     "listedPerTask": 100_000,
     "bytesPerTask": 32 << 20,
 }
 
+_UNKNOWN_SIZE = 2**63 - 1
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _contexts_with_package = weakref.WeakSet()
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
@@ -62,9 +64,19 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
 
 def save(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor."""
-    path = temporary_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _save_at(df, temporary_folder(df.sparkSession, "table"))
+
+
+def _save_at(df: DataFrame, path: str) -> DataFrame:
+    """Nothing can need the shuffle files behind a written table, so they are released at once."""
+    spark = df.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def save_if_large(df: DataFrame) -> DataFrame:
@@ -85,6 +97,18 @@ def temporary_tables() -> Iterator[None]:
             storage.remove_folder(path)
 
 
+def saves_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For an operator of many saved steps: save its result too, and remove the steps."""
+
+    @functools.wraps(operator)
+    def run(df: DataFrame, /, *arguments, **options) -> DataFrame:
+        path = temporary_folder(df.sparkSession, "table")
+        with temporary_tables():
+            return _save_at(operator(df, *arguments, **options), path)
+
+    return run
+
+
 def share_archive(spark: SparkSession, name: str, members: dict[str, bytes]) -> str:
     """Write a zip archive to the shared folder and return its path."""
     buffer = io.BytesIO()
@@ -108,10 +132,11 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(context)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size of the files and other sources that ``df`` reads. Finding it runs no job."""
+def estimated_bytes(df: DataFrame, unknown: int = _UNKNOWN_SIZE) -> int:
+    """The size of the sources that ``df`` reads, with ``unknown`` for one that has none. Finding it runs no job."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+    sizes = (int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+    return sum(size if size < _UNKNOWN_SIZE else unknown for size in sizes)
 
 
 def is_small(df: DataFrame) -> bool:

@@ -20,6 +20,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """The path for one of Spark's readers, which would otherwise treat it as a pattern."""
+    return path.translate({ord(symbol): "\\" + symbol for symbol in "\\*?[]{}"})
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The path as Spark understands it, so that tasks outside the JVM find the same place."""
     uri, default = _URI.fullmatch(path), spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
@@ -72,6 +77,13 @@ def read_file(path: str) -> bytes | None:
         return None
 
 
+def read_range(path: str, offset: int, length: int) -> bytes:
+    """Part of a file; fewer bytes if the file ends first."""
+    system, location = _locate(path)
+    with system.open_input_file(location) as file:
+        return file.read_at(max(0, min(length, file.size() - offset)), offset)
+
+
 def write_file(path: str, content: bytes) -> None:
     """Write a file so that its name never shows partial content.
 

@@ -1,17 +1,12 @@
 """Registers the JDK's image codecs as SQL functions.
 
 Spark's ``image`` source uses the same codecs, but only on files that it lists itself, and it can't write.
-The adapter in ``Codecs.java`` applies them to binary columns. It is compiled on first use by the compiler
-that ships with Spark, so there is nothing to build or install.
+The adapter in ``Codecs.java`` applies them to binary columns.
 """
 
-import weakref
-from importlib import resources
-
 from pyspark.sql import SparkSession
 
-from stillroom.core.runtime import share_archive
-from stillroom.functions import sql
+from stillroom.core.jvm import JavaFunctions
 from stillroom.schemas import BINARY, BOOLEAN, DOUBLE, INT, columns
 
 DECODE = "stillroom_decode"
@@ -20,27 +15,13 @@ ENCODE = "stillroom_encode"
 DECODED = columns(width=INT, height=INT, pixels=BINARY, lossless=BOOLEAN, ms=DOUBLE)
 ENCODED = columns(content=BINARY, ms=DOUBLE)
 
-_FUNCTIONS = {DECODE: ("stillroom.Codecs$Decode", DECODED), ENCODE: ("stillroom.Codecs$Encode", ENCODED)}
-_jar_of_context = weakref.WeakKeyDictionary()
-_sessions_with_codecs = weakref.WeakSet()
+_CODECS = JavaFunctions(
+    __package__,
+    "Codecs.java",
+    {DECODE: ("stillroom.Codecs$Decode", DECODED), ENCODE: ("stillroom.Codecs$Encode", ENCODED)},
+)
 
 
 def register_codecs(spark: SparkSession) -> None:
     """Make ``DECODE`` and ``ENCODE`` callable in this session."""
-    if spark in _sessions_with_codecs:
-        return
-    context, session = spark.sparkContext, spark._jsparkSession
-    if context not in _jar_of_context:
-        _jar_of_context[context] = share_archive(spark, "codecs.jar", _compile(spark))
-    spark.sql(f"ADD JAR {sql.text(_jar_of_context[context])}")
-    loader = session.sharedState().jarClassLoader()
-    parse_type = getattr(spark._jvm, "org.apache.spark.sql.types.DataType").fromJson
-    for name, (class_name, result) in _FUNCTIONS.items():
-        session.udf().register(name, loader.loadClass(class_name).newInstance(), parse_type(result.json()))
-    _sessions_with_codecs.add(spark)
-
-
-def _compile(spark: SparkSession) -> dict[str, bytes]:
-    compiler = getattr(spark._jvm, "org.codehaus.janino.SimpleCompiler")()
-    compiler.cook(resources.files(__package__).joinpath("Codecs.java").read_text(encoding="utf-8"))
-    return {name.replace(".", "/") + ".class": bytes(code) for name, code in compiler.getBytecodes().items()}
+    _CODECS.register(spark)

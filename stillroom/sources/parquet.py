@@ -44,7 +44,7 @@ def write_manifest(manifest: DataFrame, path: str) -> DataFrame:
     if earlier and earlier & {unquote(posixpath.basename(source)) for source in manifest.inputFiles()}:
         manifest = save(manifest)
     manifest.write.parquet(path, mode="overwrite")
-    return spark.read.schema(manifest.schema).parquet(_unglobbed(path))
+    return spark.read.schema(manifest.schema).parquet(storage.literal(path))
 
 
 def write_partitions(
@@ -83,13 +83,13 @@ def read_partitions(
     """
     path = storage.qualify(spark, path)
     stored = partition_folders(spark, path, by[0])
-    folders = [_unglobbed(folder) for value, folder in stored.items() if only is None or value in only]
+    folders = [storage.literal(folder) for value, folder in stored.items() if only is None or value in only]
     if schema is None:
         schema = spark.read.option("mergeSchema", True).option("recursiveFileLookup", True).parquet(*folders).schema
     schema = schemas.columns(schema, **dict.fromkeys(by, schemas.TEXT))
     if not folders:
         return empty_table(spark, schema)
-    roots = [_unglobbed(path)] if len(folders) == len(stored) else folders
+    roots = [storage.literal(path)] if len(folders) == len(stored) else folders
     rows = spark.read.load(roots, format, schema, basePath=path, **options)
     return derive(rows, **{name: f"if({name} = '{_EMPTY_FOLDER}', '', {name})" for name in by})
 
@@ -143,7 +143,7 @@ def upsert(
 
     def finish_swap() -> None:
         if storage.read_file(state) == b"saved":
-            write_partitions(spark.read.schema(schema).parquet(_unglobbed(pending)), path, [by])
+            write_partitions(spark.read.schema(schema).parquet(storage.literal(pending)), path, [by])
             storage.write_file(state, b"swapped")
 
     finish_swap()
@@ -156,8 +156,3 @@ def upsert(
     merge(touched, placed).write.parquet(pending, mode="overwrite")
     storage.write_file(state, b"saved")
     finish_swap()
-
-
-def _unglobbed(path: str) -> str:
-    """Spark's readers treat a path as a pattern."""
-    return path.translate({ord(symbol): "\\" + symbol for symbol in "\\*?[]{}"})
