@@ -1,39 +1,29 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
 import functools
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stillroom import schemas
 from stillroom.core.relational import lookup, summarize
-from stillroom.core.runtime import save, save_if_large, ship_package, tuning
-
-_EDGES = schemas.columns(node=schemas.TEXT, root=schemas.TEXT)
+from stillroom.core.runtime import save
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links (a, b) between texts to (node, root), where the root is the smallest text of the component.
+    """From links (a, b) between values of any ordered type to (node, root), the smallest value of its component.
 
     Roots get no row of their own. The number of passes grows with the logarithm of the longest chain,
     finished components drop out on the way, and no step gathers a node's neighbours in one task.
     """
-    ship_package(links.sparkSession)
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     finished = []
     while True:
-        edges = save_if_large(edges.distinct())
-        tasks = edges.count() // tuning(edges.sparkSession, "linksPerTask") + 1
-        # Each task first solves a bounded share by itself. Ranges keep small stars together and cut large ones.
-        stars = save(edges.repartitionByRange(tasks, "root", "node").mapInArrow(_local_stars, _EDGES))
-        if tasks == 1:
-            return functools.reduce(DataFrame.unionByName, finished, stars)
-        marked = save(lookup(stars, _unfinished_roots(stars), ["root"], "node"))
-        finished.append(marked.where("unfinished IS NULL").drop("unfinished"))
-        edges = _small_star(save(_large_star(marked.where("unfinished"))))
+        edges = save(edges.distinct())
+        marked = save(lookup(edges, _unfinished_roots(edges), ["root"], "node"))
+        finished.append(marked.where("unfinished IS NULL").select("node", "root"))
+        unfinished = marked.where("unfinished")
+        if unfinished.isEmpty():
+            return functools.reduce(DataFrame.unionByName, finished)
+        edges = _small_star(save(_large_star(unfinished)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -55,19 +45,3 @@ def _unfinished_roots(edges: DataFrame) -> DataFrame:
     shared = summarize(ends, ["node"], "bool_or(points) AND count(*) > 1 AS unfinished").where("unfinished")
     touched = lookup(edges, shared, ["node"], "root", "inner")
     return touched.selectExpr("explode(array(node, root)) AS root", "unfinished").distinct()
-
-
-def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (share := list(batches)):
-        return
-    ends = pa.chunked_array([batch[side] for side in _EDGES.names for batch in share])
-    texts = ends.unique().sort()
-    nodes, others = pc.index_in(ends, texts).to_numpy().reshape(2, -1)
-    roots = np.arange(len(texts))
-    while (roots[nodes] != roots[others]).any():
-        smaller, greater = np.sort([roots[nodes], roots[others]], axis=0)
-        np.minimum.at(roots, greater, smaller)
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    moved = np.flatnonzero(roots != np.arange(len(texts)))
-    yield pa.record_batch([texts.take(moved), texts.take(roots[moved])], names=_EDGES.names)

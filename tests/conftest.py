@@ -12,7 +12,6 @@ AS_IF_LARGE = {
     "spark.stillroom.smallInputBytes": "0",
     "spark.stillroom.rowsPerSlice": "4",
     "spark.stillroom.broadcastRows": "20",
-    "spark.stillroom.linksPerTask": "60",
     "spark.stillroom.listedPerTask": "3",
     "spark.stillroom.bytesPerTask": "1000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
