@@ -1,7 +1,7 @@
 """Comparing results, and building small inputs."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from types import ModuleType
 
@@ -28,9 +28,9 @@ def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
+def run_sql(folder: str, statement: str, tables: Iterable[str] = TABLES) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection.execute(statement)
 
@@ -44,9 +44,11 @@ def stated_queries(queries: ModuleType, statements: ModuleType) -> dict[str, tup
     }
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str, unstated: tuple[str, ...] = ()) -> None:
+def assert_matches_sql(
+    result: DataFrame, folder: str, statement: str, unstated: tuple[str, ...] = (), tables: Iterable[str] = TABLES
+) -> None:
     """The same columns in the same order, and the same rows in any order."""
-    expected = run_sql(folder, statement)
+    expected = run_sql(folder, statement, tables)
     actual = result.drop(*unstated).toArrow()
     assert actual.column_names == [column[0] for column in expected.description]
     assert_same_rows([tuple(row.values()) for row in actual.to_pylist()], expected.fetchall())
