@@ -7,10 +7,11 @@ The adapter in ``Codecs.java`` applies them to binary columns.
 from pyspark.sql import SparkSession
 
 from stillroom.core.jvm import JavaFunctions
-from stillroom.schemas import BINARY, BOOLEAN, DOUBLE, INT, columns
+from stillroom.schemas import BINARY, BOOLEAN, DOUBLE, INT, LONG, columns
 
 DECODE = "stillroom_decode"
 ENCODE = "stillroom_encode"
+MEASURE = "stillroom_measure"
 
 DECODED = columns(width=INT, height=INT, pixels=BINARY, lossless=BOOLEAN, ms=DOUBLE)
 ENCODED = columns(content=BINARY, ms=DOUBLE)
@@ -18,7 +19,11 @@ ENCODED = columns(content=BINARY, ms=DOUBLE)
 _CODECS = JavaFunctions(
     __package__,
     "Codecs.java",
-    {DECODE: ("stillroom.Codecs$Decode", DECODED), ENCODE: ("stillroom.Codecs$Encode", ENCODED)},
+    {
+        DECODE: ("stillroom.Codecs$Decode", DECODED),
+        ENCODE: ("stillroom.Codecs$Encode", ENCODED),
+        MEASURE: ("stillroom.Codecs$Measure", LONG),
+    },
 )
 
 

@@ -4,7 +4,6 @@ import ctypes
 import ctypes.util
 import functools
 import heapq
-import logging
 import struct
 
 import numpy as np
@@ -80,10 +79,12 @@ def _reversed(code: int, length: int) -> int:
 
 
 def decode(content: bytes) -> np.ndarray | None:
-    """The picture, or ``None`` if the file is damaged or this machine has no libwebp."""
+    """The picture, or ``None`` if the file is damaged. Without libwebp that can't be told, so this raises an error."""
+    if not can_decode():
+        raise RuntimeError("Reading WEBP files needs libwebp on every executor")
     library, width, height = _libwebp(), ctypes.c_int(), ctypes.c_int()
     size = ctypes.c_size_t(len(content))
-    if not library or not library.WebPGetInfo(content, size, ctypes.byref(width), ctypes.byref(height)):
+    if not library.WebPGetInfo(content, size, ctypes.byref(width), ctypes.byref(height)):
         return None
     picture = np.empty((height.value, width.value, 3), np.uint8)
     target = ctypes.c_void_p(picture.ctypes.data), ctypes.c_size_t(picture.size), 3 * width.value
@@ -108,7 +109,6 @@ def can_decode() -> bool:
 def _libwebp() -> ctypes.CDLL | None:
     name = ctypes.util.find_library("webp")
     if name is None:
-        logging.getLogger(__name__).warning("libwebp is not installed, so WEBP files count as unreadable")
         return None
     library = ctypes.CDLL(name)
     library.WebPDecodeBGRInto.restype = ctypes.c_void_p

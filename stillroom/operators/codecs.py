@@ -13,7 +13,7 @@ from stillroom.core.relational import derive
 from stillroom.core.runtime import ship_package
 from stillroom.functions import sql
 from stillroom.functions.runs import content_hash
-from stillroom.imaging import color, jvm, webp
+from stillroom.imaging import color, exif, jvm, webp
 from stillroom.operators.pixels import IMAGE, as_picture
 from stillroom.settings import check_output_format
 
@@ -27,22 +27,37 @@ _IS_WEBP = "startswith(content, binary('RIFF')) AND substr(content, 9, 4) = bina
 
 _MAX_SIDE = {"JPEG": 65500, "PNG": 2**31 - 1, "WEBP": webp.MAX_SIDE}
 _PNG_COMPRESSION = 6
+_WEBP_PIXELS_PER_BYTE = 8
+_TURNED = schemas.columns(orientation=schemas.INT, width=schemas.INT, height=schemas.INT, pixels=schemas.BINARY)
 _ENCODED = schemas.columns(content=schemas.BINARY, _ms=schemas.DOUBLE)
 
 
-def decode_images(files: DataFrame, timed_as: str | None = None) -> DataFrame:
+def decode_images(files: DataFrame, timed_as: str | None = None, upright: bool = False) -> DataFrame:
     """Replace ``content`` by ``width``, ``height``, ``pixels`` and ``lossless``, all null for an unreadable file.
 
-    The bytes decide the format, not the name. Grey is repeated, palettes are expanded and alpha is dropped.
+    The bytes decide the format, not the name. Grey is repeated, palettes are expanded, and alpha and colour
+    profiles are dropped. A whole picture that doesn't fit into memory fails the job with its path. With
+    ``upright``, pictures are turned by their Exif ``orientation``, which is added as a column.
     """
     jvm.register_codecs(files.sparkSession)
     ship_package(files.sparkSession)
+    if upright:
+        files = files.withColumn("orientation", F.arrow_udf(_orientations, schemas.INT)("content"))
+    path = next((name for name in ("path", "processed_path", "source_path") if name in files.columns), "'in a row'")
+    from_jdk = F.expr(f"{jvm.DECODE}(content, {_JDK_FORMAT}, {path})")
     from_webp = F.arrow_udf(_decode_webp, jvm.DECODED)(F.expr(f"if({_IS_WEBP}, content, NULL)"))
-    decoded = files.withColumn("_image", F.coalesce(F.expr(f"{jvm.DECODE}(content, {_JDK_FORMAT})"), from_webp))
     fields = {name: f"_image.{name}" for name in (*IMAGE, "lossless")}
     if timed_as:
         fields[timed_as] = "_image.ms"
-    return derive(decoded, **fields).drop("content", "_image")
+    decoded = derive(files.withColumn("_image", F.coalesce(from_jdk, from_webp)), **fields).drop("content", "_image")
+    return map_rows(decoded, _turn_upright, _TURNED.names, _TURNED) if upright else decoded
+
+
+def with_pixel_counts(files: DataFrame) -> DataFrame:
+    """Add the ``pixel_count`` that each file's header claims, as an estimate of the work it will take."""
+    jvm.register_codecs(files.sparkSession)
+    guess = f"if({_IS_WEBP}, {_WEBP_PIXELS_PER_BYTE}L * length(content), 0)"
+    return derive(files, pixel_count=f"{jvm.MEASURE}(content, {_JDK_FORMAT}) + {guess}")
 
 
 def encode_images(
@@ -51,13 +66,21 @@ def encode_images(
     """Replace ``pixels`` by a file's ``content``, ``file_size_bytes`` and ``image_hash``.
 
     Files hold true colours: the pixels are read as BGR unless a ``colorspace`` column says ``RGB`` or
-    ``GRAY``. A row gets nulls if its bytes don't match its sides or the format can't hold its size.
+    ``GRAY``. A row whose bytes don't match its sides gets nulls. A sound image with a side that the format can't
+    hold keeps its sides, and has an ``encode_error`` in place of a file.
     """
     check_output_format(output_format, quality)
     space = "coalesce(colorspace, 'BGR')" if "colorspace" in images.columns else "'BGR'"
-    writable = f"""width > 0 AND height > 0 AND greatest(width, height) <= {_MAX_SIDE[output_format]}
-        AND length(pixels) = if({space} = 'GRAY', 1D, 3D) * width * height"""
-    checked = derive(images, **{name: f"if({writable}, {name}, NULL)" for name in IMAGE}, _space=space)
+    sound = f"width > 0 AND height > 0 AND length(pixels) = if({space} = 'GRAY', 1D, 3D) * width * height"
+    fits = f"greatest(width, height) <= {_MAX_SIDE[output_format]}"
+    checked = derive(
+        images,
+        width=f"if({sound}, width, NULL)",
+        height=f"if({sound}, height, NULL)",
+        pixels=f"if({sound} AND {fits}, pixels, NULL)",
+        encode_error=f"if({sound} AND NOT {fits}, 'too large for {output_format}', NULL)",
+        _space=space,
+    )
     if output_format == "WEBP":
         encoded = map_rows(checked, _encode_webp, (*IMAGE, "_space"), _ENCODED, drops=["pixels"])
     else:
@@ -71,6 +94,19 @@ def encode_images(
     return derive(encoded, **described).drop("pixels", "_space", "_file", "_ms")
 
 
+def _orientations(contents: pa.Array) -> pa.Array:
+    return pa.array(map(exif.orientation, contents.to_pylist()), pa.int32())
+
+
+def _turn_upright(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for orientation, *image in rows:
+        if (picture := as_picture(*image)) is None:
+            yield None, None, None, None
+        else:
+            turned = exif.turn_upright(picture, orientation)
+            yield orientation, turned.shape[1], turned.shape[0], turned.tobytes()
+
+
 def _decode_webp(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Each picture is returned as soon as it is decoded, since a batch of files may unpack to gigabytes."""
     kind = to_arrow_type(jvm.DECODED)

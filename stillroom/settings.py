@@ -41,7 +41,8 @@ class PixelSettings:
 
     With ``plain_names`` a file is named by its stem alone, so sources with equal stems overwrite each other.
     With ``score_sharpness`` the manifest gets each source's ``quality_score``, blurry ones are tagged so, and
-    the run's lineage gets the average.
+    the run's lineage gets the average. With ``upright`` a picture is first turned by its Exif orientation, and
+    the manifest's original size is the upright one.
     """
 
     denoise_strength: float | None = 10.0
@@ -55,6 +56,7 @@ class PixelSettings:
     plain_names: bool = False
     score_sharpness: bool = False
     denoise_with_opencv: bool = False
+    upright: bool = False
 
     def __post_init__(self):
         check_output_format(self.output_format, self.quality)
@@ -74,7 +76,8 @@ class BatchModel:
     """A model that runs on the executors in mini-batches.
 
     ``load`` is called once per Python worker and returns a function from a list of inputs to as many
-    results. Images arrive as RGB arrays, or as file paths when ``reads_paths`` is set.
+    results. Images arrive as RGB arrays, or as file paths when ``reads_paths`` is set. A tagger that wants the
+    run's vocabulary sets ``labels=()``; its function then gets the vocabulary as the keyword ``labels``.
     """
 
     backend: str
@@ -82,6 +85,7 @@ class BatchModel:
     load: Callable[[], Callable[[list], Sequence]]
     batch_size: int = 4
     reads_paths: bool = False
+    labels: tuple[str, ...] | None = None
 
     def __post_init__(self):
         if self.batch_size < 1:

@@ -55,6 +55,23 @@ def bmp_of(picture: np.ndarray) -> bytes:
     return b"BM" + struct.pack("<IIIIiiHH6I", 54 + len(data), 0, 54, 40, width, height, 1, 24, *[0] * 6) + data
 
 
+def blank_fax(side: int) -> bytes:
+    """A white square as a Group 4 TIFF file, in which a row like the one above it takes one bit."""
+    data = b"\xff" * (side // 8) + b"\x00\x10\x01"
+    tags = {256: side, 257: side, 258: 1, 259: 4, 262: 0, 273: 8 + 2 + 8 * 12 + 4, 278: side, 279: len(data)}
+    entries = b"".join(struct.pack("<HHII", tag, 3, 1, value) for tag, value in tags.items())
+    return b"II*\0" + struct.pack("<IH", 8, len(tags)) + entries + bytes(4) + data
+
+
+def exif(orientation: int, order: str = "<") -> bytes:
+    return (b"II" if order == "<" else b"MM") + struct.pack(order + "HIHHHIHHI", 42, 8, 1, 274, 3, 1, orientation, 0, 0)
+
+
+def with_segment(jpeg: bytes, marker: int, body: bytes) -> bytes:
+    at = 4 + int.from_bytes(jpeg[4:6])
+    return jpeg[:at] + struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body + jpeg[at:]
+
+
 def tiff_of(picture: np.ndarray) -> bytes:
     (height, width), data = picture.shape[:2], picture[..., ::-1].tobytes()
     start = 8 + 2 + 9 * 12 + 4

@@ -107,6 +107,14 @@ def test_processed_paths_differ_and_fit_a_file_name(spark):
     assert plain[:2] == ["/out/x_processed.png"] * 2
 
 
+def test_no_stem_is_cut(spark):
+    stems = ["s" * 206, "s" * 230, "資" * 85, "😀" * 300]
+    found = evaluate(spark, paths.processed_path("p", "/out"), p=[f"/a/{stem}.png" for stem in stems])
+    assert all(stem in path for stem, path in zip(stems[:3], found)) and stems[3] in found[3].replace("/", "")
+    assert all(path.endswith("_processed.jpg") for path in found)
+    assert max(len(name.encode()) for path in found for name in path.split("/")) <= 255
+
+
 def test_tag_lists_parse_exactly_when_python_agrees(spark):
     texts = mutations(odd_tables.TAGS) + [json.dumps(["a\\n" * 50_000] * 3), json.dumps(["x"] * 50_000)]
     parsed = map(strict, texts)
