@@ -22,6 +22,8 @@ TUNING = {
     "broadcastRows": 100_000,
     "listedPerTask": 100_000,
     "bytesPerTask": 32 << 20,
+    "filesPerTask": 2000,
+    "pixelsPerTask": 32_000_000,
 }
 
 _UNKNOWN_SIZE = 2**63 - 1

@@ -2,17 +2,21 @@
 
 import contextlib
 import functools
+import itertools
 import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"([a-zA-Z][a-zA-Z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _RENAMING_SYSTEMS = ("local", "hdfs")
+_PAGE_ENTRIES = 1000
 
 
 def join(folder: str, *names: str) -> str:
@@ -61,10 +65,24 @@ def is_link(path: str) -> bool:
     return system.type_name == "local" and os.path.islink(location)
 
 
-def list_folder(path: str) -> list[fs.FileInfo]:
-    """The entries directly inside a folder; none if it doesn't exist."""
+def list_folder(path: str) -> Iterator[fs.FileInfo]:
+    """The entries directly inside a folder; none if it doesn't exist.
+
+    A mounted folder is read as the entries are consumed. Arrow offers other stores only as one whole listing.
+    """
+    system, location = _locate(path)
+    if system.type_name != "local":
+        yield from system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+    elif os.path.lexists(location):
+        with os.scandir(location) as entries:
+            for page in itertools.batched(entries, _PAGE_ENTRIES):
+                yield from system.get_file_info([entry.path for entry in page])
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """A file for reading at any position."""
     system, location = _locate(path)
-    return system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+    return system.open_input_file(location)
 
 
 def read_file(path: str) -> bytes | None:
@@ -79,8 +97,7 @@ def read_file(path: str) -> bytes | None:
 
 def read_range(path: str, offset: int, length: int) -> bytes:
     """Part of a file; fewer bytes if the file ends first."""
-    system, location = _locate(path)
-    with system.open_input_file(location) as file:
+    with open_file(path) as file:
         return file.read_at(max(0, min(length, file.size() - offset)), offset)
 
 

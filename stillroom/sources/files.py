@@ -1,11 +1,11 @@
 """Folder trees as tables of (path, modified_at, length, content), and tables back to files.
 
 Spark's ``binaryFile`` source gathers the whole listing on one machine, skips hidden and empty files, and
-can't write. Here the executors list, read and write, and none holds more than one folder's entries.
+can't write. Here the executors list, read and write, and a listing flows on in bounded batches.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 
 import pyarrow as pa
 from pyarrow.fs import FileType
@@ -20,6 +20,7 @@ from stillroom.functions import sql
 from stillroom.functions.paths import is_image_file
 
 _ENTRIES = schemas.columns(schemas.FILE_LISTING, unvisited=schemas.BOOLEAN)
+_ENTRIES_PER_BATCH = 10_000
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -51,10 +52,11 @@ def read_contents(files: DataFrame, path: str = "path") -> DataFrame:
 
 
 def deal_out(listing: DataFrame) -> DataFrame:
-    """Spread a listing so that each task gets a similar, bounded number of bytes to read."""
-    spark = listing.sparkSession
-    tasks = listing.selectExpr("coalesce(sum(length), 0)").first()[0] // tuning(spark, "bytesPerTask")
-    return listing.repartition(max(spark.sparkContext.defaultParallelism, tasks))
+    """Spread paths so that each task gets a bounded number of files and, if their ``length`` is known, of bytes."""
+    spark, length = listing.sparkSession, "length" if "length" in listing.columns else "0"
+    files, total = listing.selectExpr("count(*)", f"coalesce(sum({length}), 0)").first()
+    tasks = files // tuning(spark, "filesPerTask"), total // tuning(spark, "bytesPerTask")
+    return listing.repartition(max(spark.sparkContext.defaultParallelism, *tasks))
 
 
 def read_image_files(spark: SparkSession, root: str) -> DataFrame:
@@ -79,17 +81,23 @@ def write_files(files: DataFrame, path: str = "path") -> DataFrame:
 
 
 def _walk(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_ENTRIES)
-    for batch in batches:
-        assigned, found = batch["path"].to_pylist(), []
-        while assigned or (found and budget > 0):
-            folder, files = (assigned or found).pop(), []
-            for entry in storage.list_folder(folder):
-                budget -= 1
-                path = storage.join(folder, entry.base_name)
-                if entry.is_file:
-                    files.append({"path": path, "modified_at": entry.mtime, "length": entry.size, "unvisited": False})
-                elif entry.type == FileType.Directory and not storage.is_link(path):
+    assigned = (path for batch in batches for path in batch["path"].to_pylist())
+    for entries in batched(_entries(assigned, budget), min(budget, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_ENTRIES))
+
+
+def _entries(assigned: Iterator[str], budget: int) -> Iterator[dict]:
+    """Assigned folders are listed to their end. The folders found on the way are visited while the budget lasts."""
+    found = []
+    while folder := next(assigned, None) or (budget > 0 and found and found.pop()):
+        for entry in storage.list_folder(folder):
+            budget -= 1
+            path = storage.join(folder, entry.base_name)
+            if entry.is_file:
+                yield {"path": path, "modified_at": entry.mtime, "length": entry.size, "unvisited": False}
+            elif entry.type == FileType.Directory and not storage.is_link(path):
+                if budget > 0:
                     found.append(path)
-            yield pa.RecordBatch.from_pylist(files, schema)
-        yield pa.RecordBatch.from_pylist([{"path": path, "unvisited": True} for path in found], schema)
+                else:
+                    yield {"path": path, "unvisited": True}
+    yield from ({"path": path, "unvisited": True} for path in found)

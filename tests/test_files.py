@@ -1,11 +1,12 @@
 """Listing, reading and writing real folder trees."""
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from stillroom.core import storage
 from stillroom.plans.stages import require_images, scan_folder
-from stillroom.sources.files import list_files, write_files
+from stillroom.sources.files import _walk, list_files, write_files
 from tests.helpers import keyed
 from tests.pictures import file_table
 
@@ -22,6 +23,13 @@ def test_a_tree_is_listed_whole_over_several_passes(spark, tmp_path, as_if_large
     assert {path: row["length"] for path, row in listed.items()} == {str(tmp_path / n): i for i, n in enumerate(names)}
 
 
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path):
+    for number in range(25):
+        (tmp_path / str(number)).touch()
+    batches = _walk(iter([pa.record_batch({"path": [str(tmp_path)]})]), budget=10)
+    assert list(map(len, batches)) == [10, 10, 5]
+
+
 def test_scanning_a_tree_keeps_hidden_and_empty_images(spark, tmp_path):
     for size, name in enumerate(IMAGES + OTHERS):
         storage.write_file(str(tmp_path / name), bytes(size))
