@@ -11,7 +11,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -61,17 +61,45 @@ class Vocabulary:
         return Vocabulary(*parts, self.vectors[at])
 
 
-def load_vocabularies(label_vectors: DataFrame, names: Sequence[str], width: int) -> list[Vocabulary]:
+@dataclass(frozen=True, eq=False)
+class LargeVocabulary:
+    """More labels than may travel with a task. They stay in their table, and ``top_labels`` scores them in blocks."""
+
+    entries: DataFrame
+    size: int
+    width: int
+
+    def __len__(self) -> int:
+        return self.size
+
+    def blocks(self) -> Iterator[Vocabulary]:
+        """The labels in vocabulary order, at most ``MAX_ENTRIES`` at a time."""
+        rest = self.entries
+        while rows := rest.orderBy("label_id").take(MAX_ENTRIES):
+            yield _from_rows(rows, self.width)
+            rest = self.entries.where(f"label_id > {rows[-1].label_id}")
+
+    def scorable(self) -> Vocabulary:
+        """Refuses the operators that need all labels at once."""
+        raise ValueError(f"A vocabulary of more than {MAX_ENTRIES} entries can only be used to tag stored embeddings")
+
+
+def load_vocabularies(label_vectors: DataFrame, names: Sequence[str], width: int) -> list[Vocabulary | LargeVocabulary]:
     """The named vocabularies of a label table, each ordered by ``label_id``."""
-    wanted = label_vectors.where(f"vocabulary IN ({', '.join(map(sql.text, names))})")
-    rows = sorted(wanted.take(MAX_ENTRIES + 1), key=lambda row: row.label_id)
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"The vocabularies {list(names)} have more than {MAX_ENTRIES} entries")
+
+    def load(name: str) -> Vocabulary | LargeVocabulary:
+        entries = label_vectors.where(f"vocabulary = {sql.text(name)}")
+        rows = sorted(entries.take(MAX_ENTRIES + 1), key=lambda row: row.label_id)
+        return _from_rows(rows, width) if len(rows) <= MAX_ENTRIES else LargeVocabulary(entries, entries.count(), width)
+
+    return list(map(load, names))
+
+
+def _from_rows(rows: list[Row], width: int) -> Vocabulary:
     usable, units = usable_rows(pa.array([row.embedding for row in rows], pa.list_(pa.float64())), width)
     vectors = np.full((len(rows), width), np.nan)
     vectors[usable] = units
-    entries = Vocabulary(*(tuple(row[part] for row in rows) for part in ("label_id", "label", "parent_id")), vectors)
-    return [entries.where([row.vocabulary == name for row in rows]) for name in names]
+    return Vocabulary(*(tuple(row[part] for row in rows) for part in ("label_id", "label", "parent_id")), vectors)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
