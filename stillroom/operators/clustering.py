@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stillroom import schemas
 from stillroom.core.relational import derive, summarize
-from stillroom.core.runtime import is_small, ship_package
+from stillroom.core.runtime import ship_package
 from stillroom.functions import scores, sql
 from stillroom.operators.vocabulary import Vocabulary, unit_rows, usable_rows, with_cosines
 
@@ -29,10 +29,9 @@ def move_centres(images: DataFrame, centres: np.ndarray, passes: int) -> np.ndar
     """
     ship_package(images.sparkSession)
     embeddings = images.selectExpr("embedding")
-    few_tasks = is_small(embeddings)
     for _ in range(passes):
         partial = embeddings.mapInArrow(lambda batches, centres=centres: _add_up(batches, centres), _PARTIAL_SUMS)
-        totals = (partial if few_tasks else summarize(partial, ["element"], "sum(total) AS total")).toArrow()
+        totals = summarize(partial, ["element"], "sum(total) AS total").toArrow()
         sums = np.bincount(totals["element"], totals["total"], centres.size).reshape(centres.shape)
         moved = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
         if np.array_equal(moved, centres):

@@ -16,8 +16,6 @@ from stillroom.operators.search import search_cells
 from stillroom.operators.vocabulary import Vocabulary, usable_rows
 from stillroom.sources.parquet import read_partitions, write_manifest, write_partitions
 
-MAX_CELLS = 2048
-
 _FAR_MATCHES_ALLOWED = 0.1
 _ENTRIES = schemas.columns(image_hash=schemas.TEXT, embedding=schemas.VECTOR, cell=schemas.LONG)
 _CELLS = schemas.columns(cell=schemas.LONG, images=schemas.LONG, centre=schemas.VECTOR)
@@ -29,7 +27,7 @@ def build_index(images: DataFrame, path: str, width: int, passes: int = 2) -> No
     """Cluster all usable embeddings and store each cluster as a partition, so that a search reads only a few."""
     spark = images.sparkSession
     vectors = images.where(f"size(embedding) = {width}").selectExpr("image_hash", "embedding")
-    cell_count = min(math.isqrt(images.count()) // 4 + 1, MAX_CELLS)
+    cell_count = math.isqrt(images.count()) // 4 + 1
     # Hashes are as good as random, so the first few make repeatable starting centres.
     seeds = vectors.orderBy("image_hash").limit(cell_count).toArrow()["embedding"].combine_chunks()
     _, centres = usable_rows(seeds, width)
@@ -49,13 +47,13 @@ def build_index(images: DataFrame, path: str, width: int, passes: int = 2) -> No
 
 
 def search_index(
-    spark: SparkSession, path: str, prompts: Vocabulary, matches: int = 10, share: float = 0.2, at_least: int = 500
+    spark: SparkSession, path: str, prompts: Vocabulary, matches: int = 10, probes: int = 4, at_least: int = 500
 ) -> DataFrame:
     """Like ``search_images``, but each prompt looks only into the cells whose centres are closest to it.
 
-    It opens ``share`` of the cells, and more until they hold ``at_least`` images. If many matches then come
-    from the farther half of those, more must lie beyond, and twice as many cells are opened. Embeddings that
-    don't cluster thus cost time rather than recall. Similarities are exact.
+    It opens ``probes`` cells whatever the size of the index, and more until they hold ``at_least`` images. If many
+    matches then come from the farther half of those, more must lie beyond, and twice as many cells are opened.
+    Embeddings that don't cluster thus cost time rather than recall. Similarities are exact.
     """
     prompts = prompts.scorable()
     cells = spark.read.schema(_CELLS).parquet(storage.join(path, "cells")).toArrow()
@@ -65,7 +63,7 @@ def search_index(
     ranks = np.full((len(prompts), numbers.max(initial=0) + 1), np.inf)
     np.put_along_axis(ranks, numbers[closest], np.arange(len(cells)), axis=1)
     enough = (sizes[closest].cumsum(axis=1) < max(at_least, matches)).sum(axis=1) + 1
-    depths = np.maximum(enough, share * len(cells))
+    depths = np.maximum(enough, probes)
     while True:
         opened = ranks < depths[:, None]
         entries = _entries(spark, path, {str(cell) for cell in np.flatnonzero(opened.any(axis=0))})

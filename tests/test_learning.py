@@ -2,14 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from stillroom.operators import learning, search
+from stillroom.operators import learning, search, vocabulary
 from stillroom.operators.vocabulary import Vocabulary
 from stillroom.operators.zero_shot import top_labels
 from stillroom.plans.classifier import load_classifier, save_classifier
 from stillroom.plans.search_index import build_index, search_index
 from stillroom.queries import vectors
+from stillroom.settings import ScoringRule
 from tests.helpers import keyed, rows_of, table_rows
 
 
@@ -104,6 +106,21 @@ def test_the_classifier_beats_guessing_on_held_out_images(spark, tables):
     assert accuracy >= np.mean([zero_shot == truth for truth, _, zero_shot in held_out]) - 0.03
     assert np.mean([row["confidence"] for _, row, _ in held_out]) == pytest.approx(accuracy, abs=0.15)
 
+    subsets = np.array([rows[image["image_hash"]]["subset"] for image in images])
+    reviews = np.array([image["reviewed_label"] or "" for image in images])
+    known = np.unique(reviews[subsets == "train"])
+    means = unit([units[(subsets == "train") & (reviews == label)].mean(axis=0) for label in known])
+    assert accuracy >= np.mean((known[cosines(units, means).argmax(axis=1)] == reviews)[subsets == "holdout"]) - 0.03
+
+
+def test_held_out_reviews_influence_nothing(spark, tables, tmp_path):
+    stored, label = pq.read_table(f"{tables}/image_vectors.parquet"), usable(tables, "label_vectors", "base")[0][0]["label"]
+    falsified = [row | {"reviewed_label": label} if row["image_hash"][-1] in "0123" else row for row in stored.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(falsified, stored.schema), tmp_path / "image_vectors.parquet")
+    (tmp_path / "label_vectors.parquet").symlink_to(f"{tables}/label_vectors.parquet")
+    before, after = (vectors.train_tag_classifier(spark, folder).drop("subset") for folder in (tables, str(tmp_path)))
+    assert keyed(before, "image_hash") == keyed(after, "image_hash")
+
 
 @pytest.mark.parametrize(("embedding", "label", "predicted"), [([1.0, 0.0], None, None), ([0.0, 0.0], "b", "a")])
 def test_training_on_next_to_nothing(spark, tmp_path, embedding, label, predicted):
@@ -132,7 +149,7 @@ def test_a_search_reads_only_some_cells_and_is_exact_when_it_reads_all(spark, ta
     one = prompts.where(np.arange(len(prompts)) == 0)
     build_index(images, str(tmp_path), 64)
     exact = sorted(search.search_images(images, one).collect())
-    assert sorted(search_index(spark, str(tmp_path), one, share=1).collect()) == exact
+    assert sorted(search_index(spark, str(tmp_path), one, probes=1000).collect()) == exact
     cells = spark.read.parquet(str(tmp_path / "cells")).collect()
     farthest = min(cells, key=lambda row: one.vectors[0] @ row.centre).cell
     for part in (tmp_path / "entries" / f"cell={farthest}").glob("part-*"):
@@ -159,3 +176,32 @@ def test_a_large_vocabulary_is_scored_in_slices(spark):
     images = examples(spark, directions[:800].tolist(), list(labels.labels[:800])).coalesce(1)
     rows = top_labels(images, labels).collect()
     assert [row.scored[0].label for row in rows] == [row.reviewed_label for row in rows] and len(rows) == 800
+
+
+def test_a_vocabulary_above_the_limit_is_scored_in_blocks(spark, odd_tables, monkeypatch):
+    images, rule = vectors.embeddings(spark, odd_tables), ScoringRule(top_k=3, threshold=0.02, scale=9)
+    (whole,) = vectors.vocabularies(spark, odd_tables, "revised")
+    monkeypatch.setattr(vocabulary, "MAX_ENTRIES", 7)
+    (large,) = vectors.vocabularies(spark, odd_tables, "revised")
+    assert isinstance(large, vocabulary.LargeVocabulary) and len(large) == len(whole)
+    assert keyed(top_labels(images, large, rule), "image_hash") == keyed(top_labels(images, whole, rule), "image_hash")
+
+
+def test_a_prompt_reads_a_smaller_share_of_a_larger_index(spark, tmp_path, monkeypatch):
+    rng, shares = np.random.default_rng(0), {}
+    for count in (3000, 48_000):
+        scenes = rng.normal(size=(count // 100, 64))
+        embeddings = (scenes.repeat(100, axis=0) + 0.4 * rng.normal(size=(count, 64))).astype(np.float32)
+        images = spark.createDataFrame(pa.table({"image_hash": map(str, rng.permutation(count)), "embedding": list(embeddings)}))
+        prompts, path = Vocabulary.of(["prompt"] * 20, scenes[:20]), str(tmp_path / str(count))
+
+        def observed(entries, prompts, opened, matches, count=count):
+            shares[count] = opened.mean()
+            return search.search_cells(entries, prompts, opened, matches)
+
+        monkeypatch.setattr("stillroom.plans.search_index.search_cells", observed)
+        build_index(images, path, 64)
+        tenth_best = np.sort(prompts.vectors @ unit(embeddings).T)[:, -10]
+        found = search_index(spark, path, prompts).collect()
+        assert np.mean([row.similarity >= tenth_best[row.label_id] - 1e-9 for row in found]) >= 0.9
+    assert shares[48_000] < shares[3000] / 3
