@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from stillroom.operators import captioning, tagging
 from stillroom.plans import curate, publish, stages
+from stillroom.plans.triggers import on_device, with_overrides
 from stillroom.settings import PixelSettings, RunSettings, ScoringRule
 from stillroom.streaming.ingest import ingest_folder
 
@@ -24,12 +25,12 @@ _JOBS = {
 }
 
 
-def read_settings(text: str) -> RunSettings:
+def read_settings(text: str, device: str | None = None) -> RunSettings:
     """Settings from JSON with the fields of ``RunSettings``. A backend is a name, or a preset with its options."""
     values = json.loads(text)
     for field, presets in (("captioner", captioning.PRESETS), ("tagger", tagging.PRESETS)):
         if isinstance(options := values.get(field), dict):
-            values[field] = presets[options.pop("preset")](**options)
+            values[field] = on_device(presets[options.pop("preset")], device, **options)
     for field, kind in (("pixels", PixelSettings), ("scoring", ScoringRule)):
         values[field] = kind(**values.get(field, {}))
     return RunSettings(**values)
@@ -46,9 +47,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if extra:
             job.add_argument(extra)
         job.add_argument("--settings", type=Path, help="JSON file with the settings that differ from the defaults")
+        job.add_argument("--captioner", help="the caption backend for this run only")
+        job.add_argument("--tagger", help="the tagging backend for this run only")
+        job.add_argument("--device", help="where pretrained models run, such as cpu or cuda")
+    jobs.choices["publish"].add_argument("--mode", choices=("replace", "append"), default="replace")
+    jobs.choices["publish"].add_argument("--files", type=int, help="how many files the run's rows are written to")
     given = parser.parse_args(arguments)
 
-    settings = read_settings(given.settings.read_text(encoding="utf-8") if given.settings else "{}")
+    settings = read_settings(given.settings.read_text(encoding="utf-8") if given.settings else "{}", given.device)
+    settings = with_overrides(settings, given.captioner, given.tagger, given.device)
     spark = SparkSession.builder.appName(f"stillroom {given.job}").getOrCreate()
     match given.job:
         case "curate":
@@ -64,7 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         case "tag":
             stages.tag_manifest(spark, given.source, given.output, settings.tagger, settings.labels, settings.scoring)
         case "publish":
-            publish.version_dataset(spark, given.source, given.output, given.run_id, settings.to_json())
+            options = {"mode": given.mode, "files": given.files}
+            publish.version_dataset(spark, given.source, given.output, given.run_id, settings.to_json(), **options)
 
 
 if __name__ == "__main__":

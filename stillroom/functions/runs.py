@@ -13,11 +13,6 @@ def run_key(request_id: str) -> str:
     return f"left(translate({request_id}, ':+', '__'), 64)"
 
 
-def utc_day(time: str) -> str:
-    """The UTC date of a timestamp as text, whatever the session's time zone."""
-    return f"string(date_from_unix_date(int(floor(unix_seconds({time}) / 86400))))"
-
-
 def content_hash(content: str) -> str:
     """The lower-case hex SHA-256 that identifies a file's bytes."""
     return f"sha2({content}, 256)"

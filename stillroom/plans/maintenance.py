@@ -6,17 +6,19 @@ from stillroom import schemas
 from stillroom.core import storage
 from stillroom.core.relational import derive, first_per_key
 from stillroom.functions import json_text, sql
-from stillroom.functions.runs import IS_OK, utc_day
+from stillroom.functions.runs import IS_OK
 from stillroom.functions.tags import NO_TAGS
 from stillroom.operators.history import latest_snapshot, repair_runs
 from stillroom.plans.publish import dataset_path
-from stillroom.sources.parquet import read_partitions, upsert, write_manifest, write_partitions
+from stillroom.sources.changes import ChangingTable
+from stillroom.sources.parquet import read_partitions, write_manifest, write_partitions
 from stillroom.sources.records import JSON_OPTIONS
 
 SNAPSHOT_FIELDS = ("run_id", "source_path", "caption", "tags", "model_name")
 SNAPSHOT = schemas.columns(
     image_hash=schemas.TEXT, updated_at=schemas.TIME, **dict.fromkeys(SNAPSHOT_FIELDS, schemas.TEXT)
 )
+_SNAPSHOT_TABLE = ChangingTable(SNAPSHOT, lambda rows: first_per_key(rows, "image_hash", "updated_at DESC, batch"))
 
 
 def repair_dataset(dataset: DataFrame, root: str) -> DataFrame:
@@ -74,18 +76,12 @@ def upsert_snapshot(rows: DataFrame, path: str, time: str) -> None:
     """Merge ok rows into the stored table of the newest record per image, creating it if need be.
 
     A stored row gives way only to one whose ``time`` is strictly later, so merging twice changes nothing.
-    The table is partitioned by the day an image was added; days whose images aren't seen again aren't rewritten.
+    A merge writes only what it brings; see ``ChangingTable``.
     """
     offers = latest_snapshot(rows.where(IS_OK), time)
-    offers = offers.selectExpr("image_hash", f"{time} AS updated_at", *SNAPSHOT_FIELDS, f"{utc_day(time)} AS added_on")
-
-    def merge(stored: DataFrame, offered: DataFrame) -> DataFrame:
-        both = derive(stored, offered="false").unionByName(derive(offered, offered="true"))
-        return first_per_key(both, "image_hash", "updated_at DESC, offered").drop("offered")
-
-    upsert(offers, path, "image_hash", "added_on", merge)
+    _SNAPSHOT_TABLE.merge(offers.selectExpr("image_hash", f"{time} AS updated_at", *SNAPSHOT_FIELDS), path)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``upsert_snapshot`` maintains."""
-    return read_partitions(spark, path, SNAPSHOT, by=["added_on"]).drop("added_on")
+    return _SNAPSHOT_TABLE.read(spark, path)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stillroom import schemas
 from stillroom.core import storage
+from stillroom.core.runtime import save, temporary_tables
 from stillroom.functions import sql
 from stillroom.operators.lineage import lineage_records, summarize_runs
 from stillroom.operators.manifests import drop_duplicate_images, enforce_schema, stamp_run
@@ -20,7 +21,7 @@ from stillroom.sources.parquet import (
     read_partitions,
     write_partitions,
 )
-from stillroom.sources.records import read_record_files, read_records, write_records
+from stillroom.sources.records import read_record_files, read_records, withdraw_records, write_records
 
 
 def dataset_path(root: str) -> str:
@@ -33,6 +34,7 @@ def lineage_path(root: str) -> str:
     return storage.join(root, "lineage")
 
 
+@temporary_tables()
 def version_dataset(
     spark: SparkSession,
     manifest: str | DataFrame,
@@ -40,12 +42,18 @@ def version_dataset(
     run_id: str | None = None,
     settings: str | DataFrame | None = None,
     input_manifest: str | None = None,
+    mode: str = "replace",
+    files: int | None = None,
 ) -> DataFrame:
     """Publish a tagged manifest as ``run_id``, or under the run ids of its rows, and return those runs.
 
     Each run wholly replaces a stored run of the same id, so a retry adds nothing. Other runs are untouched.
-    ``settings`` and ``input_manifest`` go into the lineage, as in ``lineage_records``.
+    With the mode ``"append"`` all stored rows stay as history, and the lineage counts only the new ones. ``files``
+    is the number of files for each run's new rows. ``settings`` and ``input_manifest`` go into the lineage, as in
+    ``lineage_records``.
     """
+    if mode not in ("replace", "append") or (files is not None and files < 1):
+        raise ValueError(f"Give the mode 'replace' or 'append' and a positive file count, not {mode!r} and {files}")
     rows = read_manifest(spark, manifest)
     if run_id is not None:
         if rows.isEmpty():
@@ -54,9 +62,15 @@ def version_dataset(
     else:
         runs = partition_values(rows) if partition_folders(spark, dataset_path(root)) else None
     kept = publishable(rows)
-    write_partitions(kept, dataset_path(root), regroup=run_id is None)
+    if mode == "append":
+        kept = save(kept)
+    else:
+        withdraw_records(spark, lineage_path(root), runs or ())
+    replaced = "nothing" if mode == "append" else "same"
+    write_partitions(kept, dataset_path(root), replace=replaced, regroup=run_id is None, files=files)
     published = read_partitions(spark, dataset_path(root), kept.schema, runs)
-    write_lineage(published, root, input_manifest or (manifest if isinstance(manifest, str) else None), settings)
+    source = input_manifest or (manifest if isinstance(manifest, str) else None)
+    write_lineage(kept if mode == "append" else published, root, source, settings)
     return published
 
 

@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stillroom.core import storage
+from stillroom.core.relational import derive
 from stillroom.core.runtime import scratch_folder, use_all_cores
 from stillroom.functions import paths
 from stillroom.functions.runs import content_hash
+from stillroom.functions.tags import structural_tags
 from stillroom.imaging.color import to_colorspace
 from stillroom.operators import codecs, pixels
 from stillroom.operators.inventory import image_files
@@ -43,10 +45,22 @@ def decode_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def upright_images(files: DataFrame) -> DataFrame:
+    """A file table as upright pixels, with each picture's Exif orientation and the tags of its upright shape."""
+    return codecs.decode_images(files, upright=True).selectExpr(
+        "path AS source_path",
+        "if(pixels IS NULL, 'error', 'ok') AS status",
+        "orientation",
+        *IMAGE,
+        f"if(lossless, {content_hash('pixels')}, NULL) AS lossless_sha256",
+        f"{structural_tags('width', 'height')} AS tags",
+    )
+
+
 def preprocess_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The preprocessing stage with all its steps: every raw image becomes a clean 512x512 JPEG file."""
-    manifest = stages.preprocess_images(spark, raw_images(spark, sf_dir), scratch_folder(spark, "processed"), RUN_ID)
-    return manifest.selectExpr(
+    files, folder = read_table(spark, sf_dir, "raw_files"), scratch_folder(spark, "processed")
+    return stages.preprocess_images(spark, files, folder, RUN_ID).selectExpr(
         "source_path",
         "run_id",
         "status",
@@ -67,7 +81,7 @@ def preprocess_to_png(spark: SparkSession, sf_dir: str) -> DataFrame:
     steps = PixelSettings(
         denoise_strength=None, equalize_clip=None, target_size=None, colorspace="GRAY", output_format="PNG"
     )
-    files, folder = raw_images(spark, sf_dir), scratch_folder(spark, "processed")
+    files, folder = read_table(spark, sf_dir, "raw_files"), scratch_folder(spark, "processed")
     return stages.preprocess_images(spark, files, folder, RUN_ID, RunSettings(pixels=steps)).selectExpr(
         "source_path",
         "status",
@@ -129,13 +143,15 @@ def run_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encode_jpeg(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every image as a JPEG file's bytes at quality 90."""
-    return codecs.encode_images(image_table(spark, sf_dir), "JPEG")
+    """Every image as a JPEG file's bytes at quality 90. One with sides but no bytes exceeds the format's 65,500."""
+    return codecs.encode_images(image_table(spark, sf_dir), "JPEG").drop("encode_error")
 
 
 def encode_webp(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every image as a lossless WEBP file's bytes."""
-    return codecs.encode_images(image_table(spark, sf_dir), "WEBP")
+    """Every image as a lossless WEBP file's bytes. One that exceeds the format's 16,383 a side gets nulls."""
+    encoded = codecs.encode_images(image_table(spark, sf_dir), "WEBP")
+    sides = {side: f"if(encode_error IS NULL, {side}, NULL)" for side in ("width", "height")}
+    return derive(encoded, **sides).drop("encode_error")
 
 
 def write_png_files(spark: SparkSession, sf_dir: str) -> DataFrame:

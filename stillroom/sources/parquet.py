@@ -2,31 +2,34 @@
 
 import posixpath
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stillroom import schemas
 from stillroom.core import storage
 from stillroom.core.relational import derive
-from stillroom.core.runtime import save, save_if_large, temporary_tables
+from stillroom.core.runtime import save, task_count, temporary_tables
 from stillroom.functions import sql
 
 Partitions = Collection[str | None]
 
+# The file that marks a folder as written in full.
+COMPLETE = "_COMPLETE"
+
 # Spark files both null and empty text under the first name. The second keeps them apart.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_FOLDER = "__EMPTY_TEXT__"
-_COMPLETE = "_COMPLETE"
 _TABLE_FILE = re.compile(r"\.?(part-|_SUCCESS|_temporary).*")
 _WRITE_MODES = {"same": ("overwrite", "dynamic"), "all": ("overwrite", "static"), "nothing": ("append", "static")}
 
 
 def read_manifest(spark: SparkSession, manifest: str | DataFrame) -> DataFrame:
     """The manifest at a path, with whatever columns it has. A DataFrame is returned as it is."""
-    return spark.read.parquet(manifest) if isinstance(manifest, str) else manifest
+    return spark.read.parquet(storage.literal(manifest)) if isinstance(manifest, str) else manifest
 
 
 @temporary_tables()
@@ -53,17 +56,24 @@ def write_partitions(
     by: Sequence[str] = ("run_id",),
     replace: str = "same",
     regroup: bool = True,
+    files: int | None = None,
     format: str = "parquet",
     **options: str,
 ) -> None:
     """Write a partitioned table in place of the ``"same"`` partitions, of ``"all"``, or of ``"nothing"``.
 
     Regrouping is a shuffle that splits a large partition over many tasks and gives a small one a single file.
-    Rows of one partition that are already spread well don't need it.
+    Rows of one partition that are already spread well don't need it. With ``files``, each partition's rows are
+    dealt into so many files instead.
     """
     path, (mode, scope) = storage.qualify(rows.sparkSession, path), _WRITE_MODES[replace]
     named = derive(rows, **{name: f"if(string({name}) = '', '{_EMPTY_FOLDER}', string({name}))" for name in by})
-    grouped = named.hint("rebalance", *by) if regroup else named
+    if files:
+        groups, row = task_count(rows.sparkSession) // files + 1, f"struct({', '.join(map(sql.name, rows.columns))})"
+        task = f"pmod(hash({', '.join(by)}), {groups}) * {files} + pmod(hash(string({row})), {files})"
+        grouped = named.repartitionById(groups * files, F.expr(task))
+    else:
+        grouped = named.hint("rebalance", *by) if regroup else named
     grouped.write.save(path, format, mode, list(by), partitionOverwriteMode=scope, **options)
 
 
@@ -114,45 +124,16 @@ def partition_folders(spark: SparkSession, path: str, by: str = "run_id") -> dic
     }
 
 
-def mark_complete(spark: SparkSession, path: str, runs: Partitions) -> None:
-    """Record that these runs' partitions were written in full. Replacing a partition removes its mark."""
+def mark_complete(spark: SparkSession, path: str, runs: Partitions, fingerprint: str) -> None:
+    """Record that these runs' partitions were written in full, and how. Replacing a partition removes its mark."""
     for run, folder in partition_folders(spark, path).items():
         if run in runs:
-            storage.write_file(storage.join(folder, _COMPLETE), b"")
-
+            storage.write_file(storage.join(folder, COMPLETE), fingerprint.encode())
 
-def completion_times(spark: SparkSession, path: str, runs: Partitions) -> dict[str | None, int | None]:
-    """When ``mark_complete`` marked each of these runs; ``None`` if it hasn't."""
-    marks = {run: storage.join(folder, _COMPLETE) for run, folder in partition_folders(spark, path).items()}
-    return {run: storage.modified_ns(marks[run]) if run in marks else None for run in runs}
 
-
-@temporary_tables()
-def upsert(
-    changes: DataFrame, path: str, key: str, by: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Merge rows, one per key, into a partitioned table. ``merge(stored, changes)`` must be idempotent.
-
-    A key stays in the partition where it was inserted, and only partitions that hold a changed key are
-    rewritten. Swapping them isn't atomic and their old rows exist nowhere else, so the merged rows are saved
-    first, and an interrupted swap is finished from that copy before the next merge starts.
-    """
-    spark, schema = changes.sparkSession, changes.schema
-    pending = storage.qualify(spark, path).rstrip("/") + ".pending"
-    state = storage.join(pending, "_STATE")
-
-    def finish_swap() -> None:
-        if storage.read_file(state) == b"saved":
-            write_partitions(spark.read.schema(schema).parquet(storage.literal(pending)), path, [by])
-            storage.write_file(state, b"swapped")
-
-    finish_swap()
-    if not partition_folders(spark, path, by):
-        write_partitions(changes, path, [by])
-        return
-    homes = read_partitions(spark, path, schema, by=[by]).selectExpr(key, f"{by} AS _home")
-    placed = save_if_large(derive(changes.join(homes, key, "left"), **{by: f"coalesce(_home, {by})"}).drop("_home"))
-    touched = read_partitions(spark, path, schema, partition_values(placed, by), [by])
-    merge(touched, placed).write.parquet(pending, mode="overwrite")
-    storage.write_file(state, b"saved")
-    finish_swap()
+def completion_marks(spark: SparkSession, path: str, runs: Partitions) -> dict[str | None, tuple[int, str]]:
+    """When ``mark_complete`` marked each of these runs, if it has, and with which fingerprint."""
+    folders = partition_folders(spark, path)
+    marks = {run: storage.join(folders[run], COMPLETE) for run in runs if run in folders}
+    times = {run: storage.modified_ns(mark) for run, mark in marks.items()}
+    return {run: (time, storage.read_file(marks[run]).decode()) for run, time in times.items() if time}

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stillroom import schemas
 from stillroom.core import storage
 from stillroom.core.relational import derive, summarize
-from stillroom.functions.runs import IS_OK_IMAGE, utc_day
+from stillroom.functions.runs import IS_OK_IMAGE
 from stillroom.operators.manifests import count_copies
 from stillroom.plans.maintenance import SNAPSHOT_FIELDS
 from stillroom.plans.publish import dataset_path, with_dataset_types, write_lineage
-from stillroom.sources.parquet import partition_values, read_partitions, upsert, write_partitions
+from stillroom.sources.changes import ChangingTable
+from stillroom.sources.parquet import partition_values, read_partitions, write_partitions
 from stillroom.streaming.deliveries import for_each_delivery
 
 LIVE_SNAPSHOT = schemas.columns(
@@ -51,20 +52,15 @@ def stream_latest_snapshot(
     """
 
     def update(batch: DataFrame, number: int) -> None:
-        sightings = derive(
-            batch.where(IS_OK_IMAGE),
-            first_seen_at="written_at",
-            last_seen_at="written_at",
-            added_on=utc_day("written_at"),
-        )
-        upsert(_newest(sightings), path, "image_hash", "added_on", lambda old, new: _newest(old.unionByName(new)))
+        sightings = derive(batch.where(IS_OK_IMAGE), first_seen_at="written_at", last_seen_at="written_at")
+        ChangingTable(LIVE_SNAPSHOT, _newest).merge(sightings, path)
 
     return for_each_delivery(manifests, update, checkpoint, interval)
 
 
 def read_live_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``stream_latest_snapshot`` maintains."""
-    return read_partitions(spark, path, LIVE_SNAPSHOT, by=["added_on"]).drop("added_on")
+    return ChangingTable(LIVE_SNAPSHOT, _newest).read(spark, path)
 
 
 def _newest(sightings: DataFrame) -> DataFrame:
@@ -76,5 +72,5 @@ def _newest(sightings: DataFrame) -> DataFrame:
         "min(first_seen_at) AS first_seen_at",
         "max(last_seen_at) AS last_seen_at",
         *(f"{newest}.{field} AS {field}" for field in SNAPSHOT_FIELDS),
-        "min(added_on) AS added_on",
+        "max(batch) AS batch",
     )

@@ -4,17 +4,19 @@ By default no row is too late, so state is kept for good. Where deliveries are k
 some time, give it as ``lateness`` (such as ``"7 days"``) and older state is dropped.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from stillroom.core.relational import derive, summarize
+from stillroom.core.relational import derive, first_per_key, summarize
 from stillroom.operators.vocabulary import Vocabulary
 from stillroom.operators.zero_shot import top_labels
 from stillroom.schemas import BOOLEAN, DOUBLE, LONG, TAG_LIST, TEXT, TIME, columns
 from stillroom.settings import ScoringRule
-from stillroom.sources.parquet import write_manifest
+from stillroom.sources.changes import ChangingTable
 from stillroom.streaming.deliveries import append_to_table, for_each_delivery, large_state
 
 # The tables that these jobs write.
@@ -30,6 +32,7 @@ OUTPUT_PAIRS = columns(
 )
 THROUGHPUT = columns(model_backend=TEXT, hour_start=TIME, output_count=LONG, failed_count=LONG, max_batch_ms=LONG)
 
+_THROUGHPUT_TABLE = ChangingTable(THROUGHPUT, partial(first_per_key, keys="model_backend, hour_start", order="batch DESC"))
 _LIMITS_PER_SLOT = 8
 _OUTPUT = ("output_id", "image_id", "finished_at")
 
@@ -109,11 +112,16 @@ def stream_caption_throughput(
         "max(batch_ms) AS max_batch_ms",
     ).selectExpr("model_backend", "hour.start AS hour_start", "* EXCEPT (model_backend, hour)")
 
-    def replace(table: DataFrame, number: int) -> None:
-        write_manifest(table.hint("rebalance"), path)
+    def update(changed: DataFrame, number: int) -> None:
+        _THROUGHPUT_TABLE.merge(changed, path)
 
     with large_state(captions.sparkSession, state_partitions):
-        return for_each_delivery(hours, replace, checkpoint, interval, mode="complete")
+        return for_each_delivery(hours, update, checkpoint, interval, mode="update")
+
+
+def read_throughput(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``stream_caption_throughput`` maintains."""
+    return _THROUGHPUT_TABLE.read(spark, path)
 
 
 def _once_each(outputs: DataFrame, lateness: str | None) -> DataFrame:

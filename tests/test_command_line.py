@@ -6,6 +6,7 @@ import pytest
 
 from stillroom.__main__ import main, read_settings
 from stillroom.plans import publish
+from stillroom.plans.triggers import with_overrides
 from stillroom.settings import RunSettings
 from tests.pictures import png_of, scene
 
@@ -45,3 +46,12 @@ def test_settings_reach_the_presets_and_the_fingerprint():
     assert short.captioner.backend == "git" and short.to_json() != long.to_json()
     with pytest.raises(TypeError, match="sharpen"):
         read_settings('{"pixels": {"sharpen": true}}')
+
+
+def test_flags_override_the_backend_and_device_for_one_run(spark, tmp_path, run):
+    (tmp_path / "raw" / "a.png").write_bytes(png_of(scene(5, 5)))
+    run("curate", "raw", "out", "r1", "--captioner", "colours", "--device", "cuda")
+    assert publish.read_version(spark, f"{tmp_path}/out").first().model_backend == "colours"
+    moved = with_overrides(RunSettings(), captioner="git", device="cuda:1")
+    assert moved.captioner.backend == "git" and moved.to_json().count("cuda:1") == 3
+    assert "cuda" not in read_settings('{"captioner": {"preset": "blip2", "device": "cuda"}}', "cpu").to_json()

@@ -2,16 +2,20 @@
 
 import hashlib
 import json
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from stillroom import schemas
+from stillroom.core import storage
 from stillroom.operators import lineage
 from stillroom.operators.manifests import enforce_schema
-from stillroom.plans import maintenance, publish
+from stillroom.plans import legacy, maintenance, publish
 from stillroom.queries import publishing
-from stillroom.sources import parquet
+from stillroom.sources import changes, parquet
 from stillroom.sources.records import read_record_files, recorded_runs
 from stillroom.sources.tables import read_table
 from tests.helpers import keyed, plan_of, rows_of, table_rows
@@ -124,24 +128,79 @@ def test_sidecar_files_are_plain_json_with_all_fields(spark, small_tables, tmp_p
         assert record["timestamp"] == instant.isoformat(timespec="microseconds")
 
 
-def test_a_merge_that_stops_while_swapping_partitions_loses_nothing(spark, tmp_path, monkeypatch):
-    def sightings(first: int, last: int, second: int):
-        fields = (f"'at {second}' AS {field}" for field in maintenance.SNAPSHOT_FIELDS)
-        return spark.range(first, last).selectExpr(
-            "string(id) AS image_hash", "'ok' AS status", f"timestamp_seconds({second}) AS seen", *fields
-        )
+def sightings(spark, first: int, last: int, second: int, note: str = "at"):
+    fields = (f"'{note} {second}' AS {field}" for field in maintenance.SNAPSHOT_FIELDS)
+    return spark.range(first, last).selectExpr(
+        "string(id) AS image_hash", "'ok' AS status", f"timestamp_seconds({second}) AS seen", *fields
+    )
 
-    def stop_halfway(rows, path, by):
-        for part in sorted((tmp_path / "table").rglob("part-*"))[:3]:
-            part.unlink()
+
+def captions_in(spark, table: str) -> dict[int, str]:
+    return {int(key): row["caption"] for key, row in keyed(maintenance.read_snapshot(spark, table), "image_hash").items()}
+
+
+def test_a_merge_that_stops_halfway_shows_nothing_and_loses_nothing(spark, tmp_path, monkeypatch):
+    def stop(path, content):
         raise KeyboardInterrupt
 
     table = str(tmp_path / "table")
-    maintenance.upsert_snapshot(sightings(0, 40, 1), table, "seen")
+    maintenance.upsert_snapshot(sightings(spark, 0, 40, 1), table, "seen")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(parquet, "write_partitions", stop_halfway)
-        maintenance.upsert_snapshot(sightings(30, 99, 2), table, "seen")
-    maintenance.upsert_snapshot(sightings(30, 99, 2), table, "seen")
-    stored = keyed(maintenance.read_snapshot(spark, table), "image_hash")
-    captions = {int(key): row["caption"] for key, row in stored.items()}
-    assert captions == {i: "at 1" if i < 30 else "at 2" for i in range(99)}
+        patch.setattr(storage, "write_file", stop)
+        maintenance.upsert_snapshot(sightings(spark, 30, 99, 2), table, "seen")
+    assert captions_in(spark, table) == dict.fromkeys(range(40), "at 1")
+    maintenance.upsert_snapshot(sightings(spark, 30, 99, 2), table, "seen")
+    assert captions_in(spark, table) == {i: "at 1" if i < 30 else "at 2" for i in range(99)}
+
+
+def test_a_small_merge_writes_only_its_own_rows_and_many_are_combined(spark, tmp_path):
+    table = str(tmp_path)
+    maintenance.upsert_snapshot(sightings(spark, 0, 5000, 1), table, "seen")
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+    maintenance.upsert_snapshot(sightings(spark, 0, 3, 2), table, "seen")
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("part-*")) - set(before)) == 3
+    for _ in range(changes.FAN_IN - 1):
+        maintenance.upsert_snapshot(sightings(spark, 2, 4, 2, "again"), table, "seen")
+    assert all(path.stat().st_mtime_ns == time for path, time in before.items())
+    assert len({path.rpartition("/")[0] for path in maintenance.read_snapshot(spark, table).inputFiles()}) == 2
+    assert captions_in(spark, table) == dict(enumerate(["at 2"] * 3 + ["again 2"] + ["at 1"] * 4996))
+
+
+def test_appended_runs_keep_all_history_and_get_their_file_count(spark, tables):
+    rows = rows_of(publishing.append_runs(spark, tables))
+    assert sum(not row["appended"] for row in rows) == len(table_rows(tables, "dataset_rows"))
+    waiting = {(row["run_id"], row["image_hash"] or row["source_path"]) for row in table_rows(tables, "tagged_manifests")}
+    new = [row for row in rows if row["appended"]]
+    assert sorted((row["run_id"], row["image_hash"] or row["source_path"]) for row in new) == sorted(waiting)
+    files = {(row["run_id"], row["data_file"]) for row in new}
+    assert max(Counter(run for run, _ in files).values()) <= 8 and all(storage.is_file(path) for _, path in files)
+
+
+def test_the_lineage_of_an_appended_run_counts_only_that_write(spark, tmp_path):
+    root = tmp_path / "out[1]"
+    for count in (300, 200):
+        rows = manifest(spark, *((run, f"p{i}", f"h{i}", "ok") for run in "abc" for i in range(count)))
+        stored = publish.version_dataset(spark, rows, str(root), mode="append", files=8)
+    assert stored.count() == 1500 and len(list((root / "dataset" / "run_id=b").glob("part-*"))) == 16
+    assert [record.total_images for record in publish.read_lineage(spark, str(root)).collect()] == [200] * 3
+    with pytest.raises(ValueError, match="mode"):
+        publish.version_dataset(spark, rows, str(root), mode="merge")
+
+
+def test_an_old_dataset_is_read_whatever_each_file_holds(spark, tmp_path):
+    files = {
+        "run_id=007/a": {"original_width": [3], "timestamp": ["2025-03-03T01:33:00.250000+00:00"]},
+        "run_id=007/b": {"original_width": [1.5], "timestamp": ["2025-03-03T01:33:00"], "error": ["unreadable"]},
+        "run_id=__HIVE_DEFAULT_PARTITION__/c": {"timestamp": ["2025-03-03T02:33:00+01:00"] * 2},
+    }
+    for name, columns in files.items():
+        (tmp_path / "old" / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(columns), tmp_path / "old" / name)
+    imported = legacy.import_legacy_dataset(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    time = datetime(2025, 3, 3, 1, 33, tzinfo=UTC)
+    assert set(imported.schema) == set(schemas.DATASET) and imported.count() == 3
+    assert {tuple(row.values()) for row in rows_of(imported.select("run_id", "original_width", "error", "versioned_at"))} == {
+        ("007", 3.0, None, time.replace(microsecond=250_000)),
+        ("007", 1.5, "unreadable", time),
+        (None, None, None, time),
+    }

@@ -121,7 +121,7 @@ def test_throughput_counts_late_rows_and_no_row_twice(spark, tmp_path, paths, la
     first = [output(1, NOON, caption="", batch_ms=7), output(2, NOON + 99 * HOUR)]
     for rows in (first, [*first, output(3, NOON + HOUR - TICK, batch_ms=5)]):
         workers.stream_caption_throughput(inbox.deliver(*rows), *paths, lateness=lateness).awaitTermination()
-    hours = sorted(tuple(row.values()) for row in rows_of(spark.read.parquet(paths[0])))
+    hours = sorted(tuple(row.values()) for row in rows_of(workers.read_throughput(spark, paths[0])))
     assert hours == [("m", NOON, 2, 1, 7), ("m", NOON + 99 * HOUR, 1, 1, None)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
