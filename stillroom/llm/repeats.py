@@ -27,9 +27,9 @@ from stillroom.core.jvm import JavaFunctions
 from stillroom.core.relational import derive, first_per_key, lookup, summarize
 from stillroom.core.runtime import save, saves_its_result, task_count, tuning
 from stillroom.llm import text
-from stillroom.llm.arrays import from_lists, offsets_of, owners, run_starts, scramble, to_lists, to_slices
+from stillroom.llm.arrays import from_lists, owners, run_starts, scramble, to_lists, to_slices
 from stillroom.llm.corpus import ROW_KEY, row_key
-from stillroom.schemas import BINARY, INT, LONG, columns
+from stillroom.schemas import BINARY, BOOLEAN, INT, LONG, columns
 
 ANCHOR_BYTES = 32
 # A piece ends after this many windows at the latest, however long a run of one character is.
@@ -40,7 +40,7 @@ _SUFFIX_ARRAYS = JavaFunctions(
     __package__, "SuffixArrays.java", {_FIRST_WINDOWS: ("stillroom.SuffixArrays", ArrayType(INT))}
 )
 _EARLIEST = "id_key, content_key, start"
-_ANCHORS = columns(anchors=ArrayType(columns(anchor=LONG, start=INT, end=INT)))
+_ANCHORS = columns(anchors=ArrayType(columns(anchor=LONG, start=INT, end=INT, recurs=BOOLEAN)))
 _PIECES = columns(id_key=LONG, content_key=LONG, start=INT, anchor=LONG, piece=BINARY)
 _RESULT = columns(doc_id=LONG, n_bytes=LONG, spans=ArrayType(columns(start=LONG, end=LONG)), kept=BINARY)
 
@@ -85,18 +85,13 @@ def _with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """``ROW_KEY``, anchor, and the windows from start to end, for each piece whose anchor occurs again."""
     anchored = text.with_results(texts, lambda batch: [_anchors(batch, window)], _ANCHORS)
     anchors = save(anchored.selectExpr(*ROW_KEY, "inline(anchors)"))
-    shared = save(summarize(anchors, ["anchor"], "count(*) AS pieces").where("pieces > 1").drop("pieces"))
-    return lookup(anchors, shared, ["anchor"], "id_key, start", "inner").distinct()
+    shared = summarize(anchors, ["anchor"], "count(*) + count_if(recurs) AS occurrences").where("occurrences > 1")
+    return lookup(anchors.drop("recurs"), save(shared.select("anchor")), ["anchor"], "id_key, start", "inner").distinct()
 
 
 def _anchors(texts: text.Texts, window: int) -> pa.Array:
-    """Each text's pieces. Both the hashes and their sliding minimum come from doubling a span."""
-    least, span = scramble(text.octets(texts.data)), 8
-    while span < ANCHOR_BYTES:
-        least, span = least[:-span] * (0x9E3779B97F4A7C15 + span) + least[span:], 2 * span
-    while span < window:
-        step = min(span - ANCHOR_BYTES + 1, window - span)
-        least, span = np.minimum(least[:-step], least[step:]), span + step
+    """Each text's pieces, and whether the anchor ``recurs`` within the piece, as it does in periodic text."""
+    hashes, least = _hashes_and_minima(texts.data, window)
     firsts, ends = texts.offsets[:-1], np.maximum(texts.offsets[1:] - window, texts.offsets[:-1])
     cuts = np.zeros(len(texts.content), bool)
     cuts[: len(least)] = run_starts(least)
@@ -108,9 +103,24 @@ def _anchors(texts: text.Texts, window: int) -> pa.Array:
     rows = np.searchsorted(firsts, bounds, "right") - 1
     inside = np.flatnonzero(bounds < ends[rows])
     base = firsts[rows[inside]]
-    fields = [least[bounds[inside]].view(np.int64), bounds[inside] - base, bounds[inside + 1] - base]
-    offsets = np.searchsorted(bounds[inside], texts.offsets)
-    return to_lists(offsets, pa.StructArray.from_arrays(fields, ["anchor", "start", "end"]))
+    starts, ends = bounds[inside], bounds[inside + 1]
+    # An anchor that leaves the window before its piece ends must have been in there twice.
+    leaving = np.flatnonzero(hashes[: len(least)] == least)
+    recurs = np.searchsorted(leaving, ends - 1) > np.searchsorted(leaving, starts)
+    fields = {"anchor": least[starts].view(np.int64), "start": starts - base, "end": ends - base, "recurs": recurs}
+    return to_lists(np.searchsorted(starts, texts.offsets), pa.record_batch(fields).to_struct_array())
+
+
+def _hashes_and_minima(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the hash of ``ANCHOR_BYTES`` from there and the least one in its window, by doubling spans."""
+    hashes, span = scramble(text.octets(data)), 8
+    while span < ANCHOR_BYTES:
+        hashes, span = hashes[:-span] * (0x9E3779B97F4A7C15 + span) + hashes[span:], 2 * span
+    least = hashes
+    while span < window:
+        step = min(span - ANCHOR_BYTES + 1, window - span)
+        least, span = np.minimum(least[:-step], least[step:]), span + step
+    return hashes, least
 
 
 def _cut_pieces(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
