@@ -20,18 +20,18 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType
+from pyspark.sql import functions as F
 
 from stillroom.core.relational import derive, first_per_key, lookup, summarize
 from stillroom.core.runtime import save, saves_its_result
 from stillroom.llm import text
-from stillroom.llm.arrays import from_lists, offsets_of, ranges, run_starts, scramble, to_lists
+from stillroom.llm.arrays import offsets_of, ranges, run_starts, scramble
 from stillroom.llm.corpus import ROW_KEY, row_key, take_rows
 from stillroom.operators.components import connected_components
-from stillroom.schemas import BINARY, INT, LONG, columns
+from stillroom.schemas import BINARY, BOOLEAN, LONG, columns
 
-_SKETCH = columns(n_shingles=LONG, digest=BINARY, signature=ArrayType(INT))
-_SKETCH_AND_SET = columns(_SKETCH, shingles=ArrayType(LONG))
+_SKETCH = columns(n_shingles=LONG, digest=BINARY, signature=BINARY)
+_SKETCH_AND_SET = columns(_SKETCH, shingles=BINARY)
 
 
 @dataclass(frozen=True)
@@ -87,13 +87,21 @@ class MinHash:
 
     def sketch_and_set(self, texts: text.Texts) -> tuple:
         offsets, values = self.shingle_sets(texts)
-        digests = [xxhash.xxh3_128_digest(values[start:end]) for start, end in itertools.pairwise(offsets.tolist())]
-        signatures = to_lists(np.arange(len(offsets)) * self.hashes, self.signatures(offsets, values).ravel())
-        return np.diff(offsets), digests, signatures, to_lists(offsets, values.view(np.int64))
+        sets = [values[start:end].tobytes() for start, end in itertools.pairwise(offsets.tolist())]
+        signatures = [signature.tobytes() for signature in self.signatures(offsets, values)]
+        return np.diff(offsets), list(map(xxhash.xxh3_128_digest, sets)), signatures, sets
 
     def sketch(self, texts: text.Texts) -> tuple:
         return self.sketch_and_set(texts)[:-1]
 
+    def are_linked(self, signature: bytes, shingles: bytes, other_signature: bytes, other_shingles: bytes) -> bool:
+        agreement = np.count_nonzero(np.frombuffer(signature, np.int32) == np.frombuffer(other_signature, np.int32))
+        if agreement < self.least_agreement:
+            return False
+        merged = np.sort(np.frombuffer(shingles + other_shingles, np.uint64))
+        union = np.count_nonzero(run_starts(merged))
+        return bool(100 * (len(merged) - union) >= self.percent * union)
+
 
 @saves_its_result
 def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -131,8 +139,8 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
 def _in_shared_buckets(distinct: DataFrame, settings: MinHash) -> DataFrame:
     """The sets that aren't alone in all their buckets: those buckets, and their sizes added up as ``reach``."""
-    rows = settings.band_rows
-    bands = ", ".join(f"xxhash64({band}, slice(signature, {band * rows + 1}, {rows}))" for band in range(settings.bands))
+    size = 4 * settings.band_rows
+    bands = ", ".join(f"xxhash64({at}, substr(signature, {at}, {size}))" for at in range(1, 4 * settings.hashes, size))
     entries = distinct.selectExpr("digest", "doc_id", f"explode(array({bands})) AS bucket")
     shared = save(summarize(entries, ["bucket"], "count(*) AS members").where("members > 1"))
     members = lookup(entries, shared, ["bucket"], "digest", "inner")
@@ -147,14 +155,14 @@ def _compare_with_hubs(suspects: DataFrame, sets: DataFrame, settings: MinHash)
     pairs = save(pairs.selectExpr("digest", "best.digest AS hub", "best.reach AS hub_reach").distinct())
     hub_sets = sets.selectExpr("digest AS hub", "doc_id AS hub_id", "signature AS hub_signature", "shingles AS hub_set")
     both = lookup(pairs.join(sets, "digest"), hub_sets, ["hub"], "digest", "inner", counted=pairs)
-    agreement = "size(array_remove(zip_with(signature, hub_signature, (x, y) -> x = y), false))"
-    similar = _reaches_threshold("size(array_intersect(shingles, hub_set))", "n_shingles + size(hub_set)", settings)
-    linked = f"{agreement} >= {settings.least_agreement} AND {similar} AS linked"
-    return both.selectExpr("hub", "hub_id", "hub_reach", "digest", "doc_id", "n_shingles", linked)
 
+    @F.arrow_udf(BOOLEAN)
+    def are_linked(*sides: pa.Array) -> pa.Array:
+        values = ((value.as_py() for value in side) for side in sides)
+        return pa.array(map(settings.are_linked, *values), pa.bool_())
 
-def _reaches_threshold(common: str, sizes: str, settings: MinHash) -> str:
-    return f"{100 + settings.percent}L * {common} >= {settings.percent}L * ({sizes})"
+    linked = are_linked("signature", "shingles", "hub_signature", "hub_set").alias("linked")
+    return both.select("hub", "hub_id", "hub_reach", "digest", "doc_id", "n_shingles", linked)
 
 
 def _unsettled(spokes: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
@@ -168,15 +176,19 @@ def _unsettled(spokes: DataFrame, sets: DataFrame, settings: MinHash) -> DataFra
     teams = summarize(choices, ["digest"], "coalesce(max(choice).hub_id, min(doc_id)) AS team")
     members = save(_around_open_hubs(save(spokes.join(teams, "digest"))))
     occurrences = sets.join(members.select("digest", "team").distinct(), "digest")
-    occurrences = save(occurrences.select("digest", "team", "shingles"))
-    occurrences = occurrences.selectExpr("digest", "team", "explode(shingles) AS shingle")
+    shingle = F.explode(F.arrow_udf(_unpacked, "array<long>")("shingles")).alias("shingle")
+    occurrences = save(occurrences.select("digest", "team", shingle))
     crossing = summarize(occurrences, ["shingle"], "min(team) != max(team) AS crosses").where("crosses")
     shared = lookup(occurrences, save(crossing), ["shingle"], "digest", "inner")
     bounded = members.join(summarize(shared, ["digest"], "count(*) AS shared"), "digest")
-    possible = bounded.where(_reaches_threshold("shared", "n_shingles + greatest(smallest, shared)", settings))
+    possible = bounded.where(f"100 * shared >= {settings.percent} * (n_shingles + greatest(smallest - shared, 0))")
     return save(possible.select("hub", "digest", "team", "n_shingles", "linked"))
 
 
+def _unpacked(sets: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(shingles.as_py(), np.int64) for shingles in sets], pa.list_(pa.int64()))
+
+
 def _around_open_hubs(members: DataFrame) -> DataFrame:
     """The members of hubs that have several teams and an unlinked member, with the smallest set size there."""
     is_open = "min(team) != max(team) AND NOT bool_and(linked) AS open"
@@ -192,9 +204,9 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, settings: MinHash) ->
     """
     blocks = f"ceil(sum(if({{}}, n_shingles + {settings.hashes}, 0)) / {settings.block_shingles})"
     layouts = summarize(members, ["hub"], f"{blocks.format('NOT linked')} AS far", f"{blocks.format('linked')} AS near")
-    dealt = lookup(members, layouts.where("far > 0"), ["hub"], "digest", "inner").join(sets.drop("n_shingles"), "digest")
+    dealt = lookup(members, layouts.where("far > 0"), ["hub"], "digest", "inner")
     dealt = derive(dealt, block="if(linked, far + pmod(xxhash64(digest), near), pmod(xxhash64(digest), far))")
-    dealt = derive(dealt, partner="explode(sequence(0, if(linked, far, far + near) - 1))")
+    dealt = derive(dealt.join(sets, "digest"), partner="explode(sequence(0, if(linked, far, far + near) - 1))")
     tiles = dealt.selectExpr(
         "hub",
         "least(block, partner) AS low",
@@ -211,9 +223,10 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, settings: MinHash) ->
 def _spanning_links(tile: pa.Table, settings: MinHash) -> pa.Table:
     """Enough links to connect all that is similar in a tile. Members already connected aren't compared."""
     ids, blocks, teams = (tile[name].to_numpy().copy() for name in ("doc_id", "block", "team"))
-    signatures = from_lists(tile["signature"])[1].reshape(len(ids), -1)
-    offsets, shingles = from_lists(tile["shingles"])
-    sizes, (vocabulary, codes) = np.diff(offsets), np.unique(shingles, return_inverse=True)
+    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.int32).reshape(len(ids), -1)
+    sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
+    sizes, (vocabulary, codes) = np.array(list(map(len, sets))), np.unique_inverse(np.concatenate(sets))
+    offsets = offsets_of(sizes)
     partners, links = np.flatnonzero(blocks == tile["high"][0].as_py()), []
     for member in np.flatnonzero(blocks == tile["low"][0].as_py()):
         partners = partners[partners != member]
