@@ -1,4 +1,4 @@
-"""Registers the JDK's image codecs as SQL functions.
+"""Registers the JDK's image codecs, and the denoiser, as SQL functions.
 
 Spark's ``image`` source uses the same codecs, but only on files that it lists itself, and it can't write.
 The adapter in ``Codecs.java`` applies them to binary columns.
@@ -12,8 +12,10 @@ from stillroom.schemas import BINARY, BOOLEAN, DOUBLE, INT, LONG, columns
 DECODE = "stillroom_decode"
 ENCODE = "stillroom_encode"
 MEASURE = "stillroom_measure"
+DENOISE = "stillroom_denoise"
 
 DECODED = columns(width=INT, height=INT, pixels=BINARY, lossless=BOOLEAN, ms=DOUBLE)
+DENOISED = columns(pixels=BINARY, ms=DOUBLE)
 ENCODED = columns(content=BINARY, ms=DOUBLE)
 
 _CODECS = JavaFunctions(
@@ -25,8 +27,14 @@ _CODECS = JavaFunctions(
         MEASURE: ("stillroom.Codecs$Measure", LONG),
     },
 )
+_DENOISER = JavaFunctions(__package__, "Denoise.java", {DENOISE: ("stillroom.Denoise", DENOISED)})
+
+
+def register_denoiser(spark: SparkSession) -> None:
+    """Make ``DENOISE`` callable in this session."""
+    _DENOISER.register(spark)
 
 
 def register_codecs(spark: SparkSession) -> None:
-    """Make ``DECODE`` and ``ENCODE`` callable in this session."""
+    """Make ``DECODE``, ``ENCODE`` and ``MEASURE`` callable in this session."""
     _CODECS.register(spark)

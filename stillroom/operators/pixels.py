@@ -18,7 +18,7 @@ from stillroom import schemas
 from stillroom.core.batches import map_rows
 from stillroom.core.relational import derive, summarize
 from stillroom.functions import sql
-from stillroom.imaging import color, filters
+from stillroom.imaging import color, filters, jvm
 from stillroom.settings import PixelSettings
 
 Step = Callable[[np.ndarray], np.ndarray]
@@ -89,11 +89,21 @@ def transform_images(
     return map_rows(images, compute, IMAGE, schemas.columns(**types), drops=IMAGE).drop("_ms")
 
 
+def clean_images(images: DataFrame, settings: PixelSettings, outputs: Sequence[str], timed_as: str) -> DataFrame:
+    """Apply all the steps that the settings switch on, without a shuffle."""
+    if not settings.denoise_strength or settings.denoise_with_opencv:
+        return transform_images(images, cleaning_steps(settings), outputs, timed_as)
+    cleaned = transform_images(
+        _denoised(images, settings.denoise_strength), cleaning_steps(settings), outputs, timed_as
+    )
+    return derive(cleaned, **{timed_as: f"{timed_as} + _denoise_ms"}).drop("_denoise_ms")
+
+
 def cleaning_steps(settings: PixelSettings) -> list[Step]:
-    """The steps that the settings switch on. Channel order is left alone: files always hold true colours."""
-    denoise = filters.denoise_with_opencv if settings.denoise_with_opencv else filters.denoise
+    """The settings' steps that run in Python. Channel order is left alone: files always hold true colours."""
+    denoise = partial(filters.denoise_with_opencv, strength=settings.denoise_strength)
     steps = [
-        (settings.denoise_strength, partial(denoise, strength=settings.denoise_strength)),
+        (settings.denoise_strength and settings.denoise_with_opencv, denoise),
         (settings.sharpen_kernel, partial(filters.sharpen, kernel=settings.sharpen_kernel)),
         (settings.equalize_clip, partial(filters.equalize, clip=settings.equalize_clip, grid=settings.equalize_grid)),
         (settings.target_size, partial(filters.resize, size=settings.target_size)),
@@ -104,7 +114,14 @@ def cleaning_steps(settings: PixelSettings) -> list[Step]:
 
 def denoise_images(images: DataFrame, strength: float = 10.0, outputs: Sequence[str] = IMAGE) -> DataFrame:
     """Remove sensor noise by colour non-local means with 7x7 patches and a 21x21 search area."""
-    return transform_images(images, [partial(filters.denoise, strength=strength)], outputs)
+    return transform_images(_denoised(images, strength).drop("_denoise_ms"), [], outputs)
+
+
+def _denoised(images: DataFrame, strength: float) -> DataFrame:
+    jvm.register_denoiser(images.sparkSession)
+    sound = "width > 0 AND height > 0 AND length(pixels) = 3D * width * height"
+    filtered = derive(images, _clean=f"{jvm.DENOISE}(if({sound}, pixels, NULL), width, height, {sql.double(strength)})")
+    return derive(filtered, pixels="_clean.pixels", _denoise_ms="_clean.ms").drop("_clean")
 
 
 def sharpen_images(images: DataFrame, kernel: int = 3, outputs: Sequence[str] = IMAGE) -> DataFrame:
