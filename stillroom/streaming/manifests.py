@@ -23,21 +23,29 @@ LIVE_SNAPSHOT = schemas.columns(
 
 
 def stream_version_runs(
-    manifests: DataFrame, root: str, checkpoint: str, interval: str | None = None
+    manifests: DataFrame, root: str, checkpoint: str, interval: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep the dataset and its lineage current, with the number of ``copies`` that each kept row stands for.
 
     A later row can displace a published one, so all rows are logged under ``received`` and the runs that a
     delivery touches are published again from the log. Rows that a replay logs twice count once.
+
+    For large runs that arrive in many deliveries, give a number of ``buckets``. Each run is then divided by image
+    hash into so many subfolders, and only those that a delivery touches are read and rewritten. The number is fixed
+    for the life of the dataset, and no other job may write to that dataset.
     """
-    log = storage.join(root, "received")
+    log, layout = storage.join(root, "received"), ("run_id", "bucket") if buckets else ("run_id",)
 
     def publish(batch: DataFrame, number: int) -> None:
         spark, runs = batch.sparkSession, partition_values(batch)
-        write_partitions(batch, log, replace="nothing")
-        received = read_partitions(spark, log, batch.schema, runs)
+        if buckets:
+            batch = derive(batch, bucket=f"string(pmod(xxhash64(coalesce(image_hash, source_path)), {buckets}))")
+        write_partitions(batch, log, layout, replace="nothing")
+        received = read_partitions(spark, log, batch.schema, runs, layout)
+        if buckets:
+            received = received.where(received["bucket"].isin(partition_values(batch, "bucket")))
         kept = count_copies(with_dataset_types(received))
-        write_partitions(kept, dataset_path(root), regroup=len(runs) > 1)
+        write_partitions(kept, dataset_path(root), layout, regroup=len(runs) * (buckets or 1) > 1)
         write_lineage(read_partitions(spark, dataset_path(root), kept.schema, runs), root, log + "/run_id={run_id}")
 
     return for_each_delivery(manifests, publish, checkpoint, interval)

@@ -32,7 +32,9 @@ OUTPUT_PAIRS = columns(
 )
 THROUGHPUT = columns(model_backend=TEXT, hour_start=TIME, output_count=LONG, failed_count=LONG, max_batch_ms=LONG)
 
-_THROUGHPUT_TABLE = ChangingTable(THROUGHPUT, partial(first_per_key, keys="model_backend, hour_start", order="batch DESC"))
+_THROUGHPUT_TABLE = ChangingTable(
+    THROUGHPUT, partial(first_per_key, keys="model_backend, hour_start", order="batch DESC")
+)
 _LIMITS_PER_SLOT = 8
 _OUTPUT = ("output_id", "image_id", "finished_at")
 

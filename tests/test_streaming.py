@@ -76,6 +76,17 @@ def test_a_late_row_displaces_a_published_duplicate(spark, tmp_path, paths):
     assert set(Path(paths[0], "dataset", "run_id=2").iterdir()) == other_run
 
 
+def test_a_small_delivery_rewrites_one_bucket_of_a_large_run(spark, tmp_path, paths):
+    inbox, stored = Inbox(spark, tmp_path / "in", schemas.TAGGED_MANIFEST), []
+    for rows in ([sighting("1", f"p{i}", f"h{i}") for i in range(400)], [sighting("1", "a", "h7")]):
+        manifests.stream_version_runs(inbox.deliver(*rows), *paths, buckets=16).awaitTermination()
+        stored.append(set(Path(paths[0], "dataset").rglob("part-*")))
+    assert len(stored[0]) == 16 and len(stored[0] - stored[1]) == 1
+    rows = keyed(publish.read_version(spark, paths[0], schema=None), "image_hash")
+    assert (len(rows), rows["h7"]["source_path"], rows["h7"]["copies"]) == (400, "a", 2)
+    assert publish.read_lineage(spark, paths[0]).first().total_images == 400
+
+
 def test_a_late_row_moves_the_first_sighting_but_not_the_newest(spark, tmp_path, paths):
     inbox = Inbox(spark, tmp_path / "in", schemas.TAGGED_MANIFEST)
     for rows in ([sighting("2", "b", "h", 5), sighting("2", "c", "g")], [sighting("1", "a", "h", -900, "old")]):
