@@ -18,12 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     finished = []
     while True:
         edges = save(edges.distinct())
-        marked = save(lookup(edges, _unfinished_roots(edges), ["root"], "node"))
-        finished.append(marked.where("unfinished IS NULL").select("node", "root"))
-        unfinished = marked.where("unfinished")
+        unfinished = save(_unfinished_roots(edges))
         if unfinished.isEmpty():
-            return functools.reduce(DataFrame.unionByName, finished)
-        edges = _small_star(save(_large_star(unfinished)))
+            return functools.reduce(DataFrame.unionByName, finished, edges)
+        marked = save(lookup(edges, unfinished, ["root"], "node"))
+        finished.append(marked.where("unfinished IS NULL").drop("unfinished"))
+        edges = _small_star(save(_large_star(marked.where("unfinished"))))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
