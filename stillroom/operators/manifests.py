@@ -42,7 +42,7 @@ def enforce_schema(manifest: DataFrame, required: StructType = schemas.REQUIRED)
             value = f"nullif({value}, {sql.double(2**63)})"
         if present.get(field.name) != field.dataType:
             casts[field.name] = f"try_cast({value} AS {field.dataType.simpleString()})"
-    return derive(manifest, **casts, versioned_at="current_timestamp()")
+    return derive(manifest, **casts | {"versioned_at": "current_timestamp()"})
 
 
 def tags_to_json(manifest: DataFrame) -> DataFrame:

@@ -89,12 +89,12 @@ def _held_together(manifests: DataFrame, threshold: float) -> DataFrame:
     """Image counts for each pair of labels, a label paired with itself included.
 
     Images with the same set of labels are counted first, so pairs are formed once per distinct set, not per
-    image. Sets are short, because scores that sum to one leave room for few above the threshold.
+    image. Stored scores need not sum to one, so a set may be long: its labels are dealt out before they are paired.
     """
     latest = latest_snapshot(manifests.where(IS_OK), "written_at")
     high = f"map_filter({json_text.number_object('tag_scores')}, (label, score) -> score >= {sql.double(threshold)})"
     sets = summarize(latest.selectExpr(f"sort_array(map_keys({high})) AS labels"), ["labels"], "count(*) AS images")
-    firsts = sets.selectExpr("*", "posexplode(labels) AS (position, label_a)")
+    firsts = sets.selectExpr("*", "posexplode(labels) AS (position, label_a)").repartition("labels", "position")
     pairs = derive(firsts, label_b="explode(slice(labels, position + 1, size(labels)))")
     return save(summarize(pairs, ["label_a", "label_b"], "sum(images) AS both_count"))
 

@@ -47,7 +47,7 @@ def build_index(images: DataFrame, path: str, width: int, passes: int = 2) -> No
 
 
 def search_index(
-    spark: SparkSession, path: str, prompts: Vocabulary, matches: int = 10, probes: int = 4, at_least: int = 500
+    spark: SparkSession, path: str, prompts: Vocabulary, matches: int = 10, probes: int = 2, at_least: int = 500
 ) -> DataFrame:
     """Like ``search_images``, but each prompt looks only into the cells whose centres are closest to it.
 

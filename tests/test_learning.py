@@ -114,8 +114,12 @@ def test_the_classifier_beats_guessing_on_held_out_images(spark, tables):
 
 
 def test_held_out_reviews_influence_nothing(spark, tables, tmp_path):
-    stored, label = pq.read_table(f"{tables}/image_vectors.parquet"), usable(tables, "label_vectors", "base")[0][0]["label"]
-    falsified = [row | {"reviewed_label": label} if row["image_hash"][-1] in "0123" else row for row in stored.to_pylist()]
+    stored, label = pq.read_table(f"{tables}/image_vectors.parquet"), usable(tables, "label_vectors", "base")[0][0][
+        "label"
+    ]
+    falsified = [
+        row | {"reviewed_label": label} if row["image_hash"][-1] in "0123" else row for row in stored.to_pylist()
+    ]
     pq.write_table(pa.Table.from_pylist(falsified, stored.schema), tmp_path / "image_vectors.parquet")
     (tmp_path / "label_vectors.parquet").symlink_to(f"{tables}/label_vectors.parquet")
     before, after = (vectors.train_tag_classifier(spark, folder).drop("subset") for folder in (tables, str(tmp_path)))
@@ -192,7 +196,9 @@ def test_a_prompt_reads_a_smaller_share_of_a_larger_index(spark, tmp_path, monke
     for count in (3000, 48_000):
         scenes = rng.normal(size=(count // 100, 64))
         embeddings = (scenes.repeat(100, axis=0) + 0.4 * rng.normal(size=(count, 64))).astype(np.float32)
-        images = spark.createDataFrame(pa.table({"image_hash": map(str, rng.permutation(count)), "embedding": list(embeddings)}))
+        images = spark.createDataFrame(
+            pa.table({"image_hash": map(str, rng.permutation(count)), "embedding": list(embeddings)})
+        )
         prompts, path = Vocabulary.of(["prompt"] * 20, scenes[:20]), str(tmp_path / str(count))
 
         def observed(entries, prompts, opened, matches, count=count):

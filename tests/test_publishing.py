@@ -136,7 +136,9 @@ def sightings(spark, first: int, last: int, second: int, note: str = "at"):
 
 
 def captions_in(spark, table: str) -> dict[int, str]:
-    return {int(key): row["caption"] for key, row in keyed(maintenance.read_snapshot(spark, table), "image_hash").items()}
+    return {
+        int(key): row["caption"] for key, row in keyed(maintenance.read_snapshot(spark, table), "image_hash").items()
+    }
 
 
 def test_a_merge_that_stops_halfway_shows_nothing_and_loses_nothing(spark, tmp_path, monkeypatch):
@@ -169,7 +171,9 @@ def test_a_small_merge_writes_only_its_own_rows_and_many_are_combined(spark, tmp
 def test_appended_runs_keep_all_history_and_get_their_file_count(spark, tables):
     rows = rows_of(publishing.append_runs(spark, tables))
     assert sum(not row["appended"] for row in rows) == len(table_rows(tables, "dataset_rows"))
-    waiting = {(row["run_id"], row["image_hash"] or row["source_path"]) for row in table_rows(tables, "tagged_manifests")}
+    waiting = {
+        (row["run_id"], row["image_hash"] or row["source_path"]) for row in table_rows(tables, "tagged_manifests")
+    }
     new = [row for row in rows if row["appended"]]
     assert sorted((row["run_id"], row["image_hash"] or row["source_path"]) for row in new) == sorted(waiting)
     files = {(row["run_id"], row["data_file"]) for row in new}
@@ -199,7 +203,9 @@ def test_an_old_dataset_is_read_whatever_each_file_holds(spark, tmp_path):
     imported = legacy.import_legacy_dataset(spark, str(tmp_path / "old"), str(tmp_path / "new"))
     time = datetime(2025, 3, 3, 1, 33, tzinfo=UTC)
     assert set(imported.schema) == set(schemas.DATASET) and imported.count() == 3
-    assert {tuple(row.values()) for row in rows_of(imported.select("run_id", "original_width", "error", "versioned_at"))} == {
+    assert {
+        tuple(row.values()) for row in rows_of(imported.select("run_id", "original_width", "error", "versioned_at"))
+    } == {
         ("007", 3.0, None, time.replace(microsecond=250_000)),
         ("007", 1.5, "unreadable", time),
         (None, None, None, time),
