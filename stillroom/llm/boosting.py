@@ -33,7 +33,9 @@ def fit_trees(
     count, width = rows.shape
     edges = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T
     cells = np.column_stack([np.searchsorted(*column) for column in zip(edges, rows.T)]) + np.arange(width) * _BINS
-    model = BoostedTrees(np.zeros((trees, 2**depth - 1), int), np.zeros((trees, 2**depth - 1)), np.zeros((trees, 2**depth)))
+    model = BoostedTrees(
+        np.zeros((trees, 2**depth - 1), int), np.zeros((trees, 2**depth - 1)), np.zeros((trees, 2**depth))
+    )
     log_odds = np.zeros(count)
     for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
         chances = sigmoid(log_odds)

@@ -5,7 +5,7 @@ with the shingles ordered by their rarity in the corpus, the prefix that must ma
 are joined to windows on that shingle alone. Its place fixes where the window would begin, length and position
 rule out windows that don't fit there, and the rest are verified word for word.
 
-The benchmark is never collected or broadcast and may have any size. Tasks get only a bitmap of fixed size, which
+The benchmark is never collected or broadcast and may have any size. Tasks get only a bitmap of bounded size, which
 spares them from sending shingles that can't match.
 """
 
@@ -25,7 +25,8 @@ from stillroom.schemas import BINARY, INT, LONG, columns
 
 SHINGLE_WORDS = 4
 
-_FILTER_BITS = 1 << 25
+# The bitmap grows with the benchmark, up to 32 MiB.
+_BITS_PER_SHINGLE, _MAX_FILTER_BITS = 2048, 1 << 28
 _WINDOWS = columns(windows=ArrayType(columns(words=BINARY, size=INT, shingles=ArrayType(LONG))))
 _PROBES = columns(n_words=LONG, probes=ArrayType(columns(shingle=LONG, place=LONG, lead=LONG, context=BINARY)))
 
@@ -43,13 +44,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     Null texts have no words. An item without id hits words but isn't listed, and repeated items count once. Null
     and repeated document ids are allowed: each row is judged by its own text. Other columns are ignored.
     """
-    split = text.with_results(benchmark.select("item_id", "text"), lambda items: [_windows(items, window_words)], _WINDOWS)
+    split = text.with_results(
+        benchmark.select("item_id", "text"), lambda items: [_windows(items, window_words)], _WINDOWS
+    )
     listed = save(split.selectExpr("string(item_id) AS item", "inline(windows)"))
     texts = docs.select("doc_id", "text")
     prefixes = save(_rarest_shingles(listed.drop("item").dropDuplicates(["words"]), texts))
 
     wanted = _ShingleFilter(prefixes)
-    probed = text.with_results(texts.selectExpr("*", *row_key()), lambda batch: wanted.probe(batch, window_words), _PROBES)
+    probed = text.with_results(
+        texts.selectExpr("*", *row_key()), lambda batch: wanted.probe(batch, window_words), _PROBES
+    )
     probed = save(probed.drop("text"))
     found = save(_occurrences(probed.selectExpr(*ROW_KEY, "n_words", "inline(probes)"), prefixes))
 
@@ -102,7 +107,7 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _hit_spans(found: DataFrame) -> DataFrame:
-    """Merge each document's occurrences. With starts and ends sorted apart, a span ends where the next start is later."""
+    """Merge a document's occurrences. With starts and ends sorted apart, a span ends if the next start is later."""
     places = found.select(*ROW_KEY, "first", "end").distinct()
     places = summarize(places, ROW_KEY, "sort_array(collect_list(first)) AS a", "sort_array(collect_list(end)) AS b")
     firsts = "filter(a, (x, i) -> coalesce(x > get(b, i - 1), true))"
@@ -115,12 +120,13 @@ class _ShingleFilter:
     """A bitmap that passes the shingles of some windows. Others that pass by chance find no partner in the join."""
 
     def __init__(self, windows: DataFrame):
-        bits = windows.selectExpr(f"pmod(shingle, {_FILTER_BITS}) AS bit", f"least(size, {SHINGLE_WORDS}) AS width")
+        self._size = min(_BITS_PER_SHINGLE << windows.count().bit_length(), _MAX_FILTER_BITS)
+        bits = windows.selectExpr(f"pmod(shingle, {self._size}) AS bit", f"least(size, {SHINGLE_WORDS}) AS width")
         merged = ("bit_or(shiftleft(1L, int(bit % 64))) AS bits", "bit_or(shiftleft(1, width)) AS widths")
         cells = summarize(bits, ["bit DIV 64 AS cell"], *merged).toArrow()
         widths = np.bitwise_or.reduce(cells["widths"].to_numpy())
         self._widths = [width for width in range(1, SHINGLE_WORDS + 1) if widths >> width & 1]
-        self._bitmap = np.zeros(_FILTER_BITS // 64, np.int64)
+        self._bitmap = np.zeros(self._size // 64, np.int64)
         self._bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +152,7 @@ class _ShingleFilter:
         hashes, found = words.hashes(), [np.zeros((3, 0), np.int64)]
         for width in self._widths:
             shingles = text.shingle_hashes(hashes, width).view(np.int64)
-            places = np.flatnonzero(self._bitmap[(shingles & (_FILTER_BITS - 1)) >> 6] >> (shingles & 63) & 1)
+            places = np.flatnonzero(self._bitmap[(shingles & (self._size - 1)) >> 6] >> (shingles & 63) & 1)
             rows = np.searchsorted(words.offsets, places, "right") - 1
             found.append(np.array([shingles[places], places, rows])[:, places + width <= words.offsets[rows + 1]])
         found = np.hstack(found)

@@ -87,7 +87,9 @@ def similar_vector_groups(vectors: DataFrame, settings: GraphSearch = GraphSearc
     expected = save(_audit_counts(nodes, settings))
     for _ in range(_ATTEMPTS):
         found = save(_search(_cells(nodes, settings), settings))
-        totals = save(summarize(found, ["node"], "sum(linked_nodes) AS linked_nodes", "sum(linked_rows) AS linked_rows"))
+        totals = save(
+            summarize(found, ["node"], "sum(linked_nodes) AS linked_nodes", "sum(linked_rows) AS linked_rows")
+        )
         share = "try_divide(sum(least(coalesce(linked_nodes, 0), expected)), sum(expected))"
         recall = expected.join(totals, "node", "left").selectExpr(f"coalesce({share}, 1)").first()[0]
         if recall >= settings.min_recall:
@@ -98,7 +100,9 @@ def similar_vector_groups(vectors: DataFrame, settings: GraphSearch = GraphSearc
 
     roots = connected_components(found.selectExpr("vec_id AS a", "root AS b")).selectExpr("node AS vec_id", "root")
     groups = nodes.join(totals, "node", "left").join(roots, "vec_id", "left")
-    groups = groups.selectExpr("node", "copies - 1 + coalesce(linked_rows, 0) AS links", "coalesce(root, vec_id) AS root")
+    groups = groups.selectExpr(
+        "node", "copies - 1 + coalesce(linked_rows, 0) AS links", "coalesce(root, vec_id) AS root"
+    )
     rows = derive(lookup(rows.select("vec_id", "node"), groups, ["node"], "vec_id"), root="coalesce(root, vec_id)")
     return rows.selectExpr(
         "vec_id",
@@ -161,7 +165,9 @@ def _route(members: pa.Table, fitted: pa.Table, settings: GraphSearch) -> pa.Tab
     excess -= excess.min(1, keepdims=True)
     # Multiples of one vector are equally near to equal centres. Drawing lots among those still divides the cell.
     tied = excess <= _TIE
-    lots = np.array([hash((int.from_bytes(node), len(fitted["cell"][0].as_py()))) for node in members["node"].to_pylist()])
+    lots = np.array(
+        [hash((int.from_bytes(node), len(fitted["cell"][0].as_py()))) for node in members["node"].to_pylist()]
+    )
     nearest = (tied.cumsum(1) > (lots % tied.sum(1))[:, None]).argmax(1)
     apart = np.maximum(_squared_distances(centres, centres), _TIE)[nearest]
     gaps = members["gap"].to_numpy()[:, None] + np.where(tied, 0, excess**2 / (4 * apart))
@@ -196,7 +202,9 @@ def _search(placed: DataFrame, settings: GraphSearch) -> DataFrame:
     united = summarize(lists, ["node"], "sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours")
     # Residents search as slice 0, and visitors in as many further slices as they need.
     slices = save(summarize(placed, ["cell"], f"1 + ceil(count_if(NOT home) / {settings.cell_size}) AS slices"))
-    queries = derive(lookup(placed, slices, ["cell"], "node"), slice="if(home, 0, 1 + pmod(xxhash64(node), slices - 1))")
+    queries = derive(
+        lookup(placed, slices, ["cell"], "node"), slice="if(home, 0, 1 + pmod(xxhash64(node), slices - 1))"
+    )
     graphs = shards.join(united, "node").join(slices, "cell")
     found = "node binary, vec_id long, linked_nodes long, linked_rows long, root long"
     return _by_slice(queries, graphs).applyInArrow(search, found)

@@ -28,6 +28,7 @@ LONGEST_GRAM = 3
 # N-grams are hashed into this many features, which bounds the model at 1 MiB per language.
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
+MAX_LANGUAGES = 256
 
 # Besides each sampled text the model sees one excerpt of each of these lengths, so that it learns short texts too.
 _EXCERPT_CHARACTERS = (12, 40, 160)
@@ -122,6 +123,8 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 def fit_weights(texts: list[str], labels: list[str], idf: np.ndarray) -> LanguageModel:
     """Train on four of every five texts of a language, and calibrate on the fifth."""
     languages, random = tuple(sorted(set(labels))), np.random.default_rng(0)
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"A model travels with the tasks, and holds at most {MAX_LANGUAGES} languages")
     training, calibration, seen = [], [], dict.fromkeys(languages, 0)
     for content, label in zip(texts, labels):
         seen[label] += 1
@@ -157,7 +160,9 @@ def follow_the_regularised_leader(
         gradient = np.outer(values, errors)
         square += gradient * gradient
         pulls[features], squares[features] = pull + gradient - (np.sqrt(square) - root) / rate * weights, square
-    return leader(pulls, np.sqrt(squares))
+    for pull, square in zip(np.split(pulls, 64), np.split(squares, 64)):
+        pull[:] = leader(pull, np.sqrt(square))
+    return pulls
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

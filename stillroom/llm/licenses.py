@@ -29,7 +29,9 @@ FRAGMENTS = {
     "{license}": "licen[cs]e",
     "{v}": "(?:version |ver |v ?)?",
     "{or_later}": "(?: only| or (?:any )?later(?: version)?)?",
-    "{granted}": "(?:licen[cs]ed|released|distributed|available|published|provided) under(?: the terms of)?(?: the| an?)?",
+    "{granted}": (
+        "(?:licen[cs]ed|released|distributed|available|published|provided) under(?: the terms of)?(?: the| an?)?"
+    ),
     "{gap}": r"(?: (?!redistribution and use)\S++){0,160}?",
 }
 

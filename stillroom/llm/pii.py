@@ -141,7 +141,9 @@ def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> flo
 def _matches(texts: list[str], patterns: Sequence[Pattern]) -> Iterator[tuple[int, Span, int]]:
     """The text's number, the span and the pattern's number, for every match."""
     column = pa.array(texts, pa.large_string())
-    passing = {gate: np.flatnonzero(pc.match_substring_regex(column, gate)) for gate in {each.gate for each in patterns}}
+    passing = {
+        gate: np.flatnonzero(pc.match_substring_regex(column, gate)) for gate in {each.gate for each in patterns}
+    }
     for number, pattern in enumerate(patterns):
         for row in passing[pattern.gate].tolist():
             yield from ((row, span, number) for span in pattern.spans(texts[row]))

@@ -20,7 +20,9 @@ _ALPHABETS = {
     "b": string.ascii_letters + string.digits,
     "p": string.ascii_letters + string.digits + "!#&_",
 }
-_DATES = ("19<9:2>-0<2:1>-1<9:1>", "1<9:1>/0<2:1>/19<9:2>", "<2:1>.<2:1>.200<9:1>", "<2:1> May 19<9:2>", "June <2:1>, 19<9:2>")
+_DATES = (
+    "19<9:2>-0<2:1>-1<9:1>", "1<9:1>/0<2:1>/19<9:2>", "<2:1>.<2:1>.200<9:1>", "<2:1> May 19<9:2>", "June <2:1>, 19<9:2>"
+)
 
 # Personal data by its form alone.
 _EVIDENT = {
@@ -28,9 +30,13 @@ _EVIDENT = {
     "ip": ("2001:<h:3-4>:<h:4>::<h:2-4>", ":".join(["<h:3-4>"] * 8), "1<9:2>[.]<2:2>[.]<9:1>[.]1<9:2>"),
     "card": ("4<9:3>.<9:4>.<9:4>.<9:4>", "5<9:3>/<9:4>/<9:4>/<9:4>", "4<9:3>  <9:4>  <9:4>  <9:4>"),
     "phone": ("(<2:3>) <2:3>-<9:4>", "<2:3>-<2:3>-<9:4>", "<2:3>.<2:3>.<9:4>", "0<2:1> <9:2> <9:2> <9:2> <9:2>"),
-    "secret": ("AKIA<A:16>", "ghp_<b:36>", "sk-<b:32-48>", "xoxb-<9:11>-<b:24>", "AIza<b:35>", "eyJ<b:17>.<b:40>.<b:43>"),
+    "secret": (
+        "AKIA<A:16>", "ghp_<b:36>", "sk-<b:32-48>", "xoxb-<9:11>-<b:24>", "AIza<b:35>", "eyJ<b:17>.<b:40>.<b:43>"
+    ),
     "national_id": ("1<9:2>-<2:2>-<2:4>", "4<9:2>-<2:2>-<2:4>"),
-    "iban": ("DE00 <9:4> <9:4> <9:4> <9:4> <9:2>", "FR00<9:23>", "GB00<A:4><9:14>", "ES00 <9:4> <9:4> <9:4> <9:4> <9:4>"),
+    "iban": (
+        "DE00 <9:4> <9:4> <9:4> <9:4> <9:2>", "FR00<9:23>", "GB00<A:4><9:14>", "ES00 <9:4> <9:4> <9:4> <9:4> <9:4>"
+    ),
 }
 # Personal data after one of the kind's cue words, and harmless otherwise.
 _AMBIGUOUS = {

@@ -22,7 +22,8 @@ def build(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarra
     graph, waiting, done = np.full((count, degree), count), np.delete(np.arange(count), start), 0
     while done < len(waiting):
         batch = waiting[done : done + min(done + 1, _BATCH)]
-        graph[batch] = robust_prune(points, batch, greedy_search(points, graph, start, points[batch], beam), degree, alpha)
+        nearest = greedy_search(points, graph, start, points[batch], beam)
+        graph[batch] = robust_prune(points, batch, nearest, degree, alpha)
         sources, columns = np.nonzero(graph[batch] < count)
         arriving = as_rows(graph[batch][sources, columns], batch[sources], count)[:, :degree]
         touched = np.flatnonzero(arriving[:, 0] < count)
@@ -39,8 +40,10 @@ def as_rows(sources: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     return graph
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
-    """For each node, take candidates nearest first, skipping any that is ``alpha`` times nearer to one already taken."""
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
+    """For each node, take candidates nearest first, skipping any that is ``alpha`` times nearer to a taken one."""
     distances = _distances(points, candidates, points[nodes])
     order = np.argsort(distances, axis=1, kind="stable")
     candidates, distances = np.take_along_axis(candidates, order, 1), np.take_along_axis(distances, order, 1)

@@ -9,15 +9,16 @@ WITH RECURSIVE
 split AS (SELECT doc_id, {_BY_WHITE_SPACE} AS words FROM documents),
 numbered AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 sets AS (
-    SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ')
+           OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
     FROM numbered QUALIFY place <= greatest(n - 4, 1)),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN sets USING (doc_id) GROUP BY ALL),
 common AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM sets a JOIN sets b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common.n >= 75 * (x.n + y.n - common.n)),
-reached(doc_id, other) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 """
@@ -31,10 +32,13 @@ windows AS (
 split AS (SELECT doc_id, {_BY_PUNCTUATION} AS words FROM documents),
 numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 ahead AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
     FROM numbered),
 runs AS (SELECT doc_id, place, next[1 : size] AS wanted FROM ahead, (SELECT DISTINCT size FROM windows)),
-hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS hit FROM runs JOIN windows USING (wanted)),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS hit
+    FROM runs JOIN windows USING (wanted)),
 totals AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS listed

@@ -77,7 +77,9 @@ def write_token_files(
             yield pa.record_batch([[name], [len(documents)], [len(ids)], [blocks], [len(content)]], MANIFEST.names[:-1])
 
     with temporary_tables():
-        shards = save(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(write, MANIFEST[:-1]))
+        shards = save(
+            rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(write, MANIFEST[:-1])
+        )
         with_total_before(shards, "n_tokens", ["file"], "start").write.parquet(storage.join(folder, "manifest"))
     return read_manifest(spark, folder)
 
@@ -177,7 +179,9 @@ def _pack(documents: np.ndarray, ids: np.ndarray, block_tokens: int) -> tuple[by
 
 def _as_rows(documents: np.ndarray, position: int, ids: np.ndarray, shard_start: int) -> pa.RecordBatch:
     offsets = offsets_of(documents["n_tokens"])
-    packed = pa.Array.from_buffers(pa.large_binary(), len(documents), [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)])
+    packed = pa.Array.from_buffers(
+        pa.large_binary(), len(documents), [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)]
+    )
     names = pa.array(documents["doc_id"].copy(), mask=documents["unnamed"].copy())
     values = [names, shard_start + position + offsets[:-1], np.diff(offsets), packed.cast(pa.binary())]
     return pa.record_batch(values, TOKENS.names)

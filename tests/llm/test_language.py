@@ -20,7 +20,9 @@ def test_rare_languages_are_learned_and_odd_rows_get_defined_results(spark):
     labelled = [*common, (SAMPLES["el"], "el"), (SAMPLES["zh"], "zh"), ("unlabelled", None), (None, "xx"), ("12", "yy")]
     model = language.fit_language_model(spark.createDataFrame(labelled, "text string, lang string"), max_documents=8)
     assert model.languages == ("el", "en", "zh")
-    rows = [*enumerate([*ODD_TEXTS, "12 + 3 = 15", "ΚΑΙΡΌΣ ΚΑΛΌΣ", "天气很好"]), (None, "the weather"), (None, "the weather")]
+    rows = [
+        *enumerate([*ODD_TEXTS, "12 + 3 = 15", "ΚΑΙΡΌΣ ΚΑΛΌΣ", "天气很好"]), (None, "the weather"), (None, "the weather")
+    ]
     named = language.identify_language(documents(spark, rows), model).collect()
     assert len(named) == len(rows) and all(0 <= row.score <= 1 for row in named)
     found = {row.text: row.lang_pred for row in named}
@@ -36,7 +38,9 @@ def test_a_model_without_training_rows_determines_nothing(spark):
 
 def test_document_frequencies_cover_all_rows(spark):
     texts = ["abc abc", "abd", "abd", None]
-    frequencies = np.bincount(language.count_grams([content or "" for content in texts]).features, minlength=language.FEATURES)
+    frequencies = np.bincount(
+        language.count_grams([content or "" for content in texts]).features, minlength=language.FEATURES
+    )
     idf = language.inverse_document_frequencies(documents(spark, enumerate(texts)))
     np.testing.assert_allclose(idf, 1 + np.log(5 / (1 + frequencies)), rtol=1e-6)
 
@@ -44,11 +48,17 @@ def test_document_frequencies_cover_all_rows(spark):
 def test_grams_ignore_case_and_neighbouring_texts():
     alone, among = language.count_grams(["été, là"]), language.count_grams(["xyz", "ÉTÉ; LÀ", "abc"])
     own = slice(*among.offsets[1:3])
-    assert alone.features.tolist() == among.features[own].tolist() and alone.counts.tolist() == among.counts[own].tolist()
+    assert alone.features.tolist() == among.features[
+        own
+    ].tolist() and alone.counts.tolist() == among.counts[own].tolist()
 
 
 def test_the_l1_penalty_zeroes_weights_without_evidence():
-    examples = [(np.array([label, 2 + number]), np.array([1, 0.001], np.float32), label) for number in range(20) for label in (0, 1)]
+    examples = [
+        (np.array([label, 2 + number]), np.array([1, 0.001], np.float32), label)
+        for number in range(20)
+        for label in (0, 1)
+    ]
     weights = language.follow_the_regularised_leader(examples, classes=2)
     assert np.flatnonzero(weights.any(1)).tolist() == [0, 1] and weights[:2].argmax(1).tolist() == [0, 1]
 

@@ -67,7 +67,9 @@ def test_tracked_phrases_in_the_sample_documents_agree_with_brute_force(spark, t
     phrases = [(phrase.split(), label) for phrase, label in queries.TRACKED_PHRASES.items()]
     for document in table_rows(tables, "documents"):
         row, words = found[document["doc_id"]], by_punctuation(document["text"])
-        places = {at: label for at in range(len(words)) for each, label in phrases if words[at : at + len(each)] == each}
+        places = {
+            at: label for at in range(len(words)) for each, label in phrases if words[at : at + len(each)] == each
+        }
         assert (row["n_words"], row["n_base"]) == (len(words), len(places))
         assert (row["first_word"], row["last_word"]) == (min(places, default=None), max(places, default=None))
         assert row["base_labels"] == ",".join(sorted(set(places.values())))

@@ -32,11 +32,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         results.append(save(stage(spark, results[-1], folder)))
     assert all(result.columns == results[0].columns for result in results[:-1])
-    good, distinct, uncontaminated, mixed, written = (sorted(row.doc_id for row in each.collect()) for each in results[1:])
+    good, distinct, uncontaminated, mixed, written = (
+        sorted(row.doc_id for row in each.collect()) for each in results[1:]
+    )
     assert good == sorted([*range(60), 5, 80, 81])
     assert distinct == list(range(60))
     assert uncontaminated == [0, 1, *range(3, 60)]
-    assert set(mixed) <= set(uncontaminated) and [sum(name % 2 == side for name in mixed) for side in (0, 1)] == [20, 39]
+    assert set(mixed) <= set(uncontaminated) and [
+        sum(name % 2 == side for name in mixed) for side in (0, 1)
+    ] == [20, 39]
     assert written == mixed
 
 

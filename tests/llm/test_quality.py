@@ -39,7 +39,9 @@ def test_forward_backward_agrees_with_summing_over_all_labellings():
         marginals.extend(weights @ paths / weights.sum())
         np.add.at(pairs, (paths[:, :-1], paths[:, 1:]), weights[:, None] / weights.sum())
         log_partition += np.log(weights.sum())
-    for found, expected in zip(quality.forward_backward(evidence, transitions, offsets), (marginals, pairs, log_partition)):
+    for found, expected in zip(
+        quality.forward_backward(evidence, transitions, offsets), (marginals, pairs, log_partition)
+    ):
         np.testing.assert_allclose(found, expected, rtol=1e-9)
 
 
@@ -48,7 +50,9 @@ def test_a_mixed_document_scores_the_share_of_its_good_lines(model):
     lines = [sentence(draw) for _ in range(4)] + [junk(draw) for _ in range(3)]
     (score,), line_scores = model.score(Texts.of(pa.array(["\n".join(lines)])))
     assert np.round(line_scores[0].as_py()).tolist() == [1, 1, 1, 1, 0, 0, 0]
-    assert score == pytest.approx(np.average(line_scores[0].as_py(), weights=[len(line.encode()) + 1 for line in lines]))
+    assert score == pytest.approx(
+        np.average(line_scores[0].as_py(), weights=[len(line.encode()) + 1 for line in lines])
+    )
     assert np.trace(model.transitions) > model.transitions.sum() / 2
 
 

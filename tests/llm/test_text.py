@@ -13,7 +13,11 @@ from tests.llm.corpora import by_punctuation, by_white_space, documents, smalles
 TEXTS = st.lists(st.none() | st.text("aAbB9 \n\x0b\x00\x1c.éÉ 😀", max_size=60), min_size=1, max_size=6)
 
 
-@pytest.mark.parametrize("folding, split", [(text.BY_WHITE_SPACE, by_white_space), (text.BY_PUNCTUATION, by_punctuation)], ids=["white space", "punctuation"])
+@pytest.mark.parametrize(
+    "folding, split",
+    [(text.BY_WHITE_SPACE, by_white_space), (text.BY_PUNCTUATION, by_punctuation)],
+    ids=["white space", "punctuation"],
+)
 @settings(database=None, deadline=None)
 @given(TEXTS)
 def test_words_match_the_regular_expression_and_hash_alike_only_if_equal(folding, split, texts):
