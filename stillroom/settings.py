@@ -60,6 +60,9 @@ class PixelSettings:
 
     def __post_init__(self):
         check_output_format(self.output_format, self.quality)
+        # JSON gives lists, which couldn't be hashed.
+        for name in ("equalize_grid", "target_size"):
+            object.__setattr__(self, name, getattr(self, name) and tuple(getattr(self, name)))
 
 
 @dataclass(frozen=True)
