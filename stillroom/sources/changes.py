@@ -1,12 +1,13 @@
 """Tables that take frequent small changes without being rewritten.
 
-Each batch of changes is a Parquet folder ``<first>-<last>`` of its own, numbered in order, and a reader resolves
+Each batch of changes is a Parquet folder ``<first>-<last>-<attempt>``, numbered in order, and a reader resolves
 them. Every ``FAN_IN`` folders of one size are combined into one of the next, so a row is rewritten a logarithmic
 number of times and a reader opens few folders. A folder counts once it is marked complete and no larger one
 covers it. Covered folders stay for readers that have begun, and may be expired at leisure.
 """
 
 import re
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -35,7 +36,7 @@ class ChangingTable:
         """Add a batch. After a stop at any point the table has all of it or none, and it can be added again."""
         spark = changes.sparkSession
         path = storage.qualify(spark, path)
-        number = max((last + 1 for _, last in _current_ranges(path)), default=0)
+        number = max((last + 1 for _, last, _ in _current_folders(path)), default=0)
         _write(self.resolve(derive(changes, batch=f"{number}L")), path, number, number)
         span = 1
         while (number + 1) % (span * FAN_IN) == 0:
@@ -49,24 +50,22 @@ class ChangingTable:
 
     def _since(self, spark: SparkSession, path: str, batch: int) -> DataFrame:
         schema = schemas.columns(self.schema, batch=schemas.LONG)
-        folders = [storage.literal(_folder(path, *each)) for each in _current_ranges(path) if each[0] >= batch]
+        folders = [storage.literal(folder) for first, _, folder in _current_folders(path) if first >= batch]
         return self.resolve(spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema))
 
 
-def _current_ranges(path: str) -> list[tuple[int, int]]:
-    names = (re.fullmatch(r"(\d+)-(\d+)", entry.base_name) for entry in storage.list_folder(path))
+def _current_folders(path: str) -> list[tuple[int, int, str]]:
+    names = (re.fullmatch(r"(\d+)-(\d+)-\w+", entry.base_name) for entry in storage.list_folder(path))
+    folders = [(int(name[1]), int(name[2]), storage.join(path, name[0])) for name in names if name]
     current, reached = [], -1
-    for first, last in sorted(((int(name[1]), int(name[2])) for name in names if name), key=lambda r: (r[0], -r[1])):
-        if first > reached and storage.exists(storage.join(_folder(path, first, last), COMPLETE)):
-            current.append((first, last))
+    for first, last, folder in sorted(folders, key=lambda each: (each[0], -each[1])):
+        if first > reached and storage.exists(storage.join(folder, COMPLETE)):
+            current.append((first, last, folder))
             reached = last
     return current
 
 
 def _write(rows: DataFrame, path: str, first: int, last: int) -> None:
-    rows.write.parquet(_folder(path, first, last), mode="overwrite")
-    storage.write_file(storage.join(_folder(path, first, last), COMPLETE), b"")
-
-
-def _folder(path: str, first: int, last: int) -> str:
-    return storage.join(path, f"{first:09d}-{last:09d}")
+    folder = storage.join(path, f"{first:09d}-{last:09d}-{uuid.uuid4().hex[:8]}")
+    rows.write.parquet(folder)
+    storage.write_file(storage.join(folder, COMPLETE), b"")
