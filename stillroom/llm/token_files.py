@@ -14,6 +14,7 @@ A shard, with all numbers little-endian:
 """
 
 import itertools
+import logging
 import math
 import struct
 import zlib
@@ -81,6 +82,7 @@ def write_token_files(
             rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(write, MANIFEST[:-1])
         )
         with_total_before(shards, "n_tokens", ["file"], "start").write.parquet(storage.join(folder, "manifest"))
+    logging.getLogger(__name__).info("Wrote token files to %s", folder)
     return read_manifest(spark, folder)
 
 
