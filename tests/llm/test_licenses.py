@@ -1,3 +1,6 @@
+import random
+import re
+
 import pyarrow as pa
 import pytest
 
@@ -46,6 +49,36 @@ def test_every_keyword_is_one_word():
     assert len(RULES) > 200 and all(by_punctuation(word) == [word] for rule in RULES for word in rule.keywords)
 
 
+def some_match(pattern, draw: random.Random) -> str:
+    """A random string for a parsed regular expression, taking no account of its look-aheads."""
+
+    def piece(kind, value) -> str:
+        match kind.name:
+            case "LITERAL":
+                return chr(value)
+            case "RANGE":
+                return chr(draw.randint(*value))
+            case "CATEGORY":
+                return "x"
+            case "IN":
+                return piece(*draw.choice(value))
+            case "SUBPATTERN":
+                return some_match(value[-1], draw)
+            case "BRANCH":
+                return some_match(draw.choice(value[1]), draw)
+            case "ASSERT_NOT":
+                return ""
+        return "".join(some_match(value[2], draw) for _ in range(draw.randint(value[0], min(value[1], 2))))
+
+    return "".join(piece(*each) for each in pattern)
+
+
+def test_whatever_a_rule_matches_holds_one_of_its_keywords():
+    draw = random.Random(0)
+    samples = ((rule, some_match(re._parser.parse(rule.regex), draw)) for rule in RULES for _ in range(30))
+    assert {sample for rule, sample in samples if not set(sample.split()) & set(rule.keywords)} == set()
+
+
 def test_containment_beats_priority_and_priority_settles_the_rest():
     inner, outer, same = Detection(2, 4, 0), Detection(0, 5, 7), Detection(0, 5, 8)
     weaker, stronger, apart = Detection(6, 9, 3), Detection(8, 12, 2), Detection(12, 13, 9)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from stillroom.llm import queries, token_files
@@ -64,6 +65,23 @@ def test_odd_rows_round_trip_through_many_shards_and_blocks(spark, as_if_large,
         token_files.write_token_files(documents(spark, rows), folder, BY_WORD)
 
 
+def test_a_writer_that_fails_halfway_leaves_the_same_files(spark, as_if_large, tmp_path):
+    class Unreliable(TokenEncoder):
+        calls = []
+
+        def encode(self, texts):
+            self.calls.append(attempt := TaskContext.get().taskAttemptId())
+            if TaskContext.get().attemptNumber() == 0 and self.calls.count(attempt) == 2:
+                raise OSError("made-up loss of an executor")
+            return super().encode(texts)
+
+    docs = documents(spark, [(number, prose(random.Random(number), 9)) for number in range(80)])
+    for name, kind in (("steady", TokenEncoder), ("retried", Unreliable)):
+        token_files.write_token_files(docs, str(tmp_path / name), kind.from_file(PATH, 1), shard_tokens=1)
+    steady, retried = ({path.name for path in (tmp_path / name).glob("*.rans")} for name in ("steady", "retried"))
+    assert steady == retried and token_files.read_token_files(spark, str(tmp_path / "retried")).count() == 80
+
+
 def test_damage_is_noticed_and_spoils_only_its_block(spark, tmp_path):
     rows = [(0, prose(random.Random(0), 50))] * 3
     token_files.write_token_files(documents(spark, rows), str(tmp_path), WHOLE, block_tokens=1)
