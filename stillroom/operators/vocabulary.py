@@ -83,6 +83,11 @@ class LargeVocabulary:
         """Refuses the operators that need all labels at once."""
         raise ValueError(f"A vocabulary of more than {MAX_ENTRIES} entries can only be used to tag stored embeddings")
 
+    @property
+    def labels(self) -> tuple[str, ...]:
+        """Refused like ``scorable``."""
+        return self.scorable().labels
+
 
 def load_vocabularies(label_vectors: DataFrame, names: Sequence[str], width: int) -> list[Vocabulary | LargeVocabulary]:
     """The named vocabularies of a label table, each ordered by ``label_id``."""
