@@ -118,7 +118,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     distinct = save(first_per_key(linkable, "digest", "doc_id"))
 
     suspects = save(_in_shared_buckets(distinct, settings))
-    reread = text.with_results(texts.join(suspects, "doc_id", "semi"), settings.sketch_and_set, _SKETCH_AND_SET)
+    # Suspects, like shared buckets, grow with the corpus, so they are never left to be broadcast.
+    reread = texts.join(suspects.hint("merge"), "doc_id", "semi")
+    reread = text.with_results(reread, settings.sketch_and_set, _SKETCH_AND_SET)
     sets = save(first_per_key(reread.drop("text"), "digest", "doc_id"))
     spokes = save(_compare_with_hubs(suspects, sets, settings))
     to_hubs = spokes.where("linked").selectExpr("doc_id AS a", "hub_id AS b")
@@ -143,12 +145,15 @@ def _in_shared_buckets(distinct: DataFrame, settings: MinHash) -> DataFrame:
     bands = ", ".join(f"xxhash64({at}, substr(signature, {at}, {size}))" for at in range(1, 4 * settings.hashes, size))
     entries = distinct.selectExpr("digest", "doc_id", f"explode(array({bands})) AS bucket")
     shared = save(summarize(entries, ["bucket"], "count(*) AS members").where("members > 1"))
-    members = lookup(entries, shared, ["bucket"], "digest", "inner")
+    members = lookup(entries, shared.hint("merge"), ["bucket"], "digest", "inner")
     return summarize(members, ["digest", "doc_id"], "collect_list(bucket) AS buckets", "sum(members) AS reach")
 
 
 def _compare_with_hubs(suspects: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """One row for each set and hub of any of its buckets, saying whether the two are linked."""
+    """One row for each set and hub of any of its buckets, saying whether the two are linked.
+
+    A set's ``team`` is the id of the best hub that it is linked to, or else its own. Equal teams are connected.
+    """
     members = suspects.selectExpr("digest", "reach", "explode(buckets) AS bucket")
     hubs = save(summarize(members, ["bucket"], "max(struct(reach, digest)) AS best"))
     pairs = lookup(members, hubs, ["bucket"], "digest", "inner").where("digest != best.digest")
@@ -162,19 +167,18 @@ def _compare_with_hubs(suspects: DataFrame, sets: DataFrame, settings: MinHash)
         return pa.array(map(settings.are_linked, *values), pa.bool_())
 
     linked = are_linked("signature", "shingles", "hub_signature", "hub_set").alias("linked")
-    return both.select("hub", "hub_id", "hub_reach", "digest", "doc_id", "n_shingles", linked)
+    spokes = both.select("hub", "hub_id", "hub_reach", "digest", "doc_id", "n_shingles", linked)
+    best = "max(if(linked, struct(hub_reach, hub_id), NULL)) OVER (PARTITION BY digest)"
+    return derive(spokes, team=f"coalesce(({best}).hub_id, doc_id)").drop("hub_reach")
 
 
 def _unsettled(spokes: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
     """The members that may still have a link which joins two groups.
 
-    A *team* is a hub with the members linked to it. A link between teams can only rest on shingles that occur in
-    more than one team, so a member with too few of those is left out. That removes the many documents that
-    share a bucket only for a common passage.
+    A link between teams can only rest on shingles that occur in more than one team, so a member with too few of
+    those is left out. That removes the many documents that share a bucket only for a common passage.
     """
-    choices = spokes.selectExpr("*", "if(linked, struct(hub_reach, hub_id), NULL) AS choice")
-    teams = summarize(choices, ["digest"], "coalesce(max(choice).hub_id, min(doc_id)) AS team")
-    members = save(_around_open_hubs(save(spokes.join(teams, "digest"))))
+    members = save(_around_open_hubs(spokes))
     occurrences = sets.join(members.select("digest", "team").distinct(), "digest")
     shingle = F.explode(F.arrow_udf(_unpacked, "array<long>")("shingles")).alias("shingle")
     occurrences = save(occurrences.select("digest", "team", shingle))
@@ -215,7 +219,8 @@ def _compare_in_tiles(members: DataFrame, sets: DataFrame, settings: MinHash) ->
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _spanning_links(tile, settings)
+        # A task that runs again must choose the same forest, since parts of both attempts may be used.
+        return _spanning_links(tile.sort_by([("doc_id", "ascending"), ("signature", "ascending")]), settings)
 
     return tiles.groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long")
 
