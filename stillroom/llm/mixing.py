@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame
 from stillroom.core.relational import derive, lookup, summarize
 from stillroom.core.runtime import save, saves_its_result, ship_package
 from stillroom.functions import sql
-from stillroom.llm import text
 from stillroom.llm.arrays import scramble
 from stillroom.llm.corpus import ROW_KEY, row_key, take_rows, with_total_before
-from stillroom.schemas import LONG, columns
 
 # The landing tries 2 ** LANDING_DOCUMENTS subsets.
 LANDING_DOCUMENTS = 12
 
 _CONTENT = "text, source"
+_WORD_COUNT = r"bigint(regexp_count(coalesce(text, ''), r'[^\x20\x09-\x0D]+')) AS size"
 # A join key under which the null source matches itself.
 _SOURCE_KEY = "coalesce(concat('=', source), '') AS source_key"
 _DECIDED = 1e-9
@@ -58,8 +57,7 @@ def plan_mix(
     """
     if block_documents < 4 * LANDING_DOCUMENTS:
         raise ValueError(f"A block needs room for at least {4 * LANDING_DOCUMENTS} documents")
-    keyed = docs.selectExpr("doc_id", "source", "text", _SOURCE_KEY, *row_key(_CONTENT))
-    sized = save(text.with_results(keyed, _count_words, columns(size=LONG)).drop("text"))
+    sized = save(docs.selectExpr("doc_id", "source", _WORD_COUNT, _SOURCE_KEY, *row_key(_CONTENT)))
     totals = summarize(sized, ["source_key"], "sum(size) AS source_size", "count(*) AS documents")
     weighted = summarize(weights.where("weight > 0"), [_SOURCE_KEY], "sum(double(weight)) AS weight")
     targets = _with_targets(save(totals.join(weighted, "source_key", "left").fillna(0, "weight")), share, max_repeats)
@@ -79,10 +77,6 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     return take_rows(docs, wanted, _CONTENT)
 
 
-def _count_words(texts: text.Texts) -> list[np.ndarray]:
-    return [texts.words(text.BY_WHITE_SPACE).counts]
-
-
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that aren't full make up the rest."""
     limit, level = f"{max_repeats} * source_size", 0.0
