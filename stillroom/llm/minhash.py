@@ -118,7 +118,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> Dat
     distinct = save(first_per_key(linkable, "digest", "doc_id"))
 
     suspects = save(_in_shared_buckets(distinct, settings))
-    # Suspects, like shared buckets, grow with the corpus, so they are never left to be broadcast.
+    # Suspects, shared buckets and pairs grow with the corpus, so they are never left to be broadcast.
     reread = texts.join(suspects.hint("merge"), "doc_id", "semi")
     reread = text.with_results(reread, settings.sketch_and_set, _SKETCH_AND_SET)
     sets = save(first_per_key(reread.drop("text"), "digest", "doc_id"))
@@ -159,7 +159,7 @@ def _compare_with_hubs(suspects: DataFrame, sets: DataFrame, settings: MinHash)
     pairs = lookup(members, hubs, ["bucket"], "digest", "inner").where("digest != best.digest")
     pairs = save(pairs.selectExpr("digest", "best.digest AS hub", "best.reach AS hub_reach").distinct())
     hub_sets = sets.selectExpr("digest AS hub", "doc_id AS hub_id", "signature AS hub_signature", "shingles AS hub_set")
-    both = lookup(pairs.join(sets, "digest"), hub_sets, ["hub"], "digest", "inner", counted=pairs)
+    both = lookup(pairs.hint("merge").join(sets, "digest"), hub_sets, ["hub"], "digest", "inner", counted=pairs)
 
     @F.arrow_udf(BOOLEAN)
     def are_linked(*sides: pa.Array) -> pa.Array:
@@ -179,7 +179,7 @@ def _unsettled(spokes: DataFrame, sets: DataFrame, settings: MinHash) -> DataFra
     those is left out. That removes the many documents that share a bucket only for a common passage.
     """
     members = save(_around_open_hubs(spokes))
-    occurrences = sets.join(members.select("digest", "team").distinct(), "digest")
+    occurrences = sets.join(members.select("digest", "team").distinct().hint("merge"), "digest")
     shingle = F.explode(F.arrow_udf(_unpacked, "array<long>")("shingles")).alias("shingle")
     occurrences = save(occurrences.select("digest", "team", shingle))
     crossing = summarize(occurrences, ["shingle"], "min(team) != max(team) AS crosses").where("crosses")
