@@ -86,7 +86,8 @@ def _with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     anchored = text.with_results(texts, lambda batch: [_anchors(batch, window)], _ANCHORS)
     anchors = save(anchored.selectExpr(*ROW_KEY, "inline(anchors)"))
     shared = summarize(anchors, ["anchor"], "count(*) + count_if(recurs) AS occurrences").where("occurrences > 1")
-    return lookup(anchors.drop("recurs"), save(shared.select("anchor")), ["anchor"], "id_key, start", "inner").distinct()
+    suspects = lookup(anchors, save(shared.select("anchor")), ["anchor"], "id_key, start", "inner")
+    return suspects.drop("recurs").distinct()
 
 
 def _anchors(texts: text.Texts, window: int) -> pa.Array:
@@ -133,7 +134,8 @@ def _cut_pieces(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame
             pieces = to_slices(whole.data, whole.offsets[rows] + starts, ends - starts + window - 1)
             yield pa.record_batch([*(batch[key].take(rows) for key in ROW_KEY), starts, anchors, pieces], _PIECES.names)
 
-    return texts.drop("doc_id").join(wanted, ROW_KEY).mapInArrow(cut, _PIECES)
+    # Saving the few texts that have pieces releases the shuffle of all texts before the pieces need their own.
+    return save(texts.drop("doc_id").join(wanted, ROW_KEY)).mapInArrow(cut, _PIECES)
 
 
 def _divide_crowded(pieces: DataFrame, window: int, pieces_per_anchor: int) -> DataFrame:
