@@ -62,21 +62,30 @@ def stream_merge_outputs(
     lateness: str | None = None,
     state_partitions: int | None = None,
     interval: str | None = None,
+    slices: int = 2,
 ) -> StreamingQuery:
     """Append every caption and tag output of one image that finished within the limit of each other.
 
     The join key includes a time slot a few times as long as the limit, and a caption is filed under each slot
-    that its range touches. An image with very many outputs is thus spread out, not compared with itself.
+    that its range touches. Within a slot, each side is dealt into ``slices``, and every two slices meet under a key
+    of their own. A burst of outputs for one image is thus spread over ``slices`` squared keys, for ``slices`` times
+    the state. The number is fixed for the life of the checkpoint.
     """
+    if slices < 1:
+        raise ValueError(f"The number of slices must be positive, not {slices}")
     limit = within_minutes * 60
+    own, every = f"pmod(hash(output_id), {slices})", f"explode(sequence(0, {slices - 1}))"
 
     def slot(offset: int) -> str:
         return f"floor((unix_seconds(finished_at) + {offset}) / {_LIMITS_PER_SLOT * max(limit, 1)})"
 
     captions = _once_each(captions.selectExpr(*_OUTPUT, "caption", "model_backend"), lateness)
     captions = derive(captions, slot=f"explode(sequence({slot(-limit)}, {slot(limit)}))")
-    tags = derive(_once_each(tags.selectExpr(*_OUTPUT, "tags"), lateness), slot=slot(0))
+    captions = derive(captions, caption_slice=own, tag_slice=every)
+    tags = _once_each(tags.selectExpr(*_OUTPUT, "tags"), lateness)
+    tags = derive(tags, slot=slot(0), caption_slice=every, tag_slice=own)
     close = f"""c.image_id = t.image_id AND c.slot = t.slot
+        AND c.caption_slice = t.caption_slice AND c.tag_slice = t.tag_slice
         AND t.finished_at >= c.finished_at - INTERVAL {limit} SECONDS
         AND t.finished_at <= c.finished_at + INTERVAL {limit} SECONDS"""
     pairs = (

@@ -1,6 +1,7 @@
 """The streaming jobs across restarts, replays, late rows and repeated rows."""
 
 import os
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -126,6 +127,16 @@ def test_outputs_pair_up_within_the_limit_whichever_comes_first(spark, tmp_path,
     assert sorted(tuple(pair.values()) for pair in pairs) == [(1, 1, NOON), (1, 3, NOON + HOUR), (2, 5, long_ago)]
 
 
+def test_a_burst_for_one_image_is_paired_by_several_tasks(spark, tmp_path, paths):
+    burst = [output(number, NOON) for number in range(40)]
+    captions = Inbox(spark, tmp_path / "captions", schemas.CAPTION_OUTPUTS).deliver(*burst)
+    tags = Inbox(spark, tmp_path / "tags", schemas.TAG_OUTPUTS).deliver(*burst)
+    workers.stream_merge_outputs(captions, tags, *paths, slices=4).awaitTermination()
+    pairs = spark.read.parquet(paths[0]).select("caption_output_id", "tag_output_id", "_metadata.file_name").collect()
+    assert sorted(pair[:2] for pair in pairs) == [(caption, tag) for caption in range(40) for tag in range(40)]
+    assert max(Counter(pair.file_name for pair in pairs).values()) < 0.6 * len(pairs)
+
+
 @pytest.mark.parametrize("lateness", [None, "90 days"])
 def test_throughput_counts_late_rows_and_no_row_twice(spark, tmp_path, paths, lateness):
     inbox = Inbox(spark, tmp_path / "in", schemas.CAPTION_OUTPUTS)
