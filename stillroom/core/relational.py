@@ -12,6 +12,9 @@ from stillroom.core.runtime import is_small, tuning
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 10_000
 
+# A Bloom filter has at most so many 64-bit words. With ten million keys it passes about 1% of the others.
+FILTER_WORDS = 1 << 21
+
 
 def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions."""
@@ -79,6 +82,18 @@ def lookup_summary(
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), how)
 
 
+def possibly_matching(table: DataFrame, rows: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """All of ``table`` whose key is in ``rows``, and a little else, without shuffling ``table``.
+
+    The keys are reduced to a blocked Bloom filter (Putze et al., 2007), which is broadcast as at most ``words`` rows
+    however many keys there are. A fuller filter passes more rows and never loses one.
+    """
+    word = f"pmod(xxhash64({key}), {words})"
+    bits = " | ".join(f"shiftleft(1L, hash({key}) >> {shift})" for shift in (0, 6, 12))
+    bloom = summarize(rows, [f"{word} AS _word"], f"bit_or({bits}) AS _bits")
+    return table.join(F.broadcast(bloom), F.expr(f"_word = {word} AND (_bits | {bits}) = _bits"), "semi")
+
+
 def _slices_per_key(rows: DataFrame, keys: list[str]) -> str | None:
     """An expression for the number of slices of a row's key, or ``None`` if no key is hot.
 
