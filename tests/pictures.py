@@ -63,6 +63,15 @@ def blank_fax(side: int) -> bytes:
     return b"II*\0" + struct.pack("<IH", 8, len(tags)) + entries + bytes(4) + data
 
 
+def ink_tiff(inks: np.ndarray) -> bytes:
+    """A TIFF file whose pixels are amounts of cyan, magenta, yellow and black."""
+    (height, width), start = inks.shape[:2], 8 + 2 + 9 * 12 + 4
+    tags = [(256, 1, width), (257, 1, height), (258, 4, start), (259, 1, 1), (262, 1, 5), (273, 1, start + 8)]
+    tags += [(277, 1, 4), (278, 1, height), (279, 1, inks.size)]
+    directory = b"".join(struct.pack("<HHII", tag, 3, count, value) for tag, count, value in tags)
+    return b"II*\0" + struct.pack("<IH", 8, len(tags)) + directory + struct.pack("<I4H", 0, 8, 8, 8, 8) + inks.tobytes()
+
+
 def exif(orientation: int, order: str = "<") -> bytes:
     return (b"II" if order == "<" else b"MM") + struct.pack(order + "HIHHHIHHI", 42, 8, 1, 274, 3, 1, orientation, 0, 0)
 
