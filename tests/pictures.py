@@ -49,6 +49,12 @@ def png_of(picture: np.ndarray) -> bytes:
     return png(picture[..., ::-1])
 
 
+def packed_png(indices: np.ndarray, depth: int, colour_type: int = 3, **chunks: bytes) -> bytes:
+    """A palette or grey PNG file with ``depth`` bits for each of the indices."""
+    bits = np.unpackbits(indices.astype(np.uint8)[..., None], axis=2)[..., -depth:].reshape(len(indices), -1)
+    return png(np.packbits(bits, axis=1), colour_type, depth, indices.shape[1], **chunks)
+
+
 def bmp_of(picture: np.ndarray) -> bytes:
     height, width = picture.shape[:2]
     data = b"".join(row.tobytes() + bytes(-3 * width % 4) for row in picture[::-1])

@@ -12,14 +12,14 @@ from pyspark.errors import PythonException
 from stillroom import models
 from stillroom.operators.captioning import caption_images
 from stillroom.operators.codecs import decode_images
-from stillroom.operators.inference import embed_images
+from stillroom.operators.inference import embed_files, embed_images
 from stillroom.operators.tagging import tag_images
 from stillroom.plans.stages import caption_manifest, tag_manifest
 from stillroom.queries import captions, publishing, tags, vectors
 from stillroom.settings import BatchModel, DualEncoder
 from stillroom.sources.tables import read_table
 from tests.helpers import keyed, rows_of, table_rows
-from tests.pictures import image_table, picture_of, png_of, scene
+from tests.pictures import file_table, image_table, packed_png, picture_of, png_of, scene
 
 RED, BLUE = (np.full((4, 4, 3), bgr, np.uint8) for bgr in [(0, 0, 250), (250, 0, 0)])
 
@@ -83,6 +83,31 @@ def test_zero_shot_tagging_with_a_users_encoders(spark, manifest, tmp_path):
     assert rows["failed"]["tagging_duration_ms"] >= 0
 
 
+def test_palette_pictures_travel_packed_and_reach_the_model_whole(spark):
+    palette, files, expected = np.random.default_rng(0).integers(1, 256, (256, 3), np.uint8), {}, {}
+    for depth in (1, 2, 4, 8):
+        indices, colours = np.random.default_rng(depth).integers(0, 2**depth, (5, 13)), palette[: 2**depth]
+        files[f"{depth} colour"] = packed_png(indices, depth, PLTE=colours.tobytes())
+        files[f"{depth} clear"] = packed_png(indices, depth, PLTE=colours.tobytes(), tRNS=bytes(1))
+        expected[f"{depth} colour"] = expected[f"{depth} clear"] = colours[indices]
+        if depth < 8:
+            files[f"{depth} grey"] = packed_png(indices, depth, 0)
+            expected[f"{depth} grey"] = (indices * 255 // (2**depth - 1)).repeat(3)
+    sent = keyed(decode_images(file_table(spark, files), palette_as="palette"), "path")
+    every_value = BatchModel("own", "own", lambda: lambda pictures: [picture.ravel() for picture in pictures])
+    seen = keyed(embed_files(file_table(spark, files), every_value), "path")
+    for name, picture in expected.items():
+        assert len(sent[name]["pixels"]) == 5 * ((13 * int(name[0]) + 7) // 8)
+        assert seen[name]["embedding"] == pytest.approx(picture.ravel() / np.linalg.norm(picture), rel=1e-6)
+
+
+def test_a_model_gets_full_mini_batches_from_small_arrow_batches(spark, as_if_large):
+    model = BatchModel("own", "own", lambda: lambda pictures: [[len(pictures), len(p)] for p in pictures], 10)
+    rows = keyed(embed_images(image_table(spark, [scene(side, 2) for side in range(1, 21)]).coalesce(1), model))
+    sizes = [side * np.divide(*rows[str(side - 1)]["embedding"]) for side in range(1, 21)]
+    assert sizes == pytest.approx([10] * 20)
+
+
 def test_a_users_own_tagger(manifest):
     tagger = BatchModel("own", "own", lambda: lambda pictures: [[("wide", np.float32(0.5)), ("x", 1)]] * len(pictures))
     row = keyed(tag_images(manifest, tagger, ["wide", "x"]))["red"]
