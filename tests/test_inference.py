@@ -7,6 +7,7 @@ from unittest.mock import MagicMock
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from stillroom import models
@@ -108,6 +109,22 @@ def test_a_model_gets_full_mini_batches_from_small_arrow_batches(spark, as_if_la
     assert sizes == pytest.approx([10] * 20)
 
 
+def manifest_of(files):
+    sides = ("9 AS processed_width", "9 AS processed_height")
+    return files.selectExpr("path AS source_path", "path AS processed_path", "'ok' AS status", *sides)
+
+
+def test_captioning_is_not_cut_into_the_small_tasks_that_cleaning_needs(spark):
+    files = file_table(spark, {str(number): png_of(scene(9, 9, seed=number)) for number in range(24)})
+    model = BatchModel("own", "own", lambda: lambda pictures: [str(TaskContext.get().partitionId())] * len(pictures))
+    spark.conf.set("spark.stillroom.pixelsPerTask", 81)
+    try:
+        rows = keyed(caption_images(manifest_of(files), model, files))
+    finally:
+        spark.conf.unset("spark.stillroom.pixelsPerTask")
+    assert len(rows) == 24 and max(int(row["caption"]) for row in rows.values()) < spark.sparkContext.defaultParallelism
+
+
 def test_a_users_own_tagger(manifest):
     tagger = BatchModel("own", "own", lambda: lambda pictures: [[("wide", np.float32(0.5)), ("x", 1)]] * len(pictures))
     row = keyed(tag_images(manifest, tagger, ["wide", "x"]))["red"]
