@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from stillroom import models
+from stillroom.core import runtime
 from stillroom.operators.captioning import caption_images
 from stillroom.operators.codecs import decode_images
 from stillroom.operators.inference import embed_files, embed_images
@@ -19,7 +20,7 @@ from stillroom.plans.stages import caption_manifest, tag_manifest
 from stillroom.queries import captions, publishing, tags, vectors
 from stillroom.settings import BatchModel, DualEncoder
 from stillroom.sources.tables import read_table
-from tests.helpers import keyed, rows_of, table_rows
+from tests.helpers import keyed, plan_of, rows_of, table_rows
 from tests.pictures import file_table, image_table, packed_png, picture_of, png_of, scene
 
 RED, BLUE = (np.full((4, 4, 3), bgr, np.uint8) for bgr in [(0, 0, 250), (250, 0, 0)])
@@ -125,6 +126,17 @@ def test_captioning_is_not_cut_into_the_small_tasks_that_cleaning_needs(spark):
     assert len(rows) == 24 and max(int(row["caption"]) for row in rows.values()) < spark.sparkContext.defaultParallelism
 
 
+def test_tagging_sends_palettes_to_the_encoder_and_scores_them_like_true_colours(spark, monkeypatch):
+    colours, indices = np.array([[255, 140, 0], [255, 115, 30]], np.uint8), np.tri(601, 603, dtype=int)
+    contents = {"packed": packed_png(indices, 1, PLTE=colours.tobytes()), "plain": png_of(colours[indices][..., ::-1])}
+    files, steps, write = file_table(spark, contents), [], runtime._save_at
+    monkeypatch.setattr(runtime, "_save_at", lambda df, path: steps.append(plan_of(df)) or write(df, path))
+    rows = keyed(tag_images(manifest_of(files), "colours", models.COLOUR_NAMES, files=files))
+    assert rows["packed"]["tag_scores"] == rows["plain"]["tag_scores"]
+    assert set(dict(rows["packed"]["tag_scores"])) == {"red", "yellow"}
+    assert any("MapInArrow" in line and "_palette" in line for step in steps for line in step.splitlines())
+
+
 def test_a_users_own_tagger(manifest):
     tagger = BatchModel("own", "own", lambda: lambda pictures: [[("wide", np.float32(0.5)), ("x", 1)]] * len(pictures))
     row = keyed(tag_images(manifest, tagger, ["wide", "x"]))["red"]
