@@ -1,6 +1,6 @@
 """From file contents to image tables and back, without a shuffle."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ _IS_WEBP = "startswith(content, binary('RIFF')) AND substr(content, 9, 4) = bina
 _MAX_SIDE = {"JPEG": 65500, "PNG": 2**31 - 1, "WEBP": webp.MAX_SIDE}
 _PNG_COMPRESSION = 6
 _WEBP_PIXELS_PER_BYTE = 8
-_TURNED = schemas.columns(orientation=schemas.INT, width=schemas.INT, height=schemas.INT, pixels=schemas.BINARY)
+_INSPECTED = schemas.columns(orientation=schemas.INT, webp=jvm.DECODED)
 _ENCODED = schemas.columns(content=schemas.BINARY, _ms=schemas.DOUBLE)
 
 
@@ -42,22 +42,23 @@ def decode_images(
     ``upright``, pictures are turned by their Exif ``orientation``, which is added as a column.
 
     ``palette_as`` names a column for palettes. Where it isn't null, ``pixels`` holds packed indices for
-    ``color.from_palette``, which are 3 to 24 times smaller on their way to Python. It is null with ``upright``.
+    ``color.from_palette``, which are 3 to 24 times smaller on their way to Python. A turned picture has none.
     """
     jvm.register_codecs(files.sparkSession)
     ship_package(files.sparkSession)
-    if upright:
-        files = files.withColumn("orientation", F.arrow_udf(_orientations, schemas.INT)("content"))
+    sent = F.expr("content" if upright else f"if({_IS_WEBP}, content, NULL)")
+    inspected = files.withColumn("_seen", F.arrow_udf(_inspector(upright), _INSPECTED)(sent))
     path = next((name for name in ("path", "processed_path", "source_path") if name in files.columns), "'in a row'")
-    from_jdk = F.expr(f"{jvm.DECODE}(content, {_JDK_FORMAT}, {path}, {bool(palette_as) and not upright})")
-    from_webp = F.arrow_udf(_decode_webp, jvm.DECODED)(F.expr(f"if({_IS_WEBP}, content, NULL)"))
+    from_jdk = f"{jvm.DECODE}(content, {_JDK_FORMAT}, {path}, {bool(palette_as)}, _seen.orientation)"
     fields = {name: f"_image.{name}" for name in (*IMAGE, "lossless")}
+    if upright:
+        fields["orientation"] = "if(_image IS NULL, NULL, _seen.orientation)"
     if palette_as:
         fields[palette_as] = "_image.palette"
     if timed_as:
         fields[timed_as] = "_image.ms"
-    decoded = derive(files.withColumn("_image", F.coalesce(from_jdk, from_webp)), **fields).drop("content", "_image")
-    return map_rows(decoded, _turn_upright, _TURNED.names, _TURNED) if upright else decoded
+    decoded = derive(inspected, _image=f"coalesce({from_jdk}, _seen.webp)")
+    return derive(decoded, **fields).drop("content", "_seen", "_image")
 
 
 def with_pixel_counts(files: DataFrame) -> DataFrame:
@@ -101,34 +102,34 @@ def encode_images(
     return derive(encoded, **described).drop("pixels", "_space", "_file", "_ms")
 
 
-def _orientations(contents: pa.Array) -> pa.Array:
-    return pa.array(map(exif.orientation, contents.to_pylist()), pa.int32())
+def _inspector(upright: bool) -> Callable:
+    """All that decoding needs from Python, in one worker: each file's orientation and, for WEBP, its picture."""
+    kind = to_arrow_type(_INSPECTED)
 
-
-def _turn_upright(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for orientation, *image in rows:
-        if (picture := as_picture(*image)) is None:
-            yield None, None, None, None
-        else:
-            turned = exif.turn_upright(picture, orientation)
-            yield orientation, turned.shape[1], turned.shape[0], turned.tobytes()
-
-
-def _decode_webp(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Each picture is returned as soon as it is decoded, since a batch of files may unpack to gigabytes."""
-    kind = to_arrow_type(jvm.DECODED)
-    for contents in batches:
-        results = []
-        for content in contents.to_pylist():
-            picture, ms = timed(webp.decode, content) if content else (None, None)
-            if picture is None:
-                results.append(None)
-                continue
-            decoded = picture.shape[1], picture.shape[0], picture.tobytes(), webp.is_lossless(content), ms, None
-            yield pa.array([*results, decoded], kind)
+    def inspect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Each picture is returned as soon as it is decoded, since a batch of files may unpack to gigabytes."""
+        for contents in batches:
             results = []
-        if results:
-            yield pa.array(results, kind)
+            for cell in contents:
+                content = cell.as_py() or b""
+                orientation = exif.orientation(content) if upright else exif.UPRIGHT
+                results.append((orientation, image := _decode_webp(content, orientation)))
+                if image:
+                    yield pa.array(results, kind)
+                    results = []
+            if results:
+                yield pa.array(results, kind)
+
+    return inspect
+
+
+def _decode_webp(content: bytes, orientation: int) -> tuple | None:
+    is_webp = content.startswith(b"RIFF") and content.startswith(b"WEBP", 8)
+    picture, ms = timed(webp.decode, content) if is_webp else (None, None)
+    if picture is None:
+        return None
+    turned = exif.turn_upright(picture, orientation)
+    return turned.shape[1], turned.shape[0], turned.tobytes(), webp.is_lossless(content), ms, None
 
 
 def _encode_webp(rows: Iterator[tuple]) -> Iterator[tuple]:
