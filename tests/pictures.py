@@ -39,7 +39,12 @@ def png(samples: np.ndarray, colour_type: int = 2, depth: int = 8, width: int |
     """A PNG file from samples that are already in the file's order."""
     header = struct.pack(">IIBBBBB", width or samples.shape[1], len(samples), depth, colour_type, 0, 0, 0)
     data = zlib.compress(b"".join(b"\0" + row.tobytes() for row in samples))
-    parts = (kind.encode() + body for kind, body in {"IHDR": header, **chunks, "IDAT": data, "IEND": b""}.items())
+    return png_of_chunks(kind.encode() + body for kind, body in {"IHDR": header, **chunks, "IDAT": data}.items())
+
+
+def png_of_chunks(chunks) -> bytes:
+    """A PNG file from chunks, each given as its name and body. The end chunk is added."""
+    parts = (*chunks, b"IEND")
     return b"\x89PNG\r\n\x1a\n" + b"".join(
         struct.pack(">I", len(part) - 4) + part + struct.pack(">I", zlib.crc32(part)) for part in parts
     )

@@ -3,6 +3,7 @@
 import importlib.util
 import sys
 import time
+from dataclasses import replace
 from unittest.mock import MagicMock
 
 import numpy as np
@@ -12,13 +13,14 @@ from pyspark.errors import PythonException
 
 from stillroom import models
 from stillroom.core import runtime
+from stillroom.imaging import color
 from stillroom.operators.captioning import caption_images
 from stillroom.operators.codecs import decode_images
 from stillroom.operators.inference import embed_files, embed_images
 from stillroom.operators.tagging import tag_images
 from stillroom.plans.stages import caption_manifest, tag_manifest
 from stillroom.queries import captions, publishing, tags, vectors
-from stillroom.settings import BatchModel, DualEncoder
+from stillroom.settings import BatchModel, DualEncoder, RunSettings
 from stillroom.sources.tables import read_table
 from tests.helpers import keyed, plan_of, rows_of, table_rows
 from tests.pictures import file_table, image_table, packed_png, picture_of, png_of, scene
@@ -126,6 +128,51 @@ def test_captioning_is_not_cut_into_the_small_tasks_that_cleaning_needs(spark):
     assert len(rows) == 24 and max(int(row["caption"]) for row in rows.values()) < spark.sparkContext.defaultParallelism
 
 
+def two_coloured_files(spark):
+    colours, indices = np.array([[250, 9, 9], [9, 9, 250]], np.uint8), np.tri(60, 61, dtype=int)
+    contents = {"packed": packed_png(indices, 1, PLTE=colours.tobytes()), "plain": png_of(colours[indices][..., ::-1])}
+    return file_table(spark, contents)
+
+
+def noting_input_sizes(model, log):
+    def load():
+        predict = model.load()
+
+        def noted(pictures):
+            with log.open("a") as sizes:
+                sizes.writelines(f"{picture.nbytes}\n" for picture in pictures)
+            return predict(pictures)
+
+        return noted
+
+    return replace(model, load=load)
+
+
+def test_the_colour_captioner_reads_palette_pictures_without_expanding_them(spark, tmp_path):
+    files, model = two_coloured_files(spark), noting_input_sizes(models.colour_captions(), tmp_path / "sizes")
+    rows = keyed(caption_images(manifest_of(files), model, files))
+    assert rows["packed"]["caption"] == rows["plain"]["caption"] == "a picture in red and blue"
+    assert sorted(map(int, (tmp_path / "sizes").read_text().split())) == [60 * 8, 60 * 61 * 3]
+
+
+@pytest.mark.parametrize("depth", [1, 2, 4, 8])
+@pytest.mark.parametrize("model", [models.colour_captions(), models.colour_grid()])
+def test_colour_models_answer_exactly_alike_for_packed_and_expanded_pictures(model, depth):
+    random, predict = np.random.default_rng(depth), model.load()
+    for height, width in [(1, 1), (1, 19), (2, 3), (7, 1), (5, 13), (16, 64), (601, 67)]:
+        # The bits that pad each row are random too, and must not count.
+        indices = random.bytes(height * ((width * depth + 7) // 8))
+        packed = indices, width, height, random.integers(0, 256, (2**depth, 3), np.uint8)
+        from_packed, from_array = predict([color.PalettePicture(*packed), color.from_palette(*packed)])
+        assert np.array_equal(from_packed, from_array)
+
+
+def test_the_layout_of_a_models_input_is_no_part_of_a_runs_configuration():
+    packed = models.colour_captions()
+    expanded = replace(packed, reads_palettes=False)
+    assert RunSettings(captioner=packed).to_json() == RunSettings(captioner=expanded).to_json()
+
+
 def test_tagging_sends_palettes_to_the_encoder_and_scores_them_like_true_colours(spark, monkeypatch):
     colours, indices = np.array([[255, 140, 0], [255, 115, 30]], np.uint8), np.tri(601, 603, dtype=int)
     contents = {"packed": packed_png(indices, 1, PLTE=colours.tobytes()), "plain": png_of(colours[indices][..., ::-1])}
