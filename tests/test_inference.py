@@ -155,8 +155,16 @@ def test_the_colour_captioner_reads_palette_pictures_without_expanding_them(spar
     assert sorted(map(int, (tmp_path / "sizes").read_text().split())) == [60 * 8, 60 * 61 * 3]
 
 
+def test_the_colour_tagger_reads_palette_pictures_without_expanding_them(spark, tmp_path):
+    files, encoders = two_coloured_files(spark), models.colour_encoders()
+    encoders = replace(encoders, image=noting_input_sizes(encoders.image, tmp_path / "sizes"))
+    rows = keyed(tag_images(manifest_of(files), encoders, models.COLOUR_NAMES, files=files))
+    assert rows["packed"]["tag_scores"] == rows["plain"]["tag_scores"] and rows["packed"]["tags"][0] == "magenta"
+    assert sorted(map(int, (tmp_path / "sizes").read_text().split())) == [60 * 8, 60 * 61 * 3]
+
+
 @pytest.mark.parametrize("depth", [1, 2, 4, 8])
-@pytest.mark.parametrize("model", [models.colour_captions(), models.colour_grid()])
+@pytest.mark.parametrize("model", [models.colour_captions(), models.colour_grid(), models.colour_encoders().image])
 def test_colour_models_answer_exactly_alike_for_packed_and_expanded_pictures(model, depth):
     random, predict = np.random.default_rng(depth), model.load()
     for height, width in [(1, 1), (1, 19), (2, 3), (7, 1), (5, 13), (16, 64), (601, 67)]:
